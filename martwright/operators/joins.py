@@ -22,6 +22,9 @@ _VARIABLE_WIDTH_TYPES = ("string", "varchar", "char", "binary", "struct", "array
 # Keys are counted in this many hash slots per shuffle partition when looking for hot ones.
 _SLOTS_PER_PARTITION = 8
 
+# Salts are hashed to tasks and can meet there, so each stands for a part of one task's share.
+_SALTS_PER_TASK = 4
+
 # Fewer rows than this are never worth a task of their own.
 _MIN_ROWS_PER_TASK = 500
 
@@ -125,10 +128,11 @@ def _slot(rows: DataFrame, on: Sequence[str]) -> Column:
 
 
 def _hot_slots(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """How many tasks each overfull slot needs. One count per slot is collected, never a key."""
+    """How many salts each overfull slot needs. One count per slot is collected, never a key."""
     counts = dict(rows.groupBy(_slot(rows, on)).count().collect())
     fair = max(sum(counts.values()) / shuffle_partitions(rows.sparkSession), _MIN_ROWS_PER_TASK)
-    return {slot: math.ceil(2 * count / fair) for slot, count in counts.items() if count > fair}
+    overfull = {slot: count / fair for slot, count in counts.items() if count > fair}
+    return {slot: math.ceil(_SALTS_PER_TASK * tasks) for slot, tasks in overfull.items()}
 
 
 def _salt(
@@ -139,10 +143,10 @@ def _salt(
     A row's salt depends on its values and its input partition, not on chance or row order, so a
     task that is run again deals its rows the same way, and equal rows still spread out.
     """
-    entries = ", ".join(f"{slot}L, {tasks}L" for slot, tasks in hot.items())
-    tasks = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _slot(dealt, on)), F.lit(1))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *dealt.columns), tasks)
+    entries = ", ".join(f"{slot}L, {count}L" for slot, count in hot.items())
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), _slot(dealt, on)), F.lit(1))
+    salt = F.pmod(F.hash(*dealt.columns).cast("bigint") + F.spark_partition_id(), salts)
     return (
         dealt.withColumn(name, salt),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), tasks - 1))),
+        copied.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -1,0 +1,67 @@
+"""A local Spark session and the sources that the tests read."""
+
+import pytest
+
+from martwright.session import build_session
+from tests.awkward_tables import awkward_tables
+from tests.support import sample_source, settings, write_source
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """The session, with a checkpoint folder of its own as a cluster would name one."""
+    folder = tmp_path_factory.mktemp("spark")
+    session = build_session(
+        "martwright tests",
+        {
+            "spark.master": "local[8]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Make small tables behave like large ones: nothing is broadcast, no partitions are united."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large):
+        yield
+
+
+@pytest.fixture
+def target(tmp_path):
+    """An unused folder to publish in."""
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def make_source(tmp_path_factory):
+    """Writes a source from lists of partial rows by table name; the other tables are empty."""
+    return lambda **tables: write_source(tmp_path_factory.mktemp("source"), tables)
+
+
+@pytest.fixture(scope="session")
+def sample():
+    """The mid-sized sample tables."""
+    return sample_source("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """Small tables that are dense with nulls, repeats, ties and boundary values."""
+    return write_source(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """All tables, without rows."""
+    return write_source(tmp_path_factory.mktemp("empty"), {})
