@@ -27,6 +27,8 @@ from martwright.streaming.enquiries import maintain_daily_enquiries, maintain_mo
 from martwright.streaming.payments import maintain_order_payments, take_in_payments
 from martwright.streaming.scans import maintain_document_state, refresh_listed_scans
 
+log = logging.getLogger(__name__)
+
 _SNAPSHOTS = {snapshot.name: snapshot for snapshot in SNAPSHOTS}
 _SUITES = {"shop": run_shop_tests, "loans": run_source_tests}
 _STREAMS = {
@@ -67,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a batch job. A result that the job does not publish itself is published under its name."""
+    """Run a batch job. One that publishes nothing has its result published under its name."""
     job = JOBS[args.name]
     result = _call(job, spark, source=args.source, target=args.target, run_time=args.run_time)
     if "target" in inspect.signature(job).parameters:
@@ -117,7 +119,8 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataTestRun:
     tests = tests_from_declaration(json.loads(args.declaration.read_text(encoding="utf-8")))
     names = {name for test in tests for name in (test.model, test.arguments.get("to")) if name}
     tables = [PublishedTable(spark, args.target, name) for name in names]
-    return run_tests(spark, tests, {table.name: table.read() for table in tables if table.version()})
+    models = {table.name: table.read() for table in tables if table.version()}
+    return run_tests(spark, tests, models)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,6 +128,15 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return PublishedTable(spark, args.target, args.table).read(args.version)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite a merged table as one folder, and log the folders that are no longer needed."""
+    table = PublishedTable(spark, args.target, args.table)
+    rows = table.compact()
+    for folder in table.superseded_folders(args.keep_versions):
+        log.info("superseded: %s", folder)
+    return rows
+
+
 def _call(job: Callable[..., DataFrame], spark: SparkSession, **offered: object) -> DataFrame:
     """Call ``job`` with those of the ``offered`` arguments that it takes."""
     taken = inspect.signature(job).parameters
@@ -170,4 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     show = command(_show, "target")
     show.add_argument("table")
     show.add_argument("--version", type=int, help="default: the current one")
+    compact = command(_compact, "target")
+    compact.add_argument("table")
+    compact.add_argument("--keep-versions", type=int, default=7)
     return parser

@@ -18,7 +18,7 @@ from martwright.functions.text import or_empty
 from martwright.loans.referee_reports import HAS_MOBILE
 from martwright.loans.referees import ADDRESS_NO, referee_name
 from martwright.loans.sources import LoanSources
-from martwright.operators.graphs import connected_components
+from martwright.operators.graphs import connected_components, shared_only
 from martwright.operators.joins import lookup_join, materialize_sized, salted_join
 from martwright.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ _BLOCK_NAMES = (
 
 
 def referee_identity_resolution(spark: SparkSession, source: str) -> DataFrame:
-    """Every referee row with its person: an id, their fullest name and their number of proposals."""
+    """Every referee row with its person: an id, the fullest name and a count of proposals."""
     sources = LoanSources(spark, source)
     return resolve_referees(
         sources.transactions("bureau_references"), sources.table("address_details")
@@ -57,8 +57,8 @@ def resolve_referees(referees: DataFrame, addresses: DataFrame) -> DataFrame:
     """
     mentions = materialize(_mentions(referees))
     entries = mentions.where("first != '' OR last != ''").select("node", ADDRESS_NO, *_NAME_PARTS)
-    located = salted_join(entries.distinct(), _contacts(addresses), [ADDRESS_NO], "left")
-    components = connected_components(_links(_blocks(materialize(located))))
+    contacts = materialize(_with_contacts(entries.distinct(), addresses))
+    components = connected_components(_links(_blocks(shared_only(contacts, "contact"))))
 
     assigned = lookup_join(mentions, components, ["node"], "left").withColumn(
         "person_id", F.coalesce("component", "node")
@@ -98,8 +98,8 @@ def _mentions(referees: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.md5(F.to_json(F.struct(ADDRESS_NO, *_NAME_PARTS, own_slot))))
 
 
-def _contacts(addresses: DataFrame) -> DataFrame:
-    """Each address number's ``contacts``. One on which its rows disagree is no evidence."""
+def _with_contacts(entries: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each entry once per ``contact``. One on which the address's rows disagree is no evidence."""
     street, phone = (
         F.nullif(_comparable(name), F.lit("")) for name in ("sz_address_1", "sz_land_line_no")
     )
@@ -113,16 +113,17 @@ def _contacts(addresses: DataFrame) -> DataFrame:
         F.when(F.min(kind) == F.max(kind), F.concat(F.lit(f"{kind} "), F.min(kind)))
         for kind in kinds
     ]
-    return addresses.withColumns(kinds).groupBy(ADDRESS_NO).agg(F.array(*agreed).alias("contacts"))
+    known = addresses.withColumns(kinds).groupBy(ADDRESS_NO).agg(F.array(*agreed).alias("known"))
+    own_address = F.array(F.concat(F.lit("address "), F.col(ADDRESS_NO).cast("string")))
+    contact = F.explode(F.concat(own_address, F.coalesce("known", F.array()))).alias("contact")
+    located = salted_join(entries, known, [ADDRESS_NO], "left")
+    return located.select("node", *_NAME_PARTS, contact).where("contact IS NOT NULL")
 
 
-def _blocks(entries: DataFrame) -> DataFrame:
+def _blocks(contacts: DataFrame) -> DataFrame:
     """Each entry once for every block that it is in."""
-    own_address = F.array(F.concat(F.lit("address "), F.col(ADDRESS_NO).cast("string")))
-    contacts = F.concat(own_address, F.coalesce("contacts", F.array()))
     return (
-        entries.withColumn("contact", F.explode(contacts))
-        .where("contact IS NOT NULL")
+        materialize(contacts)
         .withColumn("names", F.explode(F.array(*map(F.expr, _BLOCK_NAMES))))
         .where("names IS NOT NULL")
         .select(F.concat_ws(" ", "names", "contact").alias("block"), "node", *_NAME_PARTS)

@@ -10,7 +10,12 @@ from martwright.loans.referee_reports import HAS_MOBILE, addressed_referees
 from martwright.loans.referees import ADDRESS_NO
 from martwright.loans.sources import LoanSources
 from martwright.operators.aggregates import stack
-from martwright.operators.graphs import connected_components, nearest_origins, star_edges
+from martwright.operators.graphs import (
+    connected_components,
+    nearest_origins,
+    shared_only,
+    star_edges,
+)
 from martwright.operators.joins import lookup_join, materialize_sized, salted_join
 from martwright.operators.reach import crowded_keys
 from martwright.sources.scratch import materialize
@@ -45,15 +50,15 @@ def referee_rings(spark: SparkSession, source: str) -> DataFrame:
 
 
 def fraud_link_distance(spark: SparkSession, source: str) -> DataFrame:
-    """How many links separate each proposal from the nearest one marked as fraud, and which it is."""
+    """For each proposal, the nearest one marked as fraud and the number of links to it."""
     sources = LoanSources(spark, source)
-    referees, phones = (materialize(links.distinct()) for links in _address_links(sources))
+    referees, phones = _address_links(sources)
     if crowded_keys(phones, ADDRESS_NO).is_empty:
         # No address has many mobiles, so the search can skip the addresses: half the steps.
-        direct = salted_join(referees, phones, [ADDRESS_NO], "inner")
-        chain = [materialize(direct.select("propno", "i_mobileno").distinct())]
+        direct = salted_join(referees, phones, [ADDRESS_NO], "inner").select("propno", "i_mobileno")
+        chain = [shared_only(materialize(direct.distinct()), "i_mobileno")]
     else:
-        chain = [referees, phones]
+        chain = [referees.distinct(), phones.distinct()]
     flagged = sources.transactions("document_remarks").where(F.col("sz_rcudec") == FRAUD_DECISION)
     reached = nearest_origins(flagged.select("propno").dropna(), chain)
     return _proposals(sources).join(

@@ -1,4 +1,4 @@
-"""Exact money arithmetic. Amounts are decimals throughout; no float ever holds a dollar."""
+"""Exact money arithmetic. Amounts are decimals or whole cents; no float ever holds a dollar."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +17,14 @@ def whole_dollars(cents: Column) -> Column:
     return F.call_function("div", cents, F.lit(100))
 
 
-def total(amount: Column | str, money_type: str = MONEY) -> Column:
+def in_cents(amount: Column) -> Column:
+    """Dollars as whole cents, which Spark adds up much faster than the wide decimals of a sum."""
+    return (amount * 100).cast("bigint")
+
+
+def total(amount: Column) -> Column:
     """Aggregate: the sum of the non-null amounts, null if there is none."""
-    return F.sum(amount).cast(money_type)
+    return dollars(F.sum(in_cents(amount)))
 
 
 def total_or_zero(amount: Column | str, money_type: str = MONEY) -> Column:

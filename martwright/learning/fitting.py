@@ -15,25 +15,26 @@ from martwright.sources.scratch import materialize
 # Categories are hashed into a fixed number of coefficients, so no vocabulary is ever collected.
 _HASHED_FEATURES = 1 << 14
 
+# The precision of a normal prior on each coefficient. It tames rare categories, and fades as the
+# data grow.
+_SHRINKAGE = 2.0
+
 
 def binned(value: Column, width: float) -> Column:
     """A number as the nearest multiple of ``width``, so that similar rows share a cell."""
     return F.rint(value / width) * width
 
 
-def score_probability(
-    training: DataFrame, rows: DataFrame, features: Sequence[str], shrinkage: float
-) -> DataFrame:
+def score_probability(training: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add to ``rows`` the ``probability`` of label 1, by logistic regression on ``training``.
 
-    Text and boolean features are categories; a null or unseen one has no effect. ``shrinkage`` is
-    the precision of a normal prior on each coefficient, so it fades as the data grow.
+    Text and boolean features are categories; a null or unseen one has no effect.
     """
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=features, outputCol="features")
     cells = _cells(training.groupBy(*features, "label").agg(F.count("*").alias("weight")))
     model = LogisticRegression(
         weightCol="weight",
-        regParam=shrinkage / cells.agg(F.sum("weight")).first()[0],
+        regParam=_SHRINKAGE / cells.agg(F.sum("weight")).first()[0],
         standardization=False,
         tol=1e-5,
         probabilityCol="chances",

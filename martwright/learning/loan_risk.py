@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import timestamp
 from martwright.functions.text import decode, integer_or_null
 from martwright.learning.fitting import score_probability
+from martwright.loans.scans import scan_rows
 from martwright.loans.sources import LoanSources
+from martwright.operators.aggregates import of_distinct_rows
 
 # Decided deviations of proposals that end in one of these digits are held out to check the model.
 HELD_OUT_ENDINGS = ("0", "5")
@@ -30,29 +32,24 @@ def deviation_approval_model(spark: SparkSession, source: str) -> DataFrame:
     deviations = (
         LoanSources(spark, source)
         .transactions("deviations")
-        .distinct()
+        .withColumnRenamed("i_deviation_srno", "activity_id")
         .withColumn("label", decode(F.col("c_user_specified_yn"), {"Y": 1, "N": 0}))
         .withColumns({"subset": subset, "severity": integer_or_null("sz_severity").cast("string")})
     )
     features = ["sz_user_deviation_code", "severity", "c_mitigant_met_status"]
-    scored = score_probability(deviations.where("subset = 'train'"), deviations, features, 2.0)
-    return scored.selectExpr(
-        "propno", "i_deviation_srno AS activity_id", "subset", "label", "probability"
-    )
+    rows = of_distinct_rows(deviations, "propno", "activity_id", "subset", "label", *features)
+    return score_probability(rows.where("subset = 'train'"), rows, features).drop(*features)
 
 
 def document_verification_model(
     spark: SparkSession, source: str, cutoff: datetime = datetime(2024, 5, 1)
 ) -> DataFrame:
-    """The chance that a submission from ``cutoff`` on fails verification, learned from earlier ones."""
-    label = decode(F.col("sz_verfiy_results"), {"NEGATIVE": 1, "POSITIVE": 0})
-    scans = LoanSources(spark, source).transactions("document_scans").distinct()
-    scans = scans.withColumn("label", label)
-    earlier = F.col("dt_doc_date") < timestamp(cutoff)
-    features = ["sz_doc_code", "sz_current_stage_code", "c_scan_yn"]
-    scored = score_probability(
-        scans.where(earlier & F.isnotnull("label")), scans.where(~earlier), features, 2.0
-    )
-    return scored.selectExpr(
-        "propno", "i_notification_id AS notification_id", "label", "probability"
-    )
+    """The chance that a submission from ``cutoff`` on fails its check, learned from older ones."""
+    label = decode(F.col("verfiy_results"), {"NEGATIVE": 1, "POSITIVE": 0})
+    scans = scan_rows(LoanSources(spark, source).transactions("document_scans"))
+    features = ["doc_code", "current_stage_code", "scan_yn"]
+    used = ["propno", "notification_id", "label", "doc_date", *features]
+    rows = of_distinct_rows(scans.withColumn("label", label), *used)
+    older = F.col("doc_date") < timestamp(cutoff)
+    training = rows.where(older & F.isnotnull("label"))
+    return score_probability(training, rows.where(~older), features).drop("doc_date", *features)

@@ -39,7 +39,7 @@ def order_return_model(
     )
     orders = _with_customer_record(orders)
     features = [*payment, "customer_record"]
-    scored = score_probability(orders.where("NOT scored"), orders.where("scored"), features, 1.0)
+    scored = score_probability(orders.where("NOT scored"), orders.where("scored"), features)
     return scored.select("order_id", "label", "probability")
 
 

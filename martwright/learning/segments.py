@@ -59,6 +59,7 @@ def _centres(rows: DataFrame, point: list[Column], count: int) -> list[list[floa
     if cells.isEmpty():
         return [[0.0] * len(point)]
     weighted = cells.select(array_to_vector(F.col("cell")).alias("features"), "count")
-    models = [KMeans(k=count, seed=seed, weightCol="count").fit(weighted) for seed in range(_STARTS)]
+    kmeans = KMeans(k=count, weightCol="count")
+    models = [kmeans.setSeed(seed).fit(weighted) for seed in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

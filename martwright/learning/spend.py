@@ -32,18 +32,20 @@ def customer_spend_forecast(
             _standing_at(start).alias("now"),
         )
         .where("now.known")
-        .join(read_staged(spark, source, "stg_customers"), "customer_id", "left_semi")
+        .join(read_staged(spark, source, "stg_customers").select("customer_id"), "customer_id")
     )
     training = customers.where("earlier.known").select(
         "earlier.history.*", F.greatest("earlier.spend", F.lit(0)).alias("label")
     )
     current = customers.select("customer_id", "now.spend", "now.history.*")
     forecast = score_amount(training, current, training.drop("label").columns)
-    return forecast.selectExpr("customer_id", "spend AS actual_spend", "expected AS predicted_spend")
+    return forecast.selectExpr(
+        "customer_id", "spend AS actual_spend", "expected AS predicted_spend"
+    )
 
 
 def _standing_at(day: Column) -> Column:
-    """Aggregate: a customer's ``history`` before ``day``, and their ``spend`` in the next quarter."""
+    """Aggregate: a customer's ``history`` before ``day``, and ``spend`` in the quarter after."""
     age = F.datediff(day, "order_date")
     past_age, amount = F.when(age > 0, age), F.col("amount")
     measures = {

@@ -87,7 +87,7 @@ def carry_forward_counts(
 
 
 def vanishing_proposals(spark: SparkSession, source: str) -> DataFrame:
-    """Listed proposals that a refresh would erase from a snapshot, since its source has lost them."""
+    """Listed proposals that a refresh would erase from a snapshot, as its source lacks them."""
     sources = LoanSources(spark, source)
     key_lists = {"listed": sources.feed("list")}
     key_lists.update((table, sources.transactions(table)) for table in PROPOSAL_COLUMNS)

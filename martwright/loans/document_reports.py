@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.loans.scans import scan_rows
 from martwright.loans.sources import LoanSources
-from martwright.operators.aggregates import greatest_per_key, stack
+from martwright.operators.aggregates import greatest_per_key, of_distinct_rows, stack
 from martwright.operators.joins import lookup_join, materialize_sized
 
 DOCUMENT_STATUSES = ("RECEIVED", "PENDING", "DEFERRED", "WAIVED", "REJECTED")
@@ -22,9 +22,10 @@ def latest_submissions(scans: DataFrame) -> DataFrame:
 
 
 def document_checklist(spark: SparkSession, source: str) -> DataFrame:
-    """Per proposal, how many required documents stand in each status after their last submission."""
+    """Per proposal, how many required documents stand in each status as last submitted."""
     scans = LoanSources(spark, source).transactions("document_scans")
-    in_status = {word.lower(): F.count_if(F.col("doc_status") == word) for word in DOCUMENT_STATUSES}
+    status = F.col("doc_status")
+    in_status = {word.lower(): F.count_if(status == word) for word in DOCUMENT_STATUSES}
     requirements = F.count("*")
     return (
         latest_submissions(scans)
@@ -50,7 +51,8 @@ def scan_latest_remark(spark: SparkSession, source: str) -> DataFrame:
         .distinct()
     )
     # Remarks are long, so those on other submissions are dropped before anything is aggregated.
-    remarks = lookup_join(sources.transactions("document_remarks"), negative, submission, "left_semi")
+    all_remarks = sources.transactions("document_remarks")
+    remarks = lookup_join(all_remarks, negative, submission, "left_semi")
     remark = F.expr("struct(i_srno AS srno, sz_rcudec AS decision, sz_doc_remarks AS doc_remarks)")
     return (
         stack([negative.rows, remarks.distinct().select(*submission, remark.alias("remark"))])
@@ -65,9 +67,10 @@ def verification_outcomes(spark: SparkSession, source: str) -> DataFrame:
     before, after = F.col("verfiy_results"), F.col("pst_verfiy_results")
     rechecked = F.count_if((before == "POSITIVE") & after.isin(*CHECK_RESULTS))
     overturned = F.count_if((before == "POSITIVE") & (after == "NEGATIVE"))
+    scans = scan_rows(LoanSources(spark, source).transactions("document_scans"))
+    used = ["doc_code", "current_stage_code", "verfiy_results", "pst_verfiy_results"]
     return (
-        scan_rows(LoanSources(spark, source).transactions("document_scans"))
-        .distinct()
+        of_distinct_rows(scans, *used)
         .groupBy("doc_code", F.col("current_stage_code").alias("stage_code"))
         .agg(
             F.count("*").alias("submissions"),

@@ -13,7 +13,7 @@ from martwright.loans.deferrals import hold_reasons
 from martwright.loans.deviations import approver
 from martwright.loans.masters import best_match, code_list
 from martwright.loans.sources import LoanSources
-from martwright.operators.aggregates import stack
+from martwright.operators.aggregates import of_distinct_rows, stack
 
 # A hold is released by this flag alone, whatever its release date says.
 _IS_OPEN_HOLD = "creleasedyn IS DISTINCT FROM 'Y'"
@@ -25,15 +25,16 @@ def proposal_summary(spark: SparkSession, source: str) -> DataFrame:
     counted = {
         "scans": ("document_scans", "dt_doc_date"),
         "remarks": ("document_remarks",),
-        "holds": ("hold_payments", f"IF({_IS_OPEN_HOLD}, fholdamount, NULL) AS held"),
-        "deviations": ("deviations", "c_user_specified_yn = 'N' AS rejected"),
+        "holds": ("hold_payments", "creleasedyn", "fholdamount"),
+        "deviations": ("deviations", "c_user_specified_yn"),
         "referees": ("bureau_references",),
     }
     facts = [
-        sources.transactions(table).distinct().selectExpr("propno", f"true AS {name}", *measures)
-        for name, (table, *measures) in counted.items()
+        of_distinct_rows(sources.transactions(table), "propno", *used).withColumn(name, F.lit(True))
+        for name, (table, *used) in counted.items()
     ]
     listed = sources.feed("list").selectExpr("propno", "true AS listed")
+    held = F.when(F.expr(_IS_OPEN_HOLD), F.col("fholdamount"))
     return (
         stack([*facts, listed])
         .where("propno IS NOT NULL")
@@ -42,8 +43,8 @@ def proposal_summary(spark: SparkSession, source: str) -> DataFrame:
             *(F.count(name).alias(name) for name in counted),
             F.min("dt_doc_date").alias("first_document"),
             F.max("dt_doc_date").alias("last_document"),
-            total_or_zero("held", WIDE_MONEY).alias("open_hold_amount"),
-            F.count_if("rejected").alias("rejected_deviations"),
+            total_or_zero(held, WIDE_MONEY).alias("open_hold_amount"),
+            F.count_if(F.col("c_user_specified_yn") == "N").alias("rejected_deviations"),
             (F.count("listed") > 0).alias("listed"),
         )
         .where(F.greatest(*counted) > 0)
@@ -117,10 +118,11 @@ def deviation_approver_summary(spark: SparkSession, source: str) -> DataFrame:
     }
     employees = code_list(sources.table("masters"), "employee")
     designations = best_match(employees, "approval_userid", designation=F.col("description"))
+    deviations = sources.transactions("deviations").withColumn("approval_userid", approver())
+    used = ["approval_userid", "propno", "c_user_specified_yn", "sz_severity"]
     return (
-        sources.transactions("deviations")
-        .distinct()
-        .groupBy(approver().alias("approval_userid"))
+        of_distinct_rows(deviations, *used)
+        .groupBy("approval_userid")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .join(designations, "approval_userid", "left")
         .select("approval_userid", or_empty("designation").alias("designation"), *figures)

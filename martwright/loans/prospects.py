@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import in_month_of, month_start
 from martwright.loans.sources import DEFAULT_RUN_TIME, LoanSources
-from martwright.operators.aggregates import stack, sum_or_zero
-from martwright.operators.joins import not_in
+from martwright.operators.aggregates import count_not_in, stack, sum_or_zero
 from martwright.operators.refresh import last_stage_per_key
 
 OWN_CHANNEL = "DIYA"
@@ -24,19 +23,16 @@ NEW_CHANNEL = "KIOSK"
 # Each flow's feed of enquiries and its feed of customers who are sourced already.
 FLOWS = {"standard": ("enquiry", "details"), "bureau": ("bureau_enquiry", "bureau_details")}
 
+# The listed proposals are refreshed first; the prospects follow as stage 2.
 LIST_STAGE = 1
-PROSPECT_STAGE = 2
 
 
 def prospects(sources: LoanSources, flow: str, run_time: datetime) -> DataFrame:
     """A flow's prospects: propno and the number of its qualifying ``enquiries``."""
     enquiries, details = map(sources.feed, FLOWS[flow])
-    this_month = (
-        enquiries.where(in_month_of(F.col("enquiry_completed_date"), run_time))
-        .groupBy("propno")
-        .agg(F.count("*").alias("enquiries"))
-    )
-    return not_in(this_month, "propno", details.where(F.col("source_from") == OWN_CHANNEL))
+    this_month = enquiries.where(in_month_of(F.col("enquiry_completed_date"), run_time))
+    sourced = details.where(F.col("source_from") == OWN_CHANNEL)
+    return count_not_in(this_month, "propno", sourced).withColumnRenamed("count", "enquiries")
 
 
 def refresh_keys(sources: LoanSources, flow: str | None, run_time: datetime) -> DataFrame:

@@ -12,9 +12,8 @@ from martwright.loans.places import pincode, place_names, with_place_names
 from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.loans.sources import DEFAULT_RUN_TIME, LoanSources
 from martwright.operators.aggregates import sum_or_zero
-from martwright.operators.joins import lookup_join, materialize_sized, salted_join
+from martwright.operators.joins import Sized, lookup_join, materialize_sized, salted_join
 from martwright.operators.sequences import number_rows, repeat_rows
-from martwright.sources.scratch import materialize
 
 ADDRESS_NO = "i_address_sr_no"
 
@@ -55,12 +54,11 @@ def referee_rows(due: DataFrame, sources: LoanSources, run_time: datetime) -> Da
     state. The first two only repeat a row, so they are counted instead of joined, and the copies
     are made after the lookups.
     """
-    counted = _with_copies(due).drop("referees")
-    located = salted_join(counted, sources.table("address_details"), [ADDRESS_NO], "inner")
+    addresses = sources.table("address_details")
+    located = lookup_join(addresses, _with_copies(due), [ADDRESS_NO], "inner")
     placed = with_place_names(located, sources.masters, town_in_any_state=True)
     details = placed.withColumn("pincode", pincode()).selectExpr("stage", "copies", *_DETAILS)
-    distinct = details.groupBy(*details.drop("copies").columns).agg(F.sum("copies").alias("copies"))
-    return _stamped(_numbered(repeat_rows(distinct, "copies"), restart_on="stage"), run_time)
+    return _stamped(_numbered(repeat_rows(details, "copies"), restart_on="stage"), run_time)
 
 
 REFEREES = Snapshot(
@@ -69,6 +67,7 @@ REFEREES = Snapshot(
     build=referee_rows,
     flow="bureau",
     lookup_tables=("address_details", "masters"),
+    numbered=True,
 )
 
 
@@ -119,7 +118,7 @@ def referee_fanout_forecast(
         .groupBy(ADDRESS_NO)
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("address_rows"))
     )
-    referees = _with_copies(run.due(REFEREES, run.keys(REFEREES)))
+    referees = _with_copies(run.due(REFEREES, run.keys(REFEREES))).rows
     return (
         salted_join(referees, rows_per_address, [ADDRESS_NO], "left")
         .groupBy("propno", "stage")
@@ -149,17 +148,17 @@ def _named(referees: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _with_copies(due: DataFrame) -> DataFrame:
-    """The distinct referees with a complete slot: their source rows as ``referees``, and ``copies``.
+def _with_copies(due: DataFrame) -> Sized:
+    """Each distinct person in a complete slot: their source rows as ``referees``, and ``copies``.
 
     Few slots are shared, so only those are joined back, as a rule by broadcast.
     """
     named = _named(due, "stage", "entries").where("ref_type IS NOT NULL AND srl_no IS NOT NULL")
-    people = materialize(named.groupBy(*named.columns).agg(F.count("*").alias("referees")))
-    in_slot = people.groupBy(*_FORM_SLOT).agg(F.sum("referees").alias("in_slot"))
+    people = materialize_sized(named.groupBy(*named.columns).agg(F.count("*").alias("referees")))
+    in_slot = people.rows.groupBy(*_FORM_SLOT).agg(F.sum("referees").alias("in_slot"))
     shared_slots = materialize_sized(in_slot.where("in_slot > 1"))
-    return (
-        lookup_join(people, shared_slots, _FORM_SLOT, "left")
+    return people.reduced_to(
+        lookup_join(people.rows, shared_slots, _FORM_SLOT, "left")
         .withColumn("copies", F.expr("referees * entries * coalesce(in_slot, 1)"))
         .drop("srl_no", "entries", "in_slot")
     )

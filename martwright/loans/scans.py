@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.loans.sources import DEFAULT_RUN_TIME, PROPOSAL_COLUMNS
-from martwright.operators.aggregates import stack
+from martwright.operators.aggregates import fingerprinted, stack
 from martwright.operators.joins import materialize_sized
 from martwright.operators.refresh import carry_forward, row_presence, rows_of_keys
 from martwright.sources.schemas import TABLE_COLUMNS
@@ -66,10 +66,13 @@ def scan_snapshot_upsert(
         .agg(F.count("before").alias("rows_before"), F.count("after").alias("rows_after"))
     )
     had_rows, has_rows = F.col("rows_before") > 0, F.col("rows_after") > 0
-    action = F.when(had_rows & has_rows, "replace").when(had_rows, "delete").when(has_rows, "insert")
-    return counts.select(
-        "propno", action.otherwise("none").alias("action"), "rows_before", "rows_after"
+    action = (
+        F.when(had_rows & has_rows, "replace")
+        .when(had_rows, "delete")
+        .when(has_rows, "insert")
+        .otherwise("none")
     )
+    return counts.select("propno", action.alias("action"), "rows_before", "rows_after")
 
 
 def stale_scan_proposals(
@@ -96,11 +99,12 @@ def stale_scan_repair(
 
 def _drifted_proposals(run: RefreshRun) -> DataFrame:
     stored, in_source = (
-        carry_forward(rows.where("propno IS NOT NULL"), run.keys(SCANS), "propno")
+        carry_forward(fingerprinted(rows, "propno"), run.keys(SCANS), "propno")
         for rows in (run.current(SCANS), scan_rows(run.sources.transactions(SCANS.source_table)))
     )
     return (
         row_presence(old=stored, new=in_source)
+        .where("propno IS NOT NULL")
         .groupBy("propno")
         .agg(
             F.count_if(~F.col("in_old")).alias("missing_rows"),

@@ -41,6 +41,8 @@ class Snapshot:
     flow: str | None = None
     # The tables in which ``build`` looks things up.
     lookup_tables: tuple[str, ...] = ()
+    # Whether ``build`` numbers its rows, so that none can come twice.
+    numbered: bool = False
     # The width to which ``build`` cuts the proposal number, if it does.
     key_width: int | None = None
     # Conditions on source rows; each run notes how many of the refreshed rows meet them.
@@ -88,9 +90,9 @@ class RefreshRun:
         return lookup_join(self._source_rows(snapshot), keys, ["propno"], "inner")
 
     def fresh(self, snapshot: Snapshot, keys: Sized) -> DataFrame:
-        """The snapshot's rows for ``keys``, built anew from the source."""
+        """The snapshot's distinct rows for ``keys``, built anew from the source."""
         rows = snapshot.build(self.due(snapshot, keys), self.sources, self.run_time)
-        return rows.selectExpr(*snapshot_columns(snapshot.name))
+        return _as_published(snapshot, rows)
 
     def adopt(self, snapshot: Snapshot) -> PublishedTable:
         """The snapshot's table, ready for merges: stored, and without repeated rows."""
@@ -101,8 +103,7 @@ class RefreshRun:
 
     def rebuild(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
         """Publish the distinct ``rows`` as the whole snapshot, reading no earlier one."""
-        complete = rows.selectExpr(*snapshot_columns(snapshot.name)).distinct()
-        return self.table(snapshot).publish(complete, self._notes())
+        return self.table(snapshot).publish(_as_published(snapshot, rows), self._notes())
 
     def refresh(
         self,
@@ -121,12 +122,11 @@ class RefreshRun:
             replaced = rows_of_keys(previous, touched, "propno")
             notes["replaced_rows"] = replaced.count()
             if snapshot.key_width:
-                rows = refreshed_rows(replaced, fresh, keys, "propno")
-            else:
-                rows = fresh.distinct()
-            table.replace_keys(touched.rows, rows, notes, audit)
+                fresh = refreshed_rows(replaced, fresh, keys, "propno", overlapping=True)
+            table.replace_keys(touched.rows, fresh, notes, audit)
         else:
-            table.publish(refreshed_rows(previous, fresh, keys, "propno"), notes, audit)
+            rows = refreshed_rows(previous, fresh, keys, "propno", bool(snapshot.key_width))
+            table.publish(rows, notes, audit)
         log.info("refreshed snapshot %s: %s", snapshot.name, notes)
         return table
 
@@ -152,3 +152,8 @@ def touched_keys(snapshot: Snapshot, keys: Sized) -> Sized:
         return keys.reduced_to(keys.rows.select("propno"))
     forms = F.array_distinct(F.array("propno", varchar("propno", snapshot.key_width)))
     return Sized(keys.rows.select(F.explode(forms).alias("propno")), 2 * keys.max_bytes)
+
+
+def _as_published(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
+    published = rows.selectExpr(*snapshot_columns(snapshot.name))
+    return published if snapshot.numbered else published.distinct()

@@ -50,7 +50,8 @@ failure (source_table, test) AS (
 )
 SELECT d.*, count(f.test) AS failures, count(f.test) = 0 AS passed
 FROM (
-    SELECT *, unnest(['unique', 'not_null', 'accepted_values', 'relationships']) AS test FROM sources
+    SELECT *, unnest(['unique', 'not_null', 'accepted_values', 'relationships']) AS test
+    FROM sources
 ) d
 LEFT JOIN failure f USING (source_table, test)
 GROUP BY ALL

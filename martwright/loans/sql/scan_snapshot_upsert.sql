@@ -9,8 +9,10 @@ counted AS (
 )
 SELECT
     propno,
-    if(rows_before > 0, if(rows_after > 0, 'replace', 'delete'), if(rows_after > 0, 'insert', 'none'))
-        AS action,
+    CASE
+        WHEN rows_before > 0 THEN if(rows_after > 0, 'replace', 'delete')
+        ELSE if(rows_after > 0, 'insert', 'none')
+    END AS action,
     rows_before,
     rows_after
 FROM counted

@@ -1,11 +1,14 @@
 """Aggregations that Spark combines within each task before it shuffles."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name, with null where a frame lacks a column.
@@ -25,6 +28,48 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str
     return rows.groupBy(*key).agg(greatest).select(*key, "_greatest.*")
 
 
+def count_unmatched(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """Each ``key`` of ``rows`` that ``others`` lacks, null equal to null, with its row ``count``.
+
+    Counting first and anti-joining after would not protect from a hot key, because the optimizer
+    moves an anti join in front of the count.
+    """
+    own = rows.select(key, F.lit(True).alias("_own"))
+    keys = stack([own, others.select(key)]).groupBy(key)
+    counts = keys.agg(F.count("_own").alias("count"), F.count("*").alias("_both"))
+    return counts.where("count = _both").drop("_both")
+
+
+def count_not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
+    """Each ``key`` of ``rows`` that passes SQL's ``NOT IN (SELECT key FROM excluded)``, counted.
+
+    A null among the excluded keys rejects every row, and a null key passes only if nothing is
+    excluded. Spark's own NOT IN broadcasts the subquery whatever its size; this broadcasts nothing.
+    """
+    entries, null_keys = excluded.agg(F.count("*"), F.count_if(F.isnull(key))).first()
+    unmatched = count_unmatched(rows, key, excluded)
+    if null_keys:
+        log.warning("%d excluded rows have no %s, so no row passes NOT IN", null_keys, key)
+        return unmatched.where(F.lit(False))
+    return unmatched.where(F.isnotnull(key)) if entries else unmatched
+
+
+def fingerprinted(rows: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, and in place of all others a 128-bit hash of the whole row.
+
+    For comparing or deduplicating wide rows without shuffling them. Among a trillion rows, the
+    chance that two different ones get the same hash is below one in 10^14.
+    """
+    fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in rows.columns)
+    halves = [f"xxhash64({seed}, {fields}) AS _hash{seed}" for seed in (1, 2)]
+    return rows.selectExpr(*kept, *halves)
+
+
+def of_distinct_rows(rows: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns of ``rows``, counting rows that are equal in all columns once."""
+    return fingerprinted(rows, *kept).distinct().select(*kept)
+
+
 def conditional_sums(category: str, amount: str, values: Iterable[str]) -> dict[str, Column]:
     """Pivot aggregates: for each value, the sum of its rows' amounts, other rows counting as 0.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import stack
@@ -16,6 +16,15 @@ _PASSES_PER_RANKING = 3
 _MAX_OPEN_LAYERS = 32
 
 
+def shared_only(links: DataFrame, thing: str) -> DataFrame:
+    """The ``links`` whose ``thing`` has another link too; the others connect nothing.
+
+    ``links`` is read twice.
+    """
+    shared = materialize_sized(links.groupBy(thing).count().where("count > 1").select(thing))
+    return lookup_join(links, shared, [thing], "left_semi").select(*links.columns)
+
+
 def star_edges(members: DataFrame) -> DataFrame:
     """Edges (a, b) that connect the nodes of each ``group``, from rows of node and group.
 
@@ -59,9 +68,9 @@ def nearest_origins(origins: DataFrame, chain: Sequence[DataFrame]) -> DataFrame
     (node, address) and (address, phone). One hop goes along them and back, so the links between
     nodes are never spelt out. Of several nearest origins the least is returned.
     """
-    steps = [link.toDF("node", "next") for link in chain]
-    steps += [link.toDF("next", "node") for link in reversed(chain)]
-    frontier = materialize_sized(origins.toDF("node").distinct().withColumn("origin", F.col("node")))
+    steps = [materialize(links.toDF("node", "next")) for links in chain]
+    steps += [links.toDF("next", "node") for links in reversed(steps)]
+    frontier = materialize_sized(origins.toDF("node").distinct().selectExpr("*", "node AS origin"))
     recent, layers, hops = [], [], 0
     while True:
         layers.append(frontier.rows.withColumn("hops", F.lit(hops)))
@@ -84,7 +93,7 @@ def _distinct_edges(edges: DataFrame) -> Sized:
 
 
 def _leaders(edges: DataFrame, ranking: int) -> Sized:
-    """Each node's leader: from the lowest-ranked of itself and its neighbours, that one's choice."""
+    """Each node chooses the lowest-ranked node around it; that node's choice is its leader."""
     ranked = [F.expr(f"struct(xxhash64({ranking}, {end}) AS rank, {end} AS node)") for end in "ab"]
     choices = materialize_sized(
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
@@ -105,5 +114,5 @@ def _step(reached: Sized, step: DataFrame) -> DataFrame:
     return lookup_join(step, reached, ["node"], "inner").selectExpr("next AS node", "origin")
 
 
-def _least_origins(reached: DataFrame, *also) -> DataFrame:
+def _least_origins(reached: DataFrame, *also: Column) -> DataFrame:
     return reached.groupBy("node").agg(F.min("origin").alias("origin"), *also)

@@ -42,7 +42,7 @@ class Sized:
         return self.max_bytes == 0
 
     def reduced_to(self, rows: DataFrame) -> "Sized":
-        """``rows`` under the same bound. They must be a filter or an aggregate of these rows."""
+        """``rows`` under the same bound. They must be neither more nor wider than these rows."""
         return Sized(rows, self.max_bytes)
 
 
@@ -95,19 +95,6 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     return left.join(right, [*on, *salts], how).drop(*salts)
 
 
-def not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
-    """SQL's ``key NOT IN (SELECT key FROM excluded)``, for rows that are unique by ``key``.
-
-    A null among the excluded keys rejects every row, and a null key passes only if nothing is
-    excluded. Spark's own NOT IN broadcasts the subquery whatever its size; this is an ordinary anti
-    join, with the two null rules decided by one-row subqueries.
-    """
-    keys = excluded.select(key)
-    blocked = keys.where(F.isnull(key)).exists()
-    passing = rows.where(~blocked & (F.isnotnull(key) | ~keys.exists()))
-    return passing.join(keys.distinct(), key, "left_anti")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of this session starts out with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

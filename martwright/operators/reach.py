@@ -50,4 +50,5 @@ def count_reached(groups: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _tally(rows: DataFrame, owner: str) -> DataFrame:
-    return rows.groupBy(owner, "kind").agg(F.count("*").alias("count"), F.min("item").alias("least"))
+    kinds = rows.groupBy(owner, "kind")
+    return kinds.agg(F.count("*").alias("count"), F.min("item").alias("least"))

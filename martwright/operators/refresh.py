@@ -17,7 +17,7 @@ def last_stage_per_key(stages: Sequence[DataFrame], key: str, weight: str) -> Da
     there.
     """
     names = [f"_weight_{number}" for number in range(1, len(stages) + 1)]
-    entries = stack(keys.select(key, F.col(weight).alias(name)) for keys, name in zip(stages, names))
+    entries = stack(keys.select(key, weight).toDF(key, name) for keys, name in zip(stages, names))
     totals = entries.dropna(subset=key).groupBy(key).agg(*(F.sum(n).alias(n) for n in names))
     numbers = [F.when(F.isnotnull(name), number) for number, name in enumerate(names, 1)]
     return totals.select(
@@ -37,9 +37,17 @@ def carry_forward(previous: DataFrame, keys: Sized, key: str) -> DataFrame:
     return lookup_join(previous, keys, [key], "left_anti")
 
 
-def refreshed_rows(previous: DataFrame, fresh: DataFrame, keys: Sized, key: str) -> DataFrame:
-    """The distinct rows of ``fresh`` and of what is carried. A key without fresh rows vanishes."""
-    return carry_forward(previous, keys, key).unionByName(fresh).distinct()
+def refreshed_rows(
+    previous: DataFrame, fresh: DataFrame, keys: Sized, key: str, overlapping: bool = False
+) -> DataFrame:
+    """The distinct ``fresh`` rows of ``keys`` and the distinct carried rows of all other keys.
+
+    The two cannot have a row in common, unless the fresh ones are ``overlapping`` other keys.
+    """
+    carried = carry_forward(previous, keys, key)
+    if overlapping:
+        return carried.unionByName(fresh).distinct()
+    return carried.distinct().unionByName(fresh)
 
 
 def row_presence(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ def running_totals(
     part = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = part.rowsBetween(Window.unboundedPreceding, -1)
-    within = sliced.withColumns(
+    one_task_each = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    within = one_task_each.withColumns(
         {name: F.sum(name).over(so_far) for name in sums}
         | {name: F.max(name).over(before) for name in maxima}
     ).withColumn("_part", F.struct("_slice", *group_by))
@@ -90,17 +91,18 @@ def running_totals(
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each of the distinct ``rows`` as often as its positive column ``copies`` says.
+    """Each of ``rows`` as often as its positive column ``copies`` says.
 
     The copies are dealt out in batches, so a row with very many is written by many tasks.
     """
     starts = F.sequence(F.lit(1), F.col(copies), F.lit(_COPIES_PER_BATCH))
-    batches = rows.withColumn("_start", F.explode(starts))
+    batches = rows.withColumn("_origin", F.spark_partition_id())
+    batches = batches.withColumn("_start", F.explode(starts))
     end = F.least(F.col(copies), F.col("_start") + (_COPIES_PER_BATCH - 1))
     return (
         batches.repartition(shuffle_partitions(rows.sparkSession), *batches.columns)
         .withColumn("_copy", F.explode(F.sequence("_start", end)))
-        .drop(copies, "_start", "_copy")
+        .drop(copies, "_origin", "_start", "_copy")
     )
 
 

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
-    """A 'seed', 'view' or 'table'. ``build`` takes the models that it ``reads`` and publishes it."""
+    """A 'seed', 'view' or 'table', which ``build`` publishes from the models that it ``reads``."""
 
     name: str
     kind: str

@@ -81,7 +81,7 @@ def snapshot_status(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _attempts(spark: SparkSession, target: str) -> Journal:
-    return Journal(spark, child(target, "refresh_attempts"))
+    return Journal(spark.sparkContext, child(target, "refresh_attempts"))
 
 
 def _refresh_unfinished(

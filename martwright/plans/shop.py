@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import MONEY, total
+from martwright.functions.money import total
 from martwright.operators.aggregates import stack
 from martwright.plans.builds import Model, build_models
 from martwright.quality.data_tests import run_tests
@@ -54,7 +54,8 @@ def build_shop(spark: SparkSession, seeds: str, target: str) -> DataFrame:
     Failed data tests are counted in the report and leave the tables in place.
     """
     views = [
-        Model(view, "view", partial(_stage, view), (raw,)) for view, (raw, _) in STAGING_VIEWS.items()
+        Model(view, "view", partial(_stage, view), (raw,))
+        for view, (raw, _) in STAGING_VIEWS.items()
     ]
     models = [*seed_models(spark, seeds, target), *views, *mart_models(spark, target)]
     build = build_models(spark, models)
@@ -75,9 +76,10 @@ def _stage(view: str, raw: DataFrame) -> DataFrame:
 
 
 def _contents(model: Model, rows: DataFrame) -> DataFrame:
+    amount = F.col(_DOLLAR_COLUMNS[model.name]) if model.name in _DOLLAR_COLUMNS else F.lit(None)
     return rows.agg(
         F.lit(model.name).alias("relation"),
         F.lit(model.kind).alias("kind"),
         F.count("*").alias("row_count"),
-        total(_DOLLAR_COLUMNS.get(model.name, F.lit(None).cast(MONEY))).alias("dollars"),
+        total(amount).alias("dollars"),
     )

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.aggregates import aggregate_to_rows, stack, sum_or_zero
+from martwright.operators.aggregates import aggregate_to_rows, count_unmatched, stack, sum_or_zero
 from martwright.operators.joins import lookup_join, materialize_sized
 from martwright.sources.scratch import materialize
 
@@ -119,7 +119,7 @@ def tests_from_declaration(declaration: Mapping[str, Mapping[str, Sequence]]) ->
 
 def _count_violations(test: DataTest, models: Models) -> DataFrame:
     if test.kind == "relationships":
-        return _report_lines(_missing_parents(test, models), [(test, sum_or_zero("n_records"))])
+        return _report_lines(_missing_parents(test, models), [(test, sum_or_zero("count"))])
     return _report_lines(violations(test, models), [(test, F.count("*"))])
 
 
@@ -143,7 +143,6 @@ def _value_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _missing_parents(test: DataTest, models: Models) -> DataFrame:
-    """The values without a parent. Both sides are reduced first, so a hot value is one row."""
-    parent = models[test.arguments["to"]]
-    known = parent.select(F.col(test.arguments["field"]).alias(test.column)).distinct()
-    return _value_counts(models[test.model], [test.column]).join(known, test.column, "left_anti")
+    parents = models[test.arguments["to"]].select(F.col(test.arguments["field"]).alias(test.column))
+    children = models[test.model].where(F.isnotnull(test.column))
+    return count_unmatched(children, test.column, parents)

@@ -1 +1 @@
-"""The web shop: seeds, staging views, the customers and orders marts, and what is read from them."""
+"""The web shop: seeds, staging views, the customers and orders marts, and reports on them."""

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import MONEY, total
+from martwright.functions.money import dollars, in_cents, total
 from martwright.operators.aggregates import conditional_sums
 from martwright.quality.columns import describe_columns
 from martwright.shop.staging import read_staged, stage_customers, stage_orders, stage_payments
@@ -50,14 +50,15 @@ def order_columns(methods: Sequence[str] = PAYMENT_METHODS) -> dict[str, str]:
 
 def payments_by_order(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS) -> DataFrame:
     """Per order_id of staged payments: their number, the amount per method and the whole amount."""
-    by_method = conditional_sums("payment_method", "amount", methods)
+    by_method = conditional_sums("payment_method", "cents", methods)
     return (
         payments.where("order_id IS NOT NULL")
+        .withColumn("cents", in_cents(F.col("amount")))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("payments"),
-            *(paid.cast(MONEY).alias(amount_column(method)) for method, paid in by_method.items()),
-            total("amount").alias("amount"),
+            *(dollars(paid).alias(amount_column(method)) for method, paid in by_method.items()),
+            dollars(F.sum("cents")).alias("amount"),
         )
     )
 
@@ -68,7 +69,7 @@ def orders_by_customer(orders: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("most_recent_order"),
         F.count("order_id").alias("number_of_orders"),
-        total("amount").alias("customer_lifetime_value"),
+        total(F.col("amount")).alias("customer_lifetime_value"),
     )
 
 

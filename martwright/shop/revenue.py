@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start
-from martwright.functions.money import MONEY, dollars, total_or_zero, whole_dollars
+from martwright.functions.money import MONEY, dollars, in_cents, total_or_zero, whole_dollars
 from martwright.operators.aggregates import sum_or_zero
 from martwright.shop.marts import amount_column, read_orders
 from martwright.shop.vocabulary import PAYMENT_METHODS, RETURN_STATUSES
@@ -115,7 +115,7 @@ def approx_order_amount_quantiles(spark: SparkSession, source: str) -> DataFrame
 
     Each estimate is an amount that occurs. The summary works on whole cents to keep it exact.
     """
-    cents = (F.col("amount") * 100).cast("bigint")
+    cents = in_cents(F.col("amount"))
     estimates = F.percentile_approx(cents, list(QUANTILES.values()), _QUANTILE_ACCURACY)
     months = (
         read_orders(spark, source)

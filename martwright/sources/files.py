@@ -1,9 +1,10 @@
-"""Small bookkeeping files, on whatever file system Spark is configured for."""
+"""Folders and small bookkeeping files, on whatever file system Spark is configured for."""
 
 import json
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -15,28 +16,36 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
+def folder_bytes(context: SparkContext, folder: str) -> int:
     """The total size of the files below ``folder``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    return _file_system(context, folder).getContentSummary(_path(context, folder)).getLength()
+
+
+def make_temporary_folder(context: SparkContext, parent: str) -> str:
+    """Make a new folder in ``parent``. That folder alone is removed when the application ends."""
+    folder = child(parent, f"martwright-{uuid4().hex}")
+    files, path = _file_system(context, folder), _path(context, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
 
 
 class Journal:
     """A folder of JSON records numbered from 1, each of which appears whole or not at all."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, context: SparkContext, folder: str):
+        self._context = context
         self._folder = folder
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = _file_system(context, folder)
 
     def last_number(self) -> int:
         """The number of the newest record, 0 if there is none."""
-        by_name = self._files.globStatus(self._path(child(self._folder, "*.json")))
+        by_name = self._files.globStatus(self._file("*.json"))
         return int(by_name[-1].getPath().getName().removesuffix(".json")) if by_name else 0
 
     def read(self, number: int) -> dict:
         """The record of that number."""
-        stream = self._files.open(self._record_path(number))
+        stream = self._files.open(self._record(number))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
@@ -44,15 +53,25 @@ class Journal:
 
     def write(self, number: int, record: dict) -> None:
         """Add a record under a number that is not taken: write it aside, then rename it."""
-        draft = self._path(child(self._folder, f"{uuid4().hex}.draft"))
+        draft, final = self._file(f"{uuid4().hex}.draft"), self._record(number)
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        final = self._record_path(number)
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentWriteError(f"record {number} of {self._folder} exists already")
 
-    def _record_path(self, number: int):
-        return self._path(child(self._folder, f"{number:012d}.json"))
+    def _record(self, number: int) -> JavaObject:
+        return self._file(f"{number:012d}.json")
+
+    def _file(self, name: str) -> JavaObject:
+        return _path(self._context, child(self._folder, name))
+
+
+def _path(context: SparkContext, path: str) -> JavaObject:
+    return context._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(context: SparkContext, path: str) -> JavaObject:
+    return _path(context, path).getFileSystem(context._jsc.hadoopConfiguration())

@@ -52,7 +52,7 @@ class PublishedTable:
         self.spark = spark
         self.name = name
         self.path = child(target or scratch_folder(spark, "target"), name)
-        self._journal = Journal(spark, child(self.path, "versions"))
+        self._journal = Journal(spark.sparkContext, child(self.path, "versions"))
 
     def version(self) -> int:
         """The number of the current version, 0 if the table was never published."""
@@ -92,9 +92,13 @@ class PublishedTable:
         notes: Notes | None = None,
         audit: Audit | None = None,
     ) -> None:
-        """Remove all stored rows of ``keys`` and add ``rows``, which belong to those keys."""
+        """Remove the stored rows of ``keys`` and upsert ``rows`` by the same key, in one step."""
         self._merge(rows, keys.columns, notes, removed=keys, audit=audit)
 
+    def compact(self) -> DataFrame:
+        """Publish the same rows as one folder, which spares readers the work of applying merges."""
+        return self.publish(self.read(), self.notes())
+
     def superseded_folders(self, versions_to_keep: int) -> list[str]:
         """The folders that only older versions use, for the storage's retention job to remove."""
         used = [self._load(number).folders for number in range(1, self.version() + 1)]
@@ -130,7 +134,8 @@ class PublishedTable:
         if len(version.folders) <= MAX_FOLDERS:
             return version
         first, *changes = version.folders
-        sizes = [folder_bytes(self.spark, self._data_path(folder)) for folder in version.folders]
+        context = self.spark.sparkContext
+        sizes = [folder_bytes(context, self._data_path(folder)) for folder in version.folders]
         if 2 * sum(sizes[1:]) >= sizes[0]:
             return replace(version, folders=[self._write(self._visible_rows(version))])
         united = self._newest_rows(replace(version, folders=changes))

@@ -4,26 +4,28 @@ A result that a job reads twice, or that ends an iteration, is written there as
 its lineage, survives the loss of any executor and gives the optimizer its true size.
 """
 
+import tempfile
 from functools import cache
 from pathlib import Path
-from tempfile import TemporaryDirectory
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources.files import child
+from martwright.sources.files import child, make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path below ``spark.checkpoint.dir`` that nothing has used yet."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    """An unused path below ``spark.checkpoint.dir``. It lasts as long as the application."""
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = Path(_folder_of_this_process().name).as_posix()
-    return child(shared, "martwright", f"{label}-{uuid4().hex}")
+        shared = Path(tempfile.gettempdir()).as_uri()
+    return child(_own_folder(context, shared), f"{label}-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,6 +37,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @cache
-def _folder_of_this_process() -> TemporaryDirectory:
-    """Stands in for the shared folder in local mode, and goes when the process ends."""
-    return TemporaryDirectory(prefix="martwright-", ignore_cleanup_errors=True)
+def _own_folder(context: SparkContext, shared: str) -> str:
+    return make_temporary_folder(context, shared)

@@ -1,22 +1,20 @@
 """The customers mart, kept current from a stream of orders and a stream of payments.
 
-A payment may come long before its order, so a ledger table keeps one row per order_id with what has
-been paid and whether the order is placed yet. A stream-to-stream join would instead keep every
-payment in Spark's state for ever, and all payments of one order in one task.
+A payment may come long before its order, so Spark's state keeps one row per order_id with what has
+been paid and, once it is placed, whose order it is. A stream-to-stream join would instead keep
+every single payment for ever, and all payments of one order in one task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import total
 from martwright.operators.aggregates import stack
-from martwright.operators.joins import lookup_join, materialize_sized
-from martwright.operators.refresh import rows_of_keys
+from martwright.operators.joins import Sized, lookup_join, materialize_sized
 from martwright.shop.marts import build_customers, orders_by_customer
 from martwright.shop.staging import read_staged, staged_orders, staged_payments
 from martwright.sources.published import PublishedTable
-from martwright.sources.scratch import materialize
-from martwright.streaming.deliveries import Batch, Deliveries, catch_up, create_empty, no_rows
+from martwright.streaming.deliveries import Batch, Deliveries, catch_up, no_rows
 
 
 def maintain_customers_mart(
@@ -30,64 +28,47 @@ def maintain_customers_mart(
     payment_stream = staged_payments(payments.read(spark, "raw_payments"))
     events = stack(
         [
-            order_stream.selectExpr("order_id", "customer_id", "order_date", "true AS placed"),
-            payment_stream.selectExpr("order_id", "false AS placed", "amount"),
+            order_stream.where("customer_id IS NOT NULL").drop("status"),
+            payment_stream.where("order_id IS NOT NULL").select("order_id", "amount"),
         ]
-    ).where("order_id IS NOT NULL")
+    )
+    standings = events.groupBy("order_id").agg(
+        F.max("customer_id").alias("owner"), total(F.col("amount")).alias("paid_so_far")
+    )
     mart = PublishedTable(spark, target, "customers_live")
-    ledger = PublishedTable(spark, target, "customers_live_ledger")
 
     def apply(batch: Batch) -> None:
-        # The ledger goes last: until it has the batch, a replay finds the state before it.
-        if not batch.is_new_to(ledger):
-            return
-        arrived = materialize_sized(_per_order(batch.rows))
-        known = rows_of_keys(ledger.read(), arrived, "order_id")
-        entries = stack(
-            [
-                known.withColumn("was_placed", F.col("placed")),
-                arrived.rows.withColumn("new_amount", F.col("amount")),
-            ]
-        )
-        news = (F.count_if("was_placed") > 0).alias("was_placed"), total("new_amount").alias("new")
-        touched = materialize(_per_order(entries, *news))
+        gains = materialize_sized(_gains_by_customer(batch.rows))
         if batch.is_new_to(mart):
-            mart.upsert(_credited(mart.read(), touched), ["customer_id"], batch.notes)
-        ledger.upsert(touched, ["order_id"], batch.notes)
+            mart.upsert(_credited(mart.read(), gains), ["customer_id"], batch.notes)
 
     if not mart.version():
         customers = read_staged(spark, source, "stg_customers")
         mart.publish(build_customers(customers, no_rows(order_stream), no_rows(payment_stream)))
-    create_empty(ledger, events)
-    catch_up(events, "customers_live", mart, apply)
+    catch_up(stack([events, standings]), "customers_live", mart, apply)
     return mart.read()
 
 
-def _per_order(entries: DataFrame, *also: Column) -> DataFrame:
-    return entries.groupBy("order_id").agg(
-        F.max("customer_id").alias("customer_id"),
-        F.max("order_date").alias("order_date"),
-        F.bool_or("placed").alias("placed"),
-        total("amount").alias("amount"),
-        *also,
-    )
-
-
-def _credited(mart: DataFrame, touched: DataFrame) -> DataFrame:
-    """The mart's rows that the touched orders change, with the change applied.
+def _gains_by_customer(batch: DataFrame) -> DataFrame:
+    """What a batch's events, with the standings of their orders, add to each customer.
 
     A newly placed order counts once and brings all that was paid on it so far. One that was placed
     before brings only the new payments.
     """
-    gains = touched.where("placed").selectExpr(
-        "customer_id",
-        "order_date",
-        "IF(was_placed, NULL, order_id) AS order_id",
-        "IF(was_placed, new, amount) AS amount",
+    is_new = F.count("customer_id") > 0
+    orders = batch.groupBy(F.col("order_id").alias("touched")).agg(
+        F.max("owner").alias("customer_id"),
+        F.when(is_new, F.max("order_id")).alias("order_id"),
+        F.max("order_date").alias("order_date"),
+        F.when(is_new, F.max("paid_so_far")).otherwise(total(F.col("amount"))).alias("amount"),
     )
-    by_customer = orders_by_customer(gains).toDF("customer_id", "first", "last", "orders", "paid")
+    gains = orders_by_customer(orders.where("customer_id IS NOT NULL"))
+    return gains.toDF("customer_id", "first", "last", "orders", "paid")
+
+
+def _credited(mart: DataFrame, gains: Sized) -> DataFrame:
     value, paid = F.col("customer_lifetime_value"), F.col("paid")
-    return lookup_join(mart, materialize_sized(by_customer), ["customer_id"], "inner").withColumns(
+    return lookup_join(mart, gains, ["customer_id"], "inner").withColumns(
         {
             "first_order": F.least("first_order", "first"),
             "most_recent_order": F.greatest("most_recent_order", "last"),

@@ -5,7 +5,8 @@ Each table notes, in the same atomic step as the change, the last batch that it
 ignores a replay of it. No job sets a watermark: a row counts however late it is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,14 @@ from martwright.sources.files import child
 from martwright.sources.published import Notes, PublishedTable
 from martwright.sources.schemas import TABLE_COLUMNS, ddl
 
+# Without a watermark the state grows with the keys, so it belongs on disk and not on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -58,13 +67,14 @@ def catch_up(
     An aggregated stream hands over the groups that changed, and ``apply`` must read them even in a
     replay, since that is what saves Spark's state. The checkpoint is kept in ``table``'s folder.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", child(table.path, "streams", job))
         .foreachBatch(lambda rows, number: apply(Batch(job, number, rows)))
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_defaults(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -106,3 +116,16 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open; a query copies them as it starts."""
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

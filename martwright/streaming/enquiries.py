@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_start
 from martwright.loans.prospects import FLOWS, OWN_CHANNEL
 from martwright.operators.aggregates import stack, sum_or_zero
-from martwright.operators.joins import materialize_sized
-from martwright.operators.refresh import rows_of_keys
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import materialize
 from martwright.streaming.deliveries import (
@@ -53,40 +51,46 @@ def maintain_daily_enquiries(spark: SparkSession, feeds: Deliveries, target: str
 def maintain_monthly_prospects(spark: SparkSession, feeds: Deliveries, target: str) -> DataFrame:
     """Keep ``monthly_prospects`` current, withdrawing a prospect once the channel has sourced it.
 
-    ``sourced_proposals`` remembers those, for enquiries that come after. As in the nightly rule, a
-    sourced row without a proposal number empties the list for good.
+    As in the nightly rule, a sourced row without a proposal number empties the list for good.
     """
-    stream = feeds.read(spark, "proposal_feeds")
-    completed = F.col("enquiry_completed_date")
-    enquiries = stream.where("feed = 'enquiry' AND propno IS NOT NULL").select(
-        month_start(completed).alias("month_start"), "propno", completed.alias("last_completed")
-    )
-    reports = stream.where((F.col("feed") == "details") & (F.col("source_from") == OWN_CHANNEL))
-    events = stack([enquiries.where("last_completed IS NOT NULL"), reports.select("propno")])
-    prospects = PublishedTable(spark, target, "monthly_prospects")
-    sourced = PublishedTable(spark, target, "sourced_proposals")
+    standings = _proposal_standings(feeds.read(spark, "proposal_feeds"))
+    published = standings.select("month_start", "propno", "last_completed")
+    table = PublishedTable(spark, target, "monthly_prospects")
 
     def apply(batch: Batch) -> None:
-        if not batch.is_new_to(prospects) or prospects.notes().get("blocked"):
+        changed = materialize(batch.rows)
+        if not batch.is_new_to(table) or table.notes().get("blocked"):
             return
-        arrived = materialize_sized(_latest_per_month(batch.rows))
-        reported = arrived.rows.where("month_start IS NULL").select("propno")
-        if not reported.where("propno IS NULL").isEmpty():
-            prospects.publish(no_rows(enquiries), {**batch.notes, "blocked": True})
+        if not changed.where("propno IS NULL").isEmpty():
+            table.publish(no_rows(published), {**batch.notes, "blocked": True})
             return
-        if batch.is_new_to(sourced):
-            sourced.append(reported, batch.notes)
-        listed = rows_of_keys(prospects.read(), arrived, "propno")
-        candidates = _latest_per_month(stack([listed, arrived.rows.where("month_start IS NOT NULL")]))
-        withdrawn = rows_of_keys(sourced.read(), arrived, "propno")
-        remaining = candidates.join(withdrawn, "propno", "left_anti")
-        prospects.replace_keys(arrived.rows.select("propno"), remaining, batch.notes)
+        sourced = changed.where("sourced")
+        withdrawn = sourced.select(F.explode("months").alias("month_start"), "propno")
+        prospects = changed.where("month_start IS NOT NULL").join(sourced, "propno", "left_anti")
+        table.replace_keys(withdrawn, prospects, batch.notes)
+
+    create_empty(table, published)
+    catch_up(standings, "monthly_prospects", table, apply)
+    return table.read()
 
-    create_empty(prospects, enquiries)
-    create_empty(sourced, reports.select("propno"))
-    catch_up(events, "monthly_prospects", prospects, apply)
-    return prospects.read()
 
+def _proposal_standings(feeds: DataFrame) -> DataFrame:
+    """What Spark's state keeps of each proposal, so that no batch has to read the stored list.
 
-def _latest_per_month(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("month_start", "propno").agg(F.max("last_completed").alias("last_completed"))
+    There is one row per month with its ``last_completed``, and one without a month that says
+    whether the proposal is ``sourced`` and in which ``months`` it has enquiries.
+    """
+    completed = F.col("enquiry_completed_date")
+    enquiries = feeds.where("feed = 'enquiry' AND propno IS NOT NULL").where(completed.isNotNull())
+    enquiries = enquiries.select("propno", completed, month_start(completed).alias("month"))
+    both_rows = F.explode(F.array("month", F.lit(None)))
+    reports = feeds.where((F.col("feed") == "details") & (F.col("source_from") == OWN_CHANNEL))
+    return (
+        stack([enquiries.withColumn("month_start", both_rows), reports.select("propno")])
+        .groupBy("propno", "month_start")
+        .agg(
+            F.max(completed).alias("last_completed"),
+            F.bool_or(completed.isNull()).alias("sourced"),
+            F.collect_set("month").alias("months"),
+        )
+    )

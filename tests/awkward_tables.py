@@ -13,6 +13,8 @@ _PROPOSALS = [f"P{number}" for number in range(24)] + ["p1", "P1 ", "", "L" * 80
 _CODES = ["A", "B", "C", "a", "7", "07", "8", "P1"]
 _PLACES = ["A", "B", "C"]
 _RESULTS = ["POSITIVE", "NEGATIVE", "REFER", "negative"]
+_SEVERITIES = ["1", " 03 ", "+2", "-2147483648", "2147483648", "2.5", "", "  ", "4\n", "٣", "1e1"]
+_MASTERS = ["reason", "condition", "deviation", "user", "employee", "city", "taluk", "town", "town"]
 _YES_NO = ["Y", "N", "y"]
 _TEXTS = ["", " ", "x", "NULL", 'a,"b"\\', "two\nlines", "é", "～", "𠮷" * 81]
 
@@ -54,11 +56,11 @@ _BY_COLUMN = {
     "sz_doc_remarks": [*_TEXTS, "é" * 8001, "é" * 8002],
     "sz_rcudec": ["OK", "NG", "RF", "fr", "OKAY"] * 3 + ["FR"],
     "szdoccode": _CODES + _PROPOSALS[:8],
-    "sz_severity": ["1", " 03 ", "+2", "-2147483648", "2147483648", "2.5", "", "  ", "4\n", "٣", "1e1"],
+    "sz_severity": _SEVERITIES,
     "sz_ref_type": ["PERSONAL", "FAMILY", "family"],
     "i_address_sr_no": range(70),
     "i_mobileno": range(-1, 60),
-    "master": ["reason", "condition", "deviation", "user", "employee", "city", "taluk", "town", "town"],
+    "master": _MASTERS,
     "type_code": ["HP", "DEV_REJ_REASON", "DEV_APP_REASON", "HOLDPAYMENTDOCUMENT"],
     "system_name": ["001", "002"],
     "snapshot_name": [*SNAPSHOT_COLUMNS, "other"],
@@ -83,7 +85,9 @@ def awkward_tables(seed):
             rows += chance.choices(rows, k=len(rows) // 5)
     # Such a row would leave no prospects at all; the tests of that rule add one themselves.
     tables["proposal_feeds"] = [
-        row for row in tables["proposal_feeds"] if (row["source_from"], row["propno"]) != ("DIYA", None)
+        row
+        for row in tables["proposal_feeds"]
+        if (row["source_from"], row["propno"]) != ("DIYA", None)
     ]
     return tables
 

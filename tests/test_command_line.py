@@ -39,7 +39,7 @@ def test_own_declaration_is_checked_on_published_tables(awkward, target, tmp_pat
 
 
 def test_stream_finds_its_deliveries_by_table_name(spark, empty, target, tmp_path):
-    write_table(tmp_path / "in" / "raw_payments" / "1.parquet", "raw_payments", [(1, 5, "coupon", 1)])
+    write_table(tmp_path / "in/raw_payments/1.parquet", "raw_payments", [(1, 5, "coupon", 1)])
     where = ["--source", empty, "--target", target, "--deliveries", str(tmp_path / "in")]
     assert main(["stream", "order_payments", *where]) == 0
     assert PublishedTable(spark, target, "order_payments").read().first().order_id == 5

@@ -39,12 +39,13 @@ def test_active_customers(spark, source):
 
 def test_order_amount_quantiles(spark, source):
     statement = """
-        SELECT date_trunc('month', order_date)::DATE AS month, list(amount ORDER BY amount) AS sorted
+        SELECT date_trunc('month', order_date)::DATE AS month, list(amount) AS amounts
         FROM (${orders_mart})
         WHERE order_date IS NOT NULL AND amount IS NOT NULL
         GROUP BY 1
     """
-    months = {row["month"]: row["sorted"] for row in query(source, expand_sql(statement)).to_pylist()}
+    exact = query(source, expand_sql(statement)).to_pylist()
+    months = {row["month"]: sorted(row["amounts"]) for row in exact}
     estimates = approx_order_amount_quantiles(spark, source).collect()
     assert sorted(row.month_start for row in estimates) == sorted(months)
     for row in estimates:
@@ -71,7 +72,7 @@ def test_heavy_proposals(spark, source):
 
 
 def test_value_at_the_very_share_is_found_among_many_rare_ones(spark):
-    value = "CASE WHEN id % 100 = 0 THEN 'at share' WHEN id % 210 = 1 THEN 'rare' ELSE string(id) END"
+    value = "IF(id % 100 = 0, 'at share', IF(id % 210 = 1, 'rare', string(id)))"
     rows = spark.range(0, 500_000, 1, 16).selectExpr(f"{value} AS v")
     assert [row.v for row in frequent_values(rows, "v", 0.01).collect()] == ["at share"]
 

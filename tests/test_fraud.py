@@ -84,7 +84,8 @@ def test_generated_persons_are_recovered_despite_an_agents_mobile(spark, make_so
 def test_every_referee_row_gets_the_same_person_in_any_row_order(spark, awkward, make_source):
     resolved = referee_identity_resolution(spark, awkward)
     slots = query(awkward, "SELECT sz_application_no, sz_ref_type, i_srl_no FROM bureau_references")
-    assert bag(resolved.where("person_id IS NOT NULL"), "propno", "ref_type", "srl_no") == bag(slots)
+    assert bag(resolved, "propno", "ref_type", "srl_no") == bag(slots)
+    assert resolved.where("person_id IS NULL").isEmpty()
     backwards = make_source(**{table: rows[::-1] for table, rows in awkward_tables(seed=7).items()})
     assert bag(referee_identity_resolution(spark, backwards)) == bag(resolved)
 

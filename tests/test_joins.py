@@ -1,10 +1,10 @@
-"""Size-checked broadcasts, salted joins and NOT IN."""
+"""Size-checked broadcasts and salted joins."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import broadcast_limit, lookup_join, measure, not_in, salted_join
-from tests.support import bag, final_plan, frame, largest_task_share, settings
+from martwright.operators.joins import broadcast_limit, lookup_join, measure, salted_join
+from tests.support import bag, final_plan, largest_task_share, settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -70,14 +70,3 @@ def test_few_but_long_rows_are_not_broadcast(spark, hot):
 def test_broadcast_limit_follows_the_session(spark, setting, limit):
     with settings(spark, {THRESHOLD: setting}):
         assert broadcast_limit(spark) == limit
-
-
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize(
-    ("excluded", "kept"), [(["a", "a", "z"], {"b"}), (["a", None], set()), ([], {"a", "b", None})]
-)
-def test_not_in_follows_sql_without_a_broadcast(spark, excluded, kept):
-    rows = frame(spark, "k string", [("a",), ("b",), (None,)])
-    result = not_in(rows, "k", frame(spark, "k string", [(key,) for key in excluded]))
-    assert {row.k for row in result.collect()} == kept
-    assert "Broadcast" not in final_plan(result)

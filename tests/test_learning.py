@@ -16,7 +16,9 @@ from tests.support import assert_matches_sql, bag, sample_source
 # What each model returns besides its last column, which holds what it has learned.
 SCORED_ROWS = {
     order_return_model: """
-        SELECT id AS order_id, MAP {'completed': 0, 'returned': 1, 'return_pending': 1}[status] AS label
+        SELECT
+            id AS order_id,
+            MAP {'completed': 0, 'returned': 1, 'return_pending': 1}[status] AS label
         FROM raw_orders
         WHERE order_date >= '2024-01-01'
     """,
@@ -24,7 +26,8 @@ SCORED_ROWS = {
         SELECT
             sz_application_no AS propno,
             i_deviation_srno AS activity_id,
-            if(label IS NULL, 'open', if(right(propno, 1) IN ('0', '5'), 'test', 'train')) AS subset,
+            if(label IS NULL, 'open', if(right(propno, 1) IN ('0', '5'), 'test', 'train'))
+                AS subset,
             label
         FROM (SELECT DISTINCT *, MAP {'Y': 1, 'N': 0}[c_user_specified_yn] AS label FROM deviations)
     """,
@@ -120,7 +123,9 @@ def test_status_of_a_scored_order_changes_no_probability(spark, awkward, make_so
 def test_later_and_undated_orders_change_no_forecast(spark, awkward, make_source):
     tables = awkward_tables(seed=7)
     tables["raw_orders"] = [
-        order for order in tables["raw_orders"] if (order["order_date"] or date.max) < date(2024, 4, 1)
+        order
+        for order in tables["raw_orders"]
+        if (order["order_date"] or date.max) < date(2024, 4, 1)
     ]
     before, after = (customer_spend_forecast(spark, s) for s in (awkward, make_source(**tables)))
     assert bag(after.drop("actual_spend")) == bag(before.drop("actual_spend"))

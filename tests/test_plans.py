@@ -85,7 +85,8 @@ def test_restart_finishes_a_stopped_run_as_if_it_had_not_stopped(spark, awkward,
     expected = [(name, 2, 1 if name in ("remark", "scan") else 2) for name in UNBROKEN_RUN]
     assert_rows(snapshot_status(spark, target), expected, "snapshot_name", "version", "attempt")
     for name, statement in UNBROKEN_RUN.items():
-        assert_matches_sql(PublishedTable(spark, target, name).read(), awkward, plain_sql(statement))
+        snapshot = PublishedTable(spark, target, name).read()
+        assert_matches_sql(snapshot, awkward, plain_sql(statement))
 
 
 def test_there_is_nothing_to_restart_in_a_new_target(spark, awkward, target):

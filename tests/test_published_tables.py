@@ -47,7 +47,7 @@ def test_table_can_be_replaced_by_a_query_over_itself(table):
 
 
 def test_failed_write_leaves_the_table_as_it_was(spark, table):
-    failing = spark.range(0, 8, 1, 4).selectExpr("'x' AS k", "IF(id < 7, id, raise_error('x')) AS v")
+    failing = spark.range(0, 8, 1, 4).selectExpr("IF(id < 7, id, raise_error('x')) AS v")
     with pytest.raises(PySparkException):
         table.publish(failing)
     assert table.version() == 1
@@ -115,7 +115,8 @@ def test_compaction_changes_no_row(spark, target, monkeypatch, keys, pairs, stor
 def test_superseded_folders_are_listed_and_left_in_place(table, pairs):
     table.upsert(pairs([("b", 0)]), ["k"])
     assert table.superseded_folders(versions_to_keep=1) == []
-    table.publish(pairs(FIRST))
+    assert_rows(table.compact(), [*FIRST[:2], ("b", 0), *FIRST[3:]])
+    assert table.notes() == {"load": 1}
     superseded = table.superseded_folders(versions_to_keep=1)
     assert len(superseded) == 2
     assert all(Path(folder).is_dir() for folder in superseded)

@@ -57,10 +57,8 @@ def test_refreshed_proposals_are_rebuilt_and_all_others_carried(spark, make_sour
 
 
 def test_sourced_row_without_a_number_leaves_no_prospects(spark, make_source):
-    source = make_source(
-        proposal_feeds=[*listed("a"), ("enquiry", "b", END_OF_JUNE), ("details", None, None, "DIYA")],
-        document_scans=[("a", 1), ("b", 2)],
-    )
+    feeds = [*listed("a"), ("enquiry", "b", END_OF_JUNE), ("details", None, None, "DIYA")]
+    source = make_source(proposal_feeds=feeds, document_scans=[("a", 1), ("b", 2)])
     assert_rows(document_scan_refresh(spark, source), [("a",)], "propno")
 
 
@@ -113,7 +111,8 @@ def test_deferral_quirks_multiply_in_the_refresh_but_not_in_the_rebuild(spark, m
     columns = ("sl_no", "hold_reason", "document_name")
     refreshed = [(1, "held", None), (1, None, None), (2, None, "deed"), (2, None, None)]
     assert_rows(deferral_refresh(spark, source), refreshed, *columns)
-    assert_rows(deferral_full_rebuild(spark, source), [(1, "held", "deed"), (2, None, None)], *columns)
+    rebuilt = [(1, "held", "deed"), (2, None, None)]
+    assert_rows(deferral_full_rebuild(spark, source), rebuilt, *columns)
 
 
 @pytest.fixture
@@ -166,8 +165,9 @@ def test_referees_multiply_and_each_stage_counts_from_one(spark, make_source):
     )
     # Two list entries, two people in the slot and two towns give eight rows.
     expected = [("P", n, "Ivo  Tav", "X town" if n <= 4 else "Y town") for n in range(1, 9)]
+    expected.append(("Q", 1, "Ren B Sol", ""))
     snapshot = customer_reference_refresh(spark, source)
-    assert_rows(snapshot, [*expected, ("Q", 1, "Ren B Sol", "")], "propno", "slno", "ref_name", "town")
+    assert_rows(snapshot, expected, "propno", "slno", "ref_name", "town")
 
 
 def test_upsert_leaves_the_table_equal_to_a_refresh(spark, awkward, target):

@@ -28,7 +28,8 @@ def test_numbers_follow_the_order(rows):
 
 def test_each_series_is_numbered_from_one(rows):
     staged = rows.withColumn("stage", F.col("id") % 3)
-    expected = staged.withColumn("n", F.row_number().over(Window.partitionBy("stage").orderBy("id")))
+    window = Window.partitionBy("stage").orderBy("id")
+    expected = staged.withColumn("n", F.row_number().over(window))
     assert bag(number_rows(staged, ["id"], "n", restart_on="stage")) == bag(expected)
 
 

@@ -86,16 +86,18 @@ def test_cents_can_be_dropped_as_by_integer_division(spark, shop):
 def test_descriptions_are_kept_in_the_files(spark, shop):
     stored = spark.read.parquet(*customers_mart(spark, shop).inputFiles()).schema
     assert all(column.metadata["comment"] for column in stored)
-    assert [column.name for column in stored if column.metadata["pii"]] == ["first_name", "last_name"]
+    personal = [column.name for column in stored if column.metadata["pii"]]
+    assert personal == ["first_name", "last_name"]
 
 
 def test_catalog_documents_the_published_marts(spark, shop, target):
     catalog = mart_column_catalog(spark, shop, target).collect()
     for model in ("customers", "orders"):
         mart = PublishedTable(spark, target, model).read().toArrow()
-        lines = sorted((row.column_position, row) for row in catalog if row.model == model)
-        assert [(place, row.column_name) for place, row in lines] == [*enumerate(mart.column_names, 1)]
-        for _, row in lines:
+        lines = [row for row in catalog if row.model == model]
+        positions = sorted((row.column_position, row.column_name) for row in lines)
+        assert positions == list(enumerate(mart.column_names, 1))
+        for row in lines:
             assert (row.row_count, row.null_rows) == (len(mart), mart[row.column_name].null_count)
     assert {row.column_name for row in catalog if row.is_pii} == {"first_name", "last_name"}
     assert all(row.description.endswith(".") for row in catalog)
@@ -129,7 +131,8 @@ def test_merging_payments_keeps_the_previous_amount_when_repeated(spark, shop, t
 def test_build_from_files_reports_failed_tests_and_keeps_the_tables(spark, tmp_path, target):
     for seed in SHOP_SEEDS:
         with open(tmp_path / f"{seed.name}.csv", "w", newline="", encoding="utf-8") as file:
-            csv.writer(file, lineterminator=seed.line_end).writerows([seed.columns, *SHOP[seed.name]])
+            writer = csv.writer(file, lineterminator=seed.line_end)
+            writer.writerows([seed.columns, *SHOP[seed.name]])
     report = build_shop(spark, str(tmp_path), target)
     assert_rows(
         report,

@@ -29,7 +29,8 @@ def seed_file(tmp_path):
 
 
 def test_names_survive_the_load(spark, tmp_path, target):
-    names = ["a,b", 'say "hi"', "back\\", '\\"', "two\nlines", "cr\r\nlf", " pad ", "𠮷é", "NULL", "#x"]
+    names = ["a,b", 'say "hi"', "back\\", '\\"', "two\nlines", "cr\r\nlf"]
+    names += [" pad ", "𠮷é", "NULL", "#x"]
     rows = [(number, name, name) for number, name in enumerate(names)]
     (tmp_path / "in").mkdir()
     for part, some in enumerate([rows[:4], rows[4:], [(98, "", None)], []]):
@@ -89,11 +90,10 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
-def test_only_local_mode_may_go_without_a_checkpoint_folder():
-    def session(master):
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf={}, sparkContext=context)
-
-    assert scratch_folder(session("local[2]"), "x") != scratch_folder(session("local[2]"), "x")
+def test_only_local_mode_may_go_without_a_checkpoint_folder(spark, monkeypatch):
+    unset = SimpleNamespace(conf={}, sparkContext=spark.sparkContext)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_folder(unset, "x") != scratch_folder(unset, "x")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(session("yarn"), "x")
+        scratch_folder(unset, "x")

@@ -49,7 +49,7 @@ def deliver(tmp_path):
 
 @pytest.fixture
 def with_stops(monkeypatch):
-    """Runs a job to its end, stopping it right after each change that its second batch publishes."""
+    """Runs a job to its end, stopping it after each change that its second batch publishes."""
     publish = Journal.write
 
     def publish_then_stop(journal, number, record):
@@ -78,7 +78,8 @@ def test_first_broken_rule_is_the_verdict(spark, deliver, target):
     rows = [(None, None, "x", None), (1, None, "x", None), (2, 1, "x", None), (3, 1, "Coupon", 5)]
     take_in_payments(spark, deliver("raw_payments", [*rows, (4, 1, None, 5)], rows), target)
     quarantined = [(None, "null_id"), (1, "null_order"), (2, "null_amount"), (3, "bad_method")]
-    for name, expected in (("payments_quarantine", quarantined), ("payments_staged", [(4, "accepted")])):
+    tables = {"payments_quarantine": quarantined, "payments_staged": [(4, "accepted")]}
+    for name, expected in tables.items():
         assert_rows(PublishedTable(spark, target, name).read(), expected, "payment_id", "verdict")
 
 
@@ -90,7 +91,7 @@ def test_order_payments(spark, source, deliver, with_stops, target):
 
 def test_customers_mart(spark, source, deliver, with_stops, target):
     streams = deliver("raw_orders"), deliver("raw_payments")
-    mart = with_stops(lambda: maintain_customers_mart(spark, source, *streams, target), 2)
+    mart = with_stops(lambda: maintain_customers_mart(spark, source, *streams, target), 1)
     assert_matches_sql(mart, source, plain_sql("customers_mart"))
 
 
@@ -98,14 +99,16 @@ def test_payment_waits_for_its_order_across_runs(spark, make_source, deliver, ta
     source = make_source(raw_customers=[(1,)])
     payments = deliver("raw_payments", [(1, 10, "coupon", 300)])
     figures = ("number_of_orders", "customer_lifetime_value")
-    for orders, expected in (([], (None, None)), ([(10, 1)], (1, 3))):
-        mart = maintain_customers_mart(spark, source, deliver("raw_orders", orders), payments, target)
+    for arriving, expected in (([], (None, None)), ([(10, 1)], (1, 3))):
+        orders = deliver("raw_orders", arriving)
+        mart = maintain_customers_mart(spark, source, orders, payments, target)
         assert_rows(mart, [expected], *figures)
 
 
 def test_listed_scan_refresh(spark, make_source, deliver, with_stops, target):
     only_listed = [row for row in TABLES["proposal_feeds"] if row["feed"] == "list"]
-    source, feeds = make_source(**{**TABLES, "proposal_feeds": only_listed}), deliver("proposal_feeds")
+    source = make_source(**{**TABLES, "proposal_feeds": only_listed})
+    feeds = deliver("proposal_feeds")
     snapshot = with_stops(lambda: refresh_listed_scans(spark, source, feeds, target), 1)
     assert_matches_sql(snapshot, source, plain_sql("document_scan_refresh"))
 
@@ -134,15 +137,23 @@ def test_daily_enquiries_count_late_rows_on_their_own_day(spark, deliver, with_s
     )
 
 
-def test_sourcing_withdraws_a_prospect_before_or_after_its_enquiry(spark, deliver, with_stops, target):
+def test_prospect_is_withdrawn_whichever_row_comes_first(spark, deliver, with_stops, target):
     may, june, late_june = datetime(2024, 5, 2), datetime(2024, 6, 2), datetime(2024, 6, 20)
     feeds = deliver(
         "proposal_feeds",
-        [("details", "before", None, "DIYA"), ("enquiry", "after", may), ("enquiry", "kept", late_june)],
+        [
+            ("details", "before", None, "DIYA"),
+            ("enquiry", "after", may),
+            ("enquiry", "kept", late_june),
+        ],
         [("enquiry", "before", june), ("enquiry", "after", june), ("enquiry", "kept", may)],
-        [("details", "after", None, "DIYA"), ("details", "kept", None, "diya"), ("enquiry", "kept", june)],
+        [
+            ("details", "after", None, "DIYA"),
+            ("details", "kept", None, "diya"),
+            ("enquiry", "kept", june),
+        ],
     )
-    prospects = with_stops(lambda: maintain_monthly_prospects(spark, feeds, target), 2)
+    prospects = with_stops(lambda: maintain_monthly_prospects(spark, feeds, target), 1)
     assert_rows(prospects, [(date(2024, 5, 1), "kept", may), (date(2024, 6, 1), "kept", late_june)])
 
     for later in ([("details", None, None, "DIYA")], [("enquiry", "new", june)]):
