@@ -9,7 +9,7 @@ from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.loans.sources import DEFAULT_RUN_TIME, PROPOSAL_COLUMNS
 from martwright.operators.aggregates import fingerprinted, stack
 from martwright.operators.joins import materialize_sized
-from martwright.operators.refresh import carry_forward, row_presence, rows_of_keys
+from martwright.operators.refresh import carry_forward, row_presence
 from martwright.sources.schemas import TABLE_COLUMNS
 
 
@@ -55,15 +55,12 @@ def scan_snapshot_upsert(
     before = run.adopt(SCANS).read()
     after = run.refresh(SCANS).read()
 
-    keys = run.keys(SCANS)
-    sides = [
-        rows_of_keys(rows.select("propno"), keys, "propno").withColumn(side, F.lit(True))
-        for side, rows in (("before", before), ("after", after))
-    ]
+    sides = {"refreshed": run.keys(SCANS).rows, "rows_before": before, "rows_after": after}
     counts = (
-        stack([keys.rows.select("propno"), *sides])
+        stack(rows.selectExpr("propno", f"true AS {side}") for side, rows in sides.items())
         .groupBy("propno")
-        .agg(F.count("before").alias("rows_before"), F.count("after").alias("rows_after"))
+        .agg(*(F.count(side).alias(side) for side in sides))
+        .where("refreshed > 0")
     )
     had_rows, has_rows = F.col("rows_before") > 0, F.col("rows_after") > 0
     action = (
