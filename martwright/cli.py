@@ -18,7 +18,9 @@ from martwright.plans.nightly import restart_refresh, snapshot_status, start_ref
 from martwright.plans.shop import build_shop
 from martwright.quality.data_tests import DataTestRun, run_tests, tests_from_declaration
 from martwright.session import build_session
+from martwright.shop.merges import merge_late_payments, merge_new_orders
 from martwright.shop.quality import run_shop_tests
+from martwright.shop.staging import STAGING_VIEWS, read_staged, staged_orders
 from martwright.sources.files import child
 from martwright.sources.published import PublishedTable
 from martwright.streaming.customers import maintain_customers_mart
@@ -57,14 +59,21 @@ _OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and show its result. The exit code is 1 if a data test failed."""
+    """Run one command and show its result.
+
+    The exit code is 1 if ``test`` or ``check`` finds failures, and 2 if the command itself fails.
+    """
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"martwright {args.command}")
-    result = args.run(spark, args)
-    rows = result.report if isinstance(result, DataTestRun) else result
-    rows.show(args.rows, truncate=60)
+    try:
+        result = args.run(spark, args)
+        rows = result.report if isinstance(result, DataTestRun) else result
+        rows.show(args.rows, truncate=60)
+    except Exception:
+        log.exception("%s failed", args.command)
+        return 2
     return int(isinstance(result, DataTestRun) and not result.passed)
 
 
@@ -82,6 +91,18 @@ def _shop(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return build_shop(spark, args.seeds, args.target)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Update the customers mart for new orders, or the orders mart for late payments."""
+    table = PublishedTable(spark, args.target, args.mart)
+    customers, orders, payments = (read_staged(spark, args.source, view) for view in STAGING_VIEWS)
+    delivery = spark.read.parquet(args.delivery)
+    if args.mart == "customers":
+        merge_new_orders(table, staged_orders(delivery), customers, orders, payments)
+    else:
+        merge_late_payments(table, delivery, payments)
+    return table.read()
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the five loan snapshots."""
     start_refresh(spark, args.source, args.target, args.run_time)
@@ -168,6 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
     job.epilog = "\n".join(f"{name}\n    {_summary(function)}" for name, function in JOBS.items())
     command(_shop, "target").add_argument("--seeds", required=True, help="folder of <table>.csv")
+    merge = command(_merge, "source", "target")
+    merge.add_argument("mart", choices=["customers", "orders"])
+    merge.add_argument("--delivery", required=True, help="the rows that are new in the source")
     command(_refresh, "source", "target", "run-time")
     command(_restart, "source", "target")
     catch_up = command(_backfill, "source", "target")

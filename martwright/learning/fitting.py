@@ -25,6 +25,11 @@ def binned(value: Column, width: float) -> Column:
     return F.rint(value / width) * width
 
 
+def stored_in_order(cells: DataFrame) -> DataFrame:
+    """Store training cells sorted, so that a fit does not depend on the order of the input rows."""
+    return materialize(cells.repartition(*cells.columns).sortWithinPartitions(*cells.columns))
+
+
 def score_probability(training: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add to ``rows`` the ``probability`` of label 1, by logistic regression on ``training``.
 
@@ -67,4 +72,4 @@ def _cells(observed: DataFrame) -> DataFrame:
     With those a model exists even where there is no history yet, or only one outcome in it.
     """
     prior = observed.sparkSession.range(0, 2, 1, 1).selectExpr("id AS label", "1L AS weight")
-    return materialize(stack([observed, prior]))
+    return stored_in_order(stack([observed, prior]))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import MONEY
-from martwright.learning.fitting import binned
+from martwright.learning.fitting import binned, stored_in_order
 from martwright.shop.marts import read_customers
 from martwright.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def _standardized(rows: DataFrame, axes: list[Column]) -> list[Column]:
 
 def _centres(rows: DataFrame, point: list[Column], count: int) -> list[list[float]]:
     cell = F.array(*(binned(axis, _GRID) for axis in point)).alias("cell")
-    cells = materialize(rows.groupBy(cell).count())
+    cells = stored_in_order(rows.groupBy(cell).count())
     if cells.isEmpty():
         return [[0.0] * len(point)]
     weighted = cells.select(array_to_vector(F.col("cell")).alias("features"), "count")

@@ -1,5 +1,6 @@
 """The deferral snapshot: amounts held back from a payout, with the reason and awaited document."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,15 @@ def deferral_rows(holds: DataFrame, sources: LoanSources, run_time: datetime) ->
     return _published(look_up(holds, masters, documents.distinct(), "whole_list"), run_time)
 
 
+def single_deferral_rows(holds: DataFrame, sources: LoanSources, run_time: datetime) -> DataFrame:
+    """Each hold once, with its reason looked up by type and its document by code."""
+    masters = sources.masters
+    conditions = code_list(masters.rows, "condition")
+    documents = best_match(conditions, "szdoccode", document_name=_document_name())
+    holds = look_up(holds, masters, hold_reasons(masters.rows), "szreasoncode")
+    return _published(look_up(holds, masters, documents, "szdoccode"), run_time)
+
+
 DEFERRALS = Snapshot(
     name="deferral",
     source_table="hold_payments",
@@ -58,6 +68,7 @@ DEFERRALS = Snapshot(
     flow="standard",
     lookup_tables=("masters",),
 )
+SINGLE_DEFERRALS = replace(DEFERRALS, build=single_deferral_rows)
 
 
 def deferral_refresh(
@@ -65,9 +76,14 @@ def deferral_refresh(
     source: str,
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    multiply: bool = True,
 ) -> DataFrame:
-    """Rebuild the holds of listed proposals and prospects, carry all others forward and publish."""
-    return RefreshRun(spark, source, target, run_time).refresh(DEFERRALS).read()
+    """Rebuild the holds of listed proposals and prospects, carry all others forward and publish.
+
+    Without ``multiply``, the fresh rows are looked up as in ``deferral_full_rebuild``.
+    """
+    snapshot = DEFERRALS if multiply else SINGLE_DEFERRALS
+    return RefreshRun(spark, source, target, run_time).refresh(snapshot).read()
 
 
 def deferral_full_rebuild(
@@ -77,15 +93,7 @@ def deferral_full_rebuild(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Publish the snapshot anew for all proposals, with lookups by code that multiply no hold."""
-    run = RefreshRun(spark, source, target, run_time)
-    masters = run.sources.masters
-    documents = best_match(
-        code_list(masters.rows, "condition"), "szdoccode", document_name=_document_name()
-    )
-    holds = run.sources.transactions(DEFERRALS.source_table).where("propno IS NOT NULL")
-    holds = look_up(holds, masters, hold_reasons(masters.rows), "szreasoncode")
-    holds = look_up(holds, masters, documents, "szdoccode")
-    return run.rebuild(DEFERRALS, _published(holds, run_time))
+    return RefreshRun(spark, source, target, run_time).rebuild(SINGLE_DEFERRALS)
 
 
 def hold_reasons(masters: DataFrame) -> DataFrame:

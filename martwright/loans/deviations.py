@@ -1,7 +1,9 @@
 """The deviation snapshot: exceptions from credit policy, with reasons and approvers looked up."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +100,7 @@ DEVIATIONS = Snapshot(
     lookup_tables=("masters",),
     counted={"unreadable_severities": has_unreadable_severity},
 )
+SINGLE_DEVIATIONS = replace(DEVIATIONS, build=partial(deviation_rows, match=best_match))
 
 
 def deviation_refresh(
@@ -105,12 +108,14 @@ def deviation_refresh(
     source: str,
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    multiply: bool = True,
     strict: bool = False,
 ) -> DataFrame:
     """Rebuild the deviations of listed proposals and prospects, carry others forward and publish.
 
     An unreadable severity is published as null, and their number is logged and noted with the
     version as ``unreadable_severities``. With ``strict``, one of them fails the refresh instead.
+    Without ``multiply``, the fresh rows are looked up as in ``deviation_full_rebuild``.
     """
     run = RefreshRun(spark, source, target, run_time)
     if strict:
@@ -118,7 +123,7 @@ def deviation_refresh(
         example = rows_of_keys(unreadable, run.keys(DEVIATIONS), "propno").first()
         if example:
             raise UnreadableSeverityError(f"{example.propno} has severity {example.sz_severity!r}")
-    return run.refresh(DEVIATIONS).read()
+    return run.refresh(DEVIATIONS if multiply else SINGLE_DEVIATIONS).read()
 
 
 def deviation_full_rebuild(
@@ -128,10 +133,7 @@ def deviation_full_rebuild(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Publish the snapshot anew for all proposals, with both kinds of reason on a single row."""
-    run = RefreshRun(spark, source, target, run_time)
-    deviations = run.sources.transactions("deviations").where("propno IS NOT NULL")
-    as_listed = deviations.withColumn("stage", F.lit(LIST_STAGE))
-    return run.rebuild(DEVIATIONS, deviation_rows(as_listed, run.sources, run_time, best_match))
+    return RefreshRun(spark, source, target, run_time).rebuild(SINGLE_DEVIATIONS)
 
 
 def deviation_severity_quarantine(

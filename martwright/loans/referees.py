@@ -1,5 +1,6 @@
 """The referee snapshot: the people named on a proposal, numbered, with addresses and places."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +62,15 @@ def referee_rows(due: DataFrame, sources: LoanSources, run_time: datetime) -> Da
     return _stamped(_numbered(repeat_rows(details, "copies"), restart_on="stage"), run_time)
 
 
+def single_referee_rows(due: DataFrame, sources: LoanSources, run_time: datetime) -> DataFrame:
+    """Each referee once per distinct address, with the town of its own state, numbered from 1."""
+    addresses = sources.table("address_details").distinct()
+    located = salted_join(_named(due).drop("srl_no").distinct(), addresses, [ADDRESS_NO], "inner")
+    placed = with_place_names(located, sources.masters, town_in_any_state=False)
+    details = placed.withColumn("pincode", pincode()).selectExpr(*_DETAILS)
+    return _stamped(_numbered(details.distinct()), run_time)
+
+
 REFEREES = Snapshot(
     name="referee",
     source_table="bureau_references",
@@ -69,6 +79,7 @@ REFEREES = Snapshot(
     lookup_tables=("address_details", "masters"),
     numbered=True,
 )
+SINGLE_REFEREES = replace(REFEREES, build=single_referee_rows)
 
 
 def customer_reference_refresh(
@@ -76,9 +87,14 @@ def customer_reference_refresh(
     source: str,
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    multiply: bool = True,
 ) -> DataFrame:
-    """Rebuild the referees of listed proposals and bureau prospects, carry the rest and publish."""
-    return RefreshRun(spark, source, target, run_time).refresh(REFEREES).read()
+    """Rebuild the referees of listed proposals and bureau prospects, carry the rest and publish.
+
+    Without ``multiply``, the fresh rows are built as in ``referee_full_rebuild``.
+    """
+    snapshot = REFEREES if multiply else SINGLE_REFEREES
+    return RefreshRun(spark, source, target, run_time).refresh(snapshot).read()
 
 
 def referee_full_rebuild(
@@ -91,14 +107,7 @@ def referee_full_rebuild(
 
     Towns are looked up within the address's own state, and ``slno`` is unique in the whole table.
     """
-    run = RefreshRun(spark, source, target, run_time)
-    sources = run.sources
-    referees = _named(sources.transactions(REFEREES.source_table)).where("propno IS NOT NULL")
-    addresses = sources.table("address_details")
-    located = salted_join(referees.distinct(), addresses.distinct(), [ADDRESS_NO], "inner")
-    placed = with_place_names(located, sources.masters, town_in_any_state=False)
-    details = placed.withColumn("pincode", pincode()).selectExpr(*_DETAILS).distinct()
-    return run.rebuild(REFEREES, _stamped(_numbered(details), run_time))
+    return RefreshRun(spark, source, target, run_time).rebuild(SINGLE_REFEREES)
 
 
 def referee_fanout_forecast(

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import as_utc
 from martwright.functions.text import varchar
-from martwright.loans.prospects import FLOWS, refresh_keys
-from martwright.loans.sources import LoanSources, snapshot_columns
+from martwright.loans.prospects import FLOWS, LIST_STAGE, refresh_keys
+from martwright.loans.sources import LoanSources, prior_columns, snapshot_columns
 from martwright.operators.joins import Sized, lookup_join, materialize_sized
 from martwright.operators.refresh import refreshed_rows, rows_of_keys
 from martwright.sources.published import Audit, Notes, PublishedTable
-from martwright.sources.schemas import SNAPSHOT_COLUMNS
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import target_or_scratch
 from martwright.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -54,7 +53,7 @@ class RefreshRun:
 
     def __init__(self, spark: SparkSession, source: str, target: str | None, run_time: datetime):
         self.sources = LoanSources(spark, source)
-        self.target = target or scratch_folder(spark, "target")
+        self.target = target_or_scratch(spark, target)
         self.run_time = as_utc(run_time)
         self._keys: dict[str | None, Sized] = {}
         self._key_locks = {flow: Lock() for flow in (None, *FLOWS)}
@@ -77,8 +76,7 @@ class RefreshRun:
         for table in (snapshot.source_table, "proposal_feeds", *snapshot.lookup_tables):
             require_columns(spark, source, table)
         if not self.table(snapshot).version():
-            fields = [f"{snapshot.name}.{name}" for name in SNAPSHOT_COLUMNS[snapshot.name]]
-            require_columns(spark, source, "prior_snapshots", ["snapshot_name", "propno", *fields])
+            require_columns(spark, source, "prior_snapshots", prior_columns(snapshot.name))
 
     def current(self, snapshot: Snapshot) -> DataFrame:
         """The snapshot as last published, or else as the source's earlier loads left it."""
@@ -101,8 +99,11 @@ class RefreshRun:
             table.publish(self.current(snapshot).distinct(), {"distinct": True})
         return table
 
-    def rebuild(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
-        """Publish the distinct ``rows`` as the whole snapshot, reading no earlier one."""
+    def rebuild(self, snapshot: Snapshot) -> DataFrame:
+        """Publish the whole snapshot as if every proposal were listed, reading no earlier one."""
+        listed_once = {"stage": F.lit(LIST_STAGE), "entries": F.lit(1)}
+        due = self._source_rows(snapshot).where("propno IS NOT NULL").withColumns(listed_once)
+        rows = snapshot.build(due, self.sources, self.run_time)
         return self.table(snapshot).publish(_as_published(snapshot, rows), self._notes())
 
     def refresh(

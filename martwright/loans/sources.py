@@ -28,6 +28,11 @@ def snapshot_columns(name: str) -> list[str]:
     return ["propno", *SNAPSHOT_COLUMNS[name]]
 
 
+def prior_columns(name: str) -> tuple[str, ...]:
+    """Where the table of prior snapshots keeps the snapshot ``name``."""
+    return ("snapshot_name", "propno", *(f"{name}.{field}" for field in SNAPSHOT_COLUMNS[name]))
+
+
 class LoanSources:
     """Reads the loan tables of ``source``."""
 
@@ -49,9 +54,8 @@ class LoanSources:
 
     def prior_snapshot(self, name: str) -> DataFrame:
         """A snapshot as the earlier loads left it, from which the first refresh starts."""
-        stacked = self.table("prior_snapshots").where(F.col("snapshot_name") == name)
-        fields = [f"{name}.{field}" for field in SNAPSHOT_COLUMNS[name]]
-        return stacked.selectExpr("propno", *fields)
+        stacked = read_table(self.spark, self.source, "prior_snapshots", prior_columns(name))
+        return stacked.where(F.col("snapshot_name") == name).drop("snapshot_name")
 
     @cached_property
     def masters(self) -> Sized:

@@ -5,7 +5,6 @@ The functions here are for the other joins, in which every row of a table has to
 """
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +13,11 @@ from pyspark.sql import functions as F
 
 from martwright.sources.scratch import materialize
 
+# The largest measured side that is broadcast, in bytes. Spark's own threshold is set much lower
+# because it goes by estimates from compressed files.
+BROADCAST_SETTING = "spark.martwright.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 << 20
+
 # Generous allowances for what a row and a field take in a broadcast table besides their text.
 _ROW_BYTES = 32
 _FIELD_BYTES = 16
@@ -67,10 +71,11 @@ def materialize_sized(rows: DataFrame) -> Sized:
 def lookup_join(rows: DataFrame, side: Sized, on: Sequence[str], how: str) -> DataFrame:
     """Join a large table to a key list or code list: inner, left, left_semi or left_anti.
 
-    A side within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, so that the large table is
-    not shuffled at all. A larger one takes a ``salted_join``.
+    A side within the broadcast limit is broadcast, so that the large table is not shuffled at all.
+    A larger one takes a ``salted_join``.
     """
-    if side.max_bytes <= broadcast_limit(rows.sparkSession):
+    limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    if side.max_bytes <= int(limit):
         return rows.join(F.broadcast(side.rows), list(on), how)
     return salted_join(rows, side.rows, on, how)
 
@@ -101,13 +106,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 def _slot(rows: DataFrame, on: Sequence[str]) -> Column:
     """A key's hash slot. Keys are hashed as text so that int and bigint sides agree."""
     slots = _SLOTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

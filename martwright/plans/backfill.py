@@ -9,7 +9,7 @@ from martwright.functions.dates import as_utc
 from martwright.loans.deferrals import DEFERRALS
 from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.sources.published import PublishedTable
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import target_or_scratch
 
 FIRST_HALF_OF_2024 = tuple(datetime(2024, month, 15, 10) for month in range(1, 7))
 
@@ -37,4 +37,4 @@ def deferral_monthly_backfill(
     run_times: Iterable[datetime] = FIRST_HALF_OF_2024,
 ) -> DataFrame:
     """Catch up the monthly runs of the deferral refresh, each with its own month's prospects."""
-    return backfill(spark, source, target or scratch_folder(spark, "target"), DEFERRALS, run_times)
+    return backfill(spark, source, target_or_scratch(spark, target), DEFERRALS, run_times)

@@ -62,7 +62,7 @@ def restart_refresh(
 
 
 def snapshot_status(spark: SparkSession, target: str) -> DataFrame:
-    """Each published snapshot's version and rows as of now, and the attempt that published it."""
+    """Each snapshot's current version, rows and run time, and the last attempt to publish it."""
     lines = []
     for snapshot in SNAPSHOTS:
         table = PublishedTable(spark, target, snapshot.name)

@@ -9,19 +9,21 @@ from martwright.operators.sequences import running_totals
 from martwright.operators.sketches import distinct_sketch
 from martwright.shop.marts import read_customers, read_orders
 from martwright.shop.staging import read_staged
+from martwright.sources.scratch import materialize
 
 
 def customer_value_ranking(spark: SparkSession, source: str) -> DataFrame:
     """All paying customers ranked by lifetime value, with decile and cumulative value."""
     value = F.col("customer_lifetime_value")
-    paying = read_customers(spark, source).where(value.isNotNull()).select("customer_id", value)
+    paying = materialize(
+        read_customers(spark, source).where(value.isNotNull()).select("customer_id", value)
+    )
     ranked = running_totals(
         paying,
         order_by=[value.desc(), "customer_id"],
         sums={"value_rank": F.lit(1), "cumulative_value": value},
     )
-    customers = ranked.agg(F.count("*")).scalar()
-    decile = 1 + F.call_function("div", 10 * (F.col("value_rank") - 1), customers)
+    decile = 1 + F.call_function("div", 10 * (F.col("value_rank") - 1), F.lit(paying.count()))
     return ranked.select(
         "customer_id",
         value,

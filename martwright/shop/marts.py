@@ -20,10 +20,10 @@ CUSTOMER_COLUMNS = {
     "customer_id": "Identifies the customer; the table has one row for each.",
     "first_name": "Given name, as the customer entered it. Personal data.",
     "last_name": "Family name or its initial. Personal data.",
-    "first_order": "Day (UTC) of the earliest dated order; null without one.",
-    "most_recent_order": "Day (UTC) of the latest dated order; null without one.",
-    "number_of_orders": "How many orders the customer has, in any status; null if none.",
-    "customer_lifetime_value": "Dollars (AUD) paid over all orders, less refunds; null if none.",
+    "first_order": "Day (UTC) of the earliest dated order; missing without one.",
+    "most_recent_order": "Day (UTC) of the latest dated order; missing without one.",
+    "number_of_orders": "How many orders the customer has, in any status; missing if none.",
+    "customer_lifetime_value": "Dollars (AUD) paid over all orders, less refunds; missing if none.",
 }
 PERSONAL_COLUMNS = ("first_name", "last_name")
 
@@ -41,13 +41,19 @@ def order_columns(methods: Sequence[str] = PAYMENT_METHODS) -> dict[str, str]:
         "order_date": "Day (UTC) on which the order came in.",
         "status": f"Where the order stands: {', '.join(ORDER_STATUSES)}.",
         **{
-            amount_column(method): f"Dollars (AUD) paid by {method}; null for an unpaid order."
+            amount_column(method): f"Dollars (AUD) paid by {method}; missing for an unpaid order."
             for method in methods
         },
-        "amount": "Dollars (AUD) paid by any method, listed or not; null for an unpaid order.",
+        "amount": "Dollars (AUD) paid by any method, listed or not; missing for an unpaid order.",
     }
 
 
+def methods_of(mart: DataFrame) -> list[str]:
+    """The payment methods that an orders mart was built with."""
+    names = mart.columns[mart.columns.index("status") + 1 : mart.columns.index("amount")]
+    return [name.removesuffix(amount_column("")) for name in names]
+
+
 def payments_by_order(payments: DataFrame, methods: Sequence[str] = PAYMENT_METHODS) -> DataFrame:
     """Per order_id of staged payments: their number, the amount per method and the whole amount."""
     by_method = conditional_sums("payment_method", "cents", methods)

@@ -2,7 +2,8 @@
 
 A touched row is rebuilt from all of its orders and payments, earlier and new, so merging a delivery
 again changes nothing. The history is scanned for those keys, but only their rows are aggregated,
-joined and written.
+joined and written. Any published mart can be merged into; one that was stored through this module
+also records which rows the merges have touched.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import Sized, materialize_sized
 from martwright.operators.refresh import rows_of_keys
-from martwright.shop.marts import build_customers, build_orders
+from martwright.shop.marts import build_customers, build_orders, methods_of
 from martwright.sources.published import PublishedTable
 
 
@@ -55,14 +56,21 @@ def merge_late_payments(table: PublishedTable, delivery: DataFrame, payments: Da
     rebuilt = build_orders(
         stored.select("order_id", "customer_id", "order_date", "status"),
         rows_of_keys(payments, touched, "order_id"),
+        methods_of(stored),
     )
+    if "refreshed" in stored.columns:
+        rebuilt = _marked_changes(stored, rebuilt)
+    table.upsert(rebuilt, ["order_id"])
+
+
+def _marked_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     mart_row = F.struct(*rebuilt.columns)
     before = stored.select("order_id", "refreshed", mart_row.alias("before"))
     # A row that an earlier merge has brought to this very state keeps its previous_amount.
     merged_already = F.col("refreshed") & (F.col("before") == mart_row)
     changed = rebuilt.join(before, "order_id").where(~merged_already)
     marks = {"refreshed": F.lit(True), "previous_amount": F.col("before.amount")}
-    table.upsert(changed.withColumns(marks), ["order_id"])
+    return changed.withColumns(marks)
 
 
 def _distinct_keys(delivery: DataFrame, key: str) -> Sized:

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from martwright.operators.aggregates import stack
 from martwright.operators.joins import lookup_join, measure
 from martwright.sources.files import Journal, child, folder_bytes
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import target_or_scratch
 
 Notes = Mapping[str, object]
 
@@ -51,7 +51,7 @@ class PublishedTable:
     def __init__(self, spark: SparkSession, target: str | None, name: str):
         self.spark = spark
         self.name = name
-        self.path = child(target or scratch_folder(spark, "target"), name)
+        self.path = child(target_or_scratch(spark, target), name)
         self._journal = Journal(spark.sparkContext, child(self.path, "versions"))
 
     def version(self) -> int:
@@ -61,7 +61,7 @@ class PublishedTable:
     def notes(self) -> Notes:
         """What the publishing jobs noted with the current version, such as their run time."""
         number = self.version()
-        return self._load(number).notes if number else {}
+        return self._journal.read(number)["notes"] if number else {}
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
@@ -101,7 +101,7 @@ class PublishedTable:
 
     def superseded_folders(self, versions_to_keep: int) -> list[str]:
         """The folders that only older versions use, for the storage's retention job to remove."""
-        used = [self._load(number).folders for number in range(1, self.version() + 1)]
+        used = [self._journal.read(number)["folders"] for number in range(1, self.version() + 1)]
         superseded = set().union(*used).difference(*used[-max(versions_to_keep, 1) :])
         return [self._data_path(folder) for folder in sorted(superseded)]
 
@@ -117,7 +117,8 @@ class PublishedTable:
         current = self._load()
         if len(current.folders) > 1 and key != current.key:
             raise ValueError(f"table {self.name} is merged by {current.key}, not by {key}")
-        change = rows.to(StructType.fromJson(current.schema))
+        schema = StructType.fromJson(current.schema)
+        change = rows.select(*schema.names).to(schema)
         if removed is not None:
             change = stack([change, removed.withColumn(_REMOVED, F.lit(True))])
         version = replace(
@@ -147,10 +148,12 @@ class PublishedTable:
         self._journal.write(version.number, asdict(version))
 
     def _load(self, number: int | None = None) -> _Version:
-        number = self.version() if number is None else number
-        if not number:
+        current = self.version()
+        if not current:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return _Version(**self._journal.read(number))
+        if number is not None and not 1 <= number <= current:
+            raise FileNotFoundError(f"table {self.name} has versions 1 to {current}, not {number}")
+        return _Version(**self._journal.read(number or current))
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid4().hex

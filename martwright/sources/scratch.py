@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.session import is_local
 from martwright.sources.files import child, make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,12 +23,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = Path(tempfile.gettempdir()).as_uri()
     return child(_own_folder(context, shared), f"{label}-{uuid4().hex}")
 
 
+def target_or_scratch(spark: SparkSession, target: str | None) -> str:
+    """The folder to publish in: ``target``, or a new scratch folder if that is None."""
+    if target == "":
+        raise ValueError("the target folder must not be empty")
+    return target or scratch_folder(spark, "target")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
     spark = rows.sparkSession

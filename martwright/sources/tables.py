@@ -4,7 +4,7 @@ A *source* is either a folder that holds one ``<table>.parquet`` for each table,
 that Spark reads, or ``catalog:<database>`` for tables of the session's catalog.
 """
 
-from collections.abc import Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +18,28 @@ class MissingColumnsError(ValueError):
     """A source table lacks columns that a model reads."""
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read a source table. Files are read under the declared schema, which saves a Spark job."""
+def read_table(
+    spark: SparkSession, source: str, table: str, columns: tuple[str, ...] = ()
+) -> DataFrame:
+    """Read ``columns`` of a source table, by default all the declared ones.
+
+    Files are read under the declared schema, which saves a Spark job for each read but would turn
+    a missing column into nulls. So a session's first read of them checks that they exist.
+    """
     if source.startswith(CATALOG_PREFIX):
-        return _read_as_stored(spark, source, table).select(*TABLE_COLUMNS[table])
-    return spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(child(source, f"{table}.parquet"))
+        rows = _read_as_stored(spark, source, table)
+    else:
+        _require_columns_once(spark, source, table, columns)
+        rows = spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(_file(source, table))
+    return rows.selectExpr(*(columns or TABLE_COLUMNS[table]))
 
 
 def require_columns(
-    spark: SparkSession, source: str, table: str, columns: Iterable[str] | None = None
+    spark: SparkSession, source: str, table: str, columns: tuple[str, ...] = ()
 ) -> None:
     """Fail unless the stored table has ``columns``, by default all the declared ones.
 
-    A field of a struct is written ``struct.field``. Under a declared schema a missing column would
-    read as nulls, so the jobs that publish a whole warehouse check first.
+    A field of a struct is written ``struct.field``.
     """
     stored = set()
     for column in _read_as_stored(spark, source, table).schema:
@@ -43,6 +51,9 @@ def require_columns(
         raise MissingColumnsError(f"source table {table} lacks {', '.join(missing)}")
 
 
+_require_columns_once = lru_cache(require_columns)
+
+
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish ``rows`` as a view of the session, which stores nothing, and return the view."""
     rows.createOrReplaceTempView(name)
@@ -52,4 +63,8 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 def _read_as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
-    return spark.read.parquet(child(source, f"{table}.parquet"))
+    return spark.read.parquet(_file(source, table))
+
+
+def _file(source: str, table: str) -> str:
+    return child(source, f"{table}.parquet")

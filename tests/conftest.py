@@ -2,6 +2,7 @@
 
 import pytest
 
+from martwright.operators.joins import BROADCAST_SETTING
 from martwright.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import sample_source, settings, write_source
@@ -30,6 +31,7 @@ def spark(tmp_path_factory):
 def without_broadcasts(spark):
     """Make small tables behave like large ones: nothing is broadcast, no partitions are united."""
     large = {
+        BROADCAST_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

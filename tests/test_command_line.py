@@ -7,7 +7,7 @@ import pytest
 from martwright.cli import main
 from martwright.jobs import JOBS
 from martwright.sources.published import PublishedTable
-from tests.support import write_table
+from tests.support import assert_rows, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -30,6 +30,22 @@ def test_exit_code_tells_whether_the_data_tests_passed(awkward, empty):
     assert main(["test", "shop", "--source", awkward]) == 1
 
 
+def test_failed_command_has_an_exit_code_of_its_own(awkward, target, caplog):
+    assert main(["show", "nothing", "--target", target]) == 2
+    assert main(["job", "orders_mart", "--source", awkward, "--target", ""]) == 2
+    assert "target folder must not be empty" in caplog.text
+
+
+def test_merge_brings_a_published_mart_up_to_date(spark, make_source, target):
+    earlier = make_source(raw_customers=[(1,), (2,)])
+    later = make_source(raw_customers=[(1,), (2,)], raw_orders=[(10, 2)])
+    main(["job", "customers_mart", "--source", earlier, "--target", target])
+    delivery = ["--delivery", f"{later}/raw_orders.parquet"]
+    assert main(["merge", "customers", *delivery, "--source", later, "--target", target]) == 0
+    mart = PublishedTable(spark, target, "customers").read()
+    assert_rows(mart, [(1, None), (2, 1)], "customer_id", "number_of_orders")
+
+
 def test_own_declaration_is_checked_on_published_tables(awkward, target, tmp_path):
     main(["job", "orders_mart", "--source", awkward, "--target", target])
     declaration = tmp_path / "tests.json"

@@ -3,11 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import broadcast_limit, lookup_join, measure, salted_join
+from martwright.operators.joins import BROADCAST_SETTING, lookup_join, measure, salted_join
 from tests.support import bag, final_plan, largest_task_share, settings
 
-THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
-
 
 @pytest.fixture
 def hot(spark):
@@ -59,14 +57,9 @@ def test_small_side_is_broadcast_and_the_table_not_shuffled(hot, side):
     assert "Exchange hashpartitioning" not in plan
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_few_but_long_rows_are_not_broadcast(spark, hot):
     long_rows = spark.range(1, 4).selectExpr("id AS k", "repeat('x', 1000000) AS text")
-    with settings(spark, {THRESHOLD: "1MB"}):
+    with settings(spark, {BROADCAST_SETTING: "1000000"}):
         joined = lookup_join(hot, measure(long_rows), ["k"], "left_semi")
-        assert "_left_salt" in final_plan(joined)
-
-
-@pytest.mark.parametrize(("setting", "limit"), [("-1", -1), ("2048b", 2048), ("10MB", 10 << 20)])
-def test_broadcast_limit_follows_the_session(spark, setting, limit):
-    with settings(spark, {THRESHOLD: setting}):
-        assert broadcast_limit(spark) == limit
+        assert "Broadcast" not in final_plan(joined)

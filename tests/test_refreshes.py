@@ -20,9 +20,10 @@ from martwright.loans.scans import (
     stale_scan_repair,
 )
 from martwright.loans.snapshots import RefreshRun
-from martwright.loans.sources import DEFAULT_RUN_TIME, LoanSources
+from martwright.loans.sources import DEFAULT_RUN_TIME, PROPOSAL_COLUMNS, LoanSources
 from martwright.plain_sql import plain_sql
 from martwright.sources.published import PublishedTable
+from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, bag
 
 EARLIER = datetime(2024, 1, 1)
@@ -170,6 +171,23 @@ def test_referees_multiply_and_each_stage_counts_from_one(spark, make_source):
     assert_rows(snapshot, expected, "propno", "slno", "ref_name", "town")
 
 
+@pytest.mark.parametrize(
+    ("refresh", "rebuild"),
+    [
+        (deferral_refresh, "deferral_full_rebuild"),
+        (deviation_refresh, "deviation_full_rebuild"),
+        (customer_reference_refresh, "referee_full_rebuild"),
+    ],
+)
+def test_refresh_of_everything_without_multiplying_is_a_rebuild(
+    spark, make_source, refresh, rebuild
+):
+    tables = awkward_tables(seed=2)
+    proposals = [row[column] for table, column in PROPOSAL_COLUMNS.items() for row in tables[table]]
+    source = make_source(**{**tables, "proposal_feeds": listed(*proposals), "prior_snapshots": []})
+    assert_matches_sql(refresh(spark, source, multiply=False), source, plain_sql(rebuild))
+
+
 def test_upsert_leaves_the_table_equal_to_a_refresh(spark, awkward, target):
     for _ in range(2):
         scan_snapshot_upsert(spark, awkward, target)

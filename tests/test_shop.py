@@ -128,6 +128,14 @@ def test_merging_payments_keeps_the_previous_amount_when_repeated(spark, shop, t
         assert_rows(merged, marks, "order_id", "refreshed", "previous_amount")
 
 
+def test_merge_into_a_plain_mart_keeps_its_own_methods(spark, make_source, shop, target):
+    orders_mart(spark, make_source(raw_orders=SHOP["raw_orders"]), target, methods=["cash"])
+    table = PublishedTable(spark, target, "orders")
+    payments = read_staged(spark, shop, "stg_payments")
+    merge_late_payments(table, payments, payments)
+    assert bag(table.read()) == bag(orders_mart(spark, shop, methods=["cash"]))
+
+
 def test_build_from_files_reports_failed_tests_and_keeps_the_tables(spark, tmp_path, target):
     for seed in SHOP_SEEDS:
         with open(tmp_path / f"{seed.name}.csv", "w", newline="", encoding="utf-8") as file:

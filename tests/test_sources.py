@@ -85,6 +85,12 @@ def test_missing_columns_and_fields_are_named(spark, awkward):
         require_columns(spark, awkward, "prior_snapshots", ["colour", "propno", "scan.size"])
 
 
+def test_column_that_a_file_lacks_is_not_read_as_nulls(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "raw_customers.parquet"))
+    with pytest.raises(MissingColumnsError, match="first_name"):
+        read_table(spark, str(tmp_path), "raw_customers")
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
