@@ -53,7 +53,7 @@ def fraud_link_distance(spark: SparkSession, source: str) -> DataFrame:
     """For each proposal, the nearest one marked as fraud and the number of links to it."""
     sources = LoanSources(spark, source)
     referees, phones = _address_links(sources)
-    if crowded_keys(phones, ADDRESS_NO).is_empty:
+    if crowded_keys(phones, ADDRESS_NO).isEmpty():
         # No address has many mobiles, so the search can skip the addresses: half the steps.
         direct = salted_join(referees, phones, [ADDRESS_NO], "inner").select("propno", "i_mobileno")
         chain = [shared_only(materialize(direct.distinct()), "i_mobileno")]

@@ -10,7 +10,6 @@ from martwright.loans.places import place_names
 from martwright.loans.referees import ADDRESS_NO, referee_name
 from martwright.loans.sources import LoanSources
 from martwright.operators.reach import count_reached
-from martwright.sources.scratch import materialize
 
 # The source writes 0 where no mobile number was given.
 HAS_MOBILE = "i_mobileno != 0"
@@ -51,24 +50,15 @@ def shared_referee_mobiles(spark: SparkSession, source: str) -> DataFrame:
     return (
         _count_by_address(sources, addresses.withColumn("group", F.col("i_mobileno")), counted)
         .where("proposals > 1")
-        .selectExpr("group AS mobile", *counted, "first_propno")
+        .selectExpr("group AS mobile", *counted, "least_proposals AS first_propno")
     )
 
 
 def _count_by_address(
     sources: LoanSources, addresses: DataFrame, counted: Mapping[str, Column]
 ) -> DataFrame:
-    """Per ``group`` of addresses: its referees' distinct ``counted`` values and least proposal."""
+    """Per ``group`` of addresses: its referees' distinct ``counted`` values, and the least."""
     via = F.col(ADDRESS_NO).alias("via")
     groups = addresses.where(F.isnotnull(ADDRESS_NO)).select("group", via)
     values = [value.cast("string").alias(name) for name, value in counted.items()]
-    items = addressed_referees(sources).select(via, *values).unpivot("via", None, "kind", "item")
-    kind = F.col("kind")
-    return (
-        count_reached(materialize(groups.distinct()), materialize(items.distinct()))
-        .groupBy("group")
-        .agg(
-            *(F.sum(F.when(kind == name, F.col("count"))).alias(name) for name in counted),
-            F.min(F.when(kind == "proposals", F.col("least"))).alias("first_propno"),
-        )
-    )
+    return count_reached(groups, addressed_referees(sources).select(via, *values))

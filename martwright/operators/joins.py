@@ -97,7 +97,8 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     if hot_right:
         right, left = _salt(right, left, on, hot_right, "_right_salt")
         salts.append("_right_salt")
-    return left.join(right, [*on, *salts], how).drop(*salts)
+    # Left to its estimates, Spark might broadcast a large side that is stored in small files.
+    return left.join(right.hint("merge"), [*on, *salts], how).drop(*salts)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

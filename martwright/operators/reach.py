@@ -5,48 +5,64 @@ from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import stack
 from martwright.operators.joins import Sized, lookup_join, materialize_sized, salted_join
+from martwright.sources.scratch import materialize
 
 # A join key with more partners than this is crowded. Others multiply a row at most this often.
 _MAX_PARTNERS = 32
 
 
-def crowded_keys(rows: DataFrame, key: str) -> Sized:
+def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` with so many ``rows`` that a join on them could explode."""
-    partners = rows.groupBy(key).count()
-    return materialize_sized(partners.where(F.col("count") > _MAX_PARTNERS).select(key))
+    return rows.groupBy(key).count().where(F.col("count") > _MAX_PARTNERS).select(key)
 
 
 def count_reached(groups: DataFrame, items: DataFrame) -> DataFrame:
-    """For each group and kind, the ``count`` of distinct items that it reaches, and the ``least``.
+    """Join ``groups`` (group, via) to ``items`` (via and text columns), none null, and aggregate.
+
+    Returns each group with the number of distinct values of each text column, under that column's
+    name, and the least of them as ``least_<name>``.
+    """
+    names = items.drop("via").columns
+    if crowded_keys(groups, "via").isEmpty():
+        pairs = salted_join(groups, items, ["via"], "inner")
+        return pairs.groupBy("group").agg(
+            *(F.count_distinct(name).alias(name) for name in names),
+            *(F.min(name).alias(f"least_{name}") for name in names),
+        )
+    tallies = _partial_tallies(
+        materialize(groups.distinct()),
+        materialize(items.unpivot("via", names, "kind", "item").distinct()),
+    )
+    kind = F.col("kind")
+    return tallies.groupBy("group").agg(
+        *(F.sum(F.when(kind == name, F.col("count"))).alias(name) for name in names),
+        *(F.min(F.when(kind == name, F.col("least"))).alias(f"least_{name}") for name in names),
+    )
 
-    ``groups`` has distinct rows (group, via) and ``items`` distinct rows (via, kind, item), none of
-    them null; both are read more than once. A group reaches the items of all its vias.
+
+def _partial_tallies(groups: DataFrame, items: DataFrame) -> DataFrame:
+    """Counts of disjoint sets of items per group and kind, which add up to all that it reaches.
 
     A via with many groups and many items would pair all of them. So each group takes the items of
     its largest crowded via as a ready count, and joins only its other vias for what they add.
     """
-    crowded = crowded_keys(groups, "via")
-    if crowded.is_empty:
-        pairs = salted_join(groups, items, ["via"], "inner").drop("via").distinct()
-        return _tally(pairs, "group")
-
+    crowded = materialize_sized(crowded_keys(groups, "via"))
     crowded_items = lookup_join(items, crowded, ["via"], "left_semi")
     ready = materialize_sized(_tally(crowded_items, "via"))
-    largest = materialize_sized(
-        lookup_join(groups, ready, ["via"], "inner")
-        .groupBy("group")
-        .agg(F.max(F.struct("count", "via"))["via"].alias("largest"))
-    )
+    largest = _largest_vias(groups, ready)
+    taken = lookup_join(largest.rows.withColumnRenamed("largest", "via"), ready, ["via"], "inner")
+
     others = lookup_join(groups, largest, ["group"], "left").where("via IS DISTINCT FROM largest")
-    pairs = salted_join(others, items, ["via"], "inner").drop("via").distinct()
+    pairs = materialize(salted_join(others, items, ["via"], "inner").drop("via").distinct())
     counted = crowded_items.withColumnRenamed("via", "largest")
     added = salted_join(pairs, counted, ["largest", "kind", "item"], "left_anti")
-    taken = lookup_join(largest.rows.withColumnRenamed("largest", "via"), ready, ["via"], "inner")
-    return (
-        stack([taken.drop("via"), _tally(added, "group")])
-        .groupBy("group", "kind")
-        .agg(F.sum("count").alias("count"), F.min("least").alias("least"))
-    )
+    return stack([taken.drop("via"), _tally(added, "group")])
+
+
+def _largest_vias(groups: DataFrame, tallies: Sized) -> Sized:
+    largest = F.max(F.struct("count", "via"))["via"].alias("largest")
+    counted = lookup_join(groups, tallies, ["via"], "inner")
+    return materialize_sized(counted.groupBy("group").agg(largest))
 
 
 def _tally(rows: DataFrame, owner: str) -> DataFrame:

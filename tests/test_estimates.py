@@ -2,15 +2,15 @@
 
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.loans.audits import approx_heavy_proposals, approx_scan_column_profile
 from martwright.loans.sources import PROPOSAL_COLUMNS
 from martwright.operators.sketches import frequent_values
-from martwright.plain_sql import expand_sql
+from martwright.plain_sql import plain_sql
 from martwright.shop.customers import approx_active_customers
 from martwright.shop.revenue import QUANTILES, approx_order_amount_quantiles
-from martwright.sources.schemas import TABLE_COLUMNS
 from tests.support import bag, query, sample_source
 
 
@@ -24,28 +24,14 @@ def close_to(exact):
 
 
 def test_active_customers(spark, source):
-    exact = query(
-        source,
-        """
-        SELECT grain, date_trunc(grain, order_date)::DATE, count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM raw_orders)
-        WHERE order_date IS NOT NULL AND user_id IS NOT NULL
-        GROUP BY 1, 2
-        """,
-    )
+    exact = query(source, plain_sql("exact_active_customers"))
     estimates = {row[:3]: row[3] for row in bag(approx_active_customers(spark, source))}
     assert estimates == {row[:3]: close_to(row[3]) for row in bag(exact)}
 
 
 def test_order_amount_quantiles(spark, source):
-    statement = """
-        SELECT date_trunc('month', order_date)::DATE AS month, list(amount) AS amounts
-        FROM (${orders_mart})
-        WHERE order_date IS NOT NULL AND amount IS NOT NULL
-        GROUP BY 1
-    """
-    exact = query(source, expand_sql(statement)).to_pylist()
-    months = {row["month"]: sorted(row["amounts"]) for row in exact}
+    exact = query(source, plain_sql("monthly_order_amounts")).to_pylist()
+    months = {row["month_start"]: row["amounts"] for row in exact}
     estimates = approx_order_amount_quantiles(spark, source).collect()
     assert sorted(row.month_start for row in estimates) == sorted(months)
     for row in estimates:
@@ -61,7 +47,7 @@ def test_order_amount_quantiles(spark, source):
 def test_heavy_proposals(spark, source):
     found = approx_heavy_proposals(spark, source).collect()
     for table, column in PROPOSAL_COLUMNS.items():
-        exact = bag(query(source, f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL"))
+        exact = bag(pq.read_table(f"{source}/{table}.parquet", columns=[column]).drop_null())
         total = exact.total()
         rows = {(row.propno,): row for row in found if row.source_table == table}
         assert {key for key, count in exact.items() if count >= 0.01 * total} <= rows.keys()
@@ -79,8 +65,8 @@ def test_value_at_the_very_share_is_found_among_many_rare_ones(spark):
 
 def test_scan_column_profile(spark, source):
     profile = {row[0]: row[1:] for row in bag(approx_scan_column_profile(spark, source))}
-    assert list(profile) == list(TABLE_COLUMNS["document_scans"])
-    for name, figures in profile.items():
-        counts = f"count(*), count(*) - count({name}), count(DISTINCT {name})"
-        ((rows, nulls, distinct),) = bag(query(source, f"SELECT {counts} FROM document_scans"))
-        assert figures == (rows, nulls, close_to(distinct))
+    scans = pq.read_table(f"{source}/document_scans.parquet")
+    assert profile == {
+        name: (len(values), values.null_count, close_to(len(values.drop_null().unique())))
+        for name, values in zip(scans.column_names, scans.columns)
+    }

@@ -78,25 +78,25 @@ def test_nearest_origins_equal_brute_force(spark, monkeypatch, through_second_ta
 @pytest.mark.parametrize("crowded_vias", [[], [0, 1, 2]])
 def test_reached_items_are_counted_once(spark, crowded_vias):
     crowds = [(group, via) for via in crowded_vias for group in range(via * 10, via * 10 + 45)]
-    groups = sorted({*random_pairs(4, 90, 80, 25), *crowds})
-    items = [
-        (via, kind, f"item {item}")
-        for seed, kind in enumerate("xy")
-        for via, item in random_pairs(seed, 90, 20, 15)
-    ]
-    reached = defaultdict(set)
+    groups = random_pairs(4, 90, 80, 25) * 2 + crowds
+    items = [(via, f"x{item}", f"y{item % 4}") for via, item in random_pairs(5, 90, 20, 15)] * 2
+    reached = defaultdict(list)
     for group, via in groups:
-        for _, kind, item in (row for row in items if row[0] == via):
-            reached[group, kind].add(item)
+        reached[group] += [texts for item_via, *texts in items if item_via == via]
+    expected = []
+    for group, rows in reached.items():
+        if rows:
+            xs, ys = map(set, zip(*rows))
+            expected.append((group, len(xs), len(ys), min(xs), min(ys)))
 
     counts = count_reached(
         frame(spark, "group bigint, via bigint", groups),
-        frame(spark, "via bigint, kind string, item string", items),
+        frame(spark, "via bigint, x string, y string", items),
     )
-    assert_rows(counts, [(*key, len(found), min(found)) for key, found in reached.items()])
+    assert_rows(counts, expected)
 
 
 def test_via_with_many_groups_and_items_is_not_paired_out(spark):
     groups = spark.range(200_000).selectExpr("id AS group", "0L AS via")
-    items = spark.range(200_000).selectExpr("0L AS via", "'x' AS kind", "string(id) AS item")
-    assert_rows(count_reached(groups, items).select("count").distinct(), [(200_000,)])
+    items = spark.range(200_000).selectExpr("0L AS via", "string(id) AS item")
+    assert_rows(count_reached(groups, items).select("item").distinct(), [(200_000,)])

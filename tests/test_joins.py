@@ -57,7 +57,6 @@ def test_small_side_is_broadcast_and_the_table_not_shuffled(hot, side):
     assert "Exchange hashpartitioning" not in plan
 
 
-@pytest.mark.usefixtures("without_broadcasts")
 def test_few_but_long_rows_are_not_broadcast(spark, hot):
     long_rows = spark.range(1, 4).selectExpr("id AS k", "repeat('x', 1000000) AS text")
     with settings(spark, {BROADCAST_SETTING: "1000000"}):

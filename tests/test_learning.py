@@ -9,52 +9,17 @@ from martwright.learning.loan_risk import deviation_approval_model, document_ver
 from martwright.learning.returns import order_return_model
 from martwright.learning.segments import customer_segments
 from martwright.learning.spend import customer_spend_forecast
-from martwright.plain_sql import expand_sql
+from martwright.plain_sql import plain_sql
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_matches_sql, bag, sample_source
 
 # What each model returns besides its last column, which holds what it has learned.
 SCORED_ROWS = {
-    order_return_model: """
-        SELECT
-            id AS order_id,
-            MAP {'completed': 0, 'returned': 1, 'return_pending': 1}[status] AS label
-        FROM raw_orders
-        WHERE order_date >= '2024-01-01'
-    """,
-    deviation_approval_model: """
-        SELECT
-            sz_application_no AS propno,
-            i_deviation_srno AS activity_id,
-            if(label IS NULL, 'open', if(right(propno, 1) IN ('0', '5'), 'test', 'train'))
-                AS subset,
-            label
-        FROM (SELECT DISTINCT *, MAP {'Y': 1, 'N': 0}[c_user_specified_yn] AS label FROM deviations)
-    """,
-    document_verification_model: """
-        SELECT propno, notification_id, MAP {'NEGATIVE': 1, 'POSITIVE': 0}[verfiy_results] AS label
-        FROM (SELECT DISTINCT * FROM (${scan_rows}))
-        WHERE doc_date >= '2024-05-01'
-    """,
-    customer_spend_forecast: """
-        SELECT
-            customer_id,
-            coalesce(sum(amount) FILTER (order_date BETWEEN '2024-04-01' AND '2024-06-30'), 0)
-                ::DECIMAL(18, 2) AS actual_spend
-        FROM (${orders_mart})
-        WHERE customer_id IN (SELECT id FROM raw_customers)
-        GROUP BY customer_id
-        HAVING min(order_date) < '2024-04-01'
-    """,
-    customer_segments: """
-        SELECT
-            customer_id,
-            (DATE '2024-07-01' - most_recent_order)::INT AS recency_days,
-            number_of_orders,
-            greatest(customer_lifetime_value, 0)::DECIMAL(18, 2) AS lifetime_value
-        FROM (${customers_mart})
-        WHERE most_recent_order IS NOT NULL
-    """,
+    order_return_model: "orders_to_score",
+    deviation_approval_model: "deviations_to_score",
+    document_verification_model: "submissions_to_score",
+    customer_spend_forecast: "actual_spend",
+    customer_segments: "customers_to_segment",
 }
 
 
@@ -73,7 +38,7 @@ def area_under_curve(scores, is_positive):
 def test_every_awkward_row_gets_a_finite_score(spark, awkward, model):
     scored = model(spark, awkward)
     *given, learned = scored.columns
-    assert_matches_sql(scored.select(*given), awkward, expand_sql(SCORED_ROWS[model]))
+    assert_matches_sql(scored.select(*given), awkward, plain_sql(SCORED_ROWS[model]))
     highest = {"probability": 1, "segment": 4, "predicted_spend": np.finfo(float).max}[learned]
     assert scored.toPandas()[learned].between(0, highest).all()
 
