@@ -83,7 +83,7 @@ def _comparable(text: Column | str) -> Column:
 def _mentions(referees: DataFrame) -> DataFrame:
     """Referee rows with comparable name parts, and as ``node`` the digest of their entry.
 
-    An entry is one name at one address. A row without either stands for itself.
+    An entry is one name at one address. A row that lacks one of the two stands for itself.
     """
     rows = referees.select(
         "propno",

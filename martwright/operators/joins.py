@@ -88,6 +88,11 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be of kind {how!r}")
+    # A null key matches nothing, so it is neither counted nor copied unless its row must stay.
+    has_key = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in on))
+    right = right.where(has_key)
+    if how in ("inner", "left_semi"):
+        left = left.where(has_key)
     hot_left = _hot_slots(left, on)
     hot_right = _hot_slots(right, on) if how == "inner" else {}
     salts = []

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },

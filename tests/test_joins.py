@@ -46,6 +46,13 @@ def test_key_that_is_hot_on_both_sides_gives_every_pair_once(spark):
     assert tuple(pairs.agg(F.count("*"), F.count_distinct("a", "b")).first()) == (420_000, 420_000)
 
 
+def test_null_keys_are_not_salted_in_an_inner_join(spark):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, NULL, id) AS k")
+    joined = salted_join(rows, rows.selectExpr("k", "k AS same"), ["k"], "inner")
+    assert joined.count() == 6000
+    assert "salt" not in final_plan(joined)
+
+
 def test_salted_join_refuses_to_copy_a_preserved_side(hot, side):
     with pytest.raises(ValueError, match="full"):
         salted_join(hot, side, ["k"], "full")
