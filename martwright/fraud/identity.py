@@ -60,7 +60,7 @@ def resolve_referees(referees: DataFrame, addresses: DataFrame) -> DataFrame:
     contacts = materialize(_with_contacts(entries.distinct(), addresses))
     components = connected_components(_links(_blocks(shared_only(contacts, "contact"))))
 
-    assigned = lookup_join(mentions, components, ["node"], "left").withColumn(
+    assigned = lookup_join(mentions, materialize_sized(components), ["node"], "left").withColumn(
         "person_id", F.coalesce("component", "node")
     )
     name = F.trim(F.regexp_replace("ref_name", r"\s+", " "))

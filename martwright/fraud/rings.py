@@ -42,7 +42,7 @@ def referee_rings(spark: SparkSession, source: str) -> DataFrame:
     rings = connected_components(star_edges(materialize(members.distinct())))
     return (
         _proposals(sources)
-        .join(rings.rows.withColumnRenamed("node", "propno"), "propno", "left")
+        .join(rings.withColumnRenamed("node", "propno"), "propno", "left")
         .selectExpr(
             "propno", "coalesce(component, propno) AS ring_id", "coalesce(size, 1) AS ring_size"
         )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,20 +50,21 @@ def score_probability(training: DataFrame, rows: DataFrame, features: Sequence[s
     return scored.select(*rows.columns, vector_to_array(F.col("chances"))[1].alias("probability"))
 
 
-def score_amount(training: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add to ``rows`` the ``expected`` value of a non-negative label, from numeric features.
+def score_count(training: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add to ``rows`` the ``expected`` value of a count, from numeric features.
 
-    Poisson regression suits amounts that are often zero: forecasts are positive, and over the
-    training rows they add up to the true total.
+    ``training`` has the count as ``label``, and a ``weight``. This is ridge regression, which is
+    solved in one step; the iterations of a Poisson regression diverge on outliers.
     """
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    means = training.groupBy(*features).agg(
-        F.avg("label").cast("double").alias("label"), F.count("*").alias("weight")
+    means = training.groupBy(*features, F.col("weight").alias("each")).agg(
+        F.avg("label").alias("label"), F.count("*").alias("rows")
     )
-    model = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=0.01, tol=1e-3, predictionCol="expected"
-    ).fit(assembler.transform(_cells(means).fillna(0, features)))
-    return model.transform(assembler.transform(rows)).drop("features")
+    cells = _cells(means.selectExpr(*features, "label", "rows * each AS weight"))
+    ridge = LinearRegression(solver="normal", weightCol="weight", regParam=0.01)
+    model = ridge.fit(assembler.transform(cells.fillna(0, features)))
+    expected = F.greatest("prediction", F.lit(0.0)).alias("expected")
+    return model.transform(assembler.transform(rows)).select(*rows.columns, expected)
 
 
 def _cells(observed: DataFrame) -> DataFrame:

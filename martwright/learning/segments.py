@@ -56,8 +56,10 @@ def _standardized(rows: DataFrame, axes: list[Column]) -> list[Column]:
 def _centres(rows: DataFrame, point: list[Column], count: int) -> list[list[float]]:
     cell = F.array(*(binned(axis, _GRID) for axis in point)).alias("cell")
     cells = stored_in_order(rows.groupBy(cell).count())
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
+    few = [row.cell for row in cells.take(count + 1)]
+    if len(few) <= count:
+        # With no more cells than segments there is nothing to learn: each cell is one.
+        return few or [[0.0] * len(point)]
     weighted = cells.select(array_to_vector(F.col("cell")).alias("features"), "count")
     kmeans = KMeans(k=count, weightCol="count")
     models = [kmeans.setSeed(seed).fit(weighted) for seed in range(_STARTS)]

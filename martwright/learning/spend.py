@@ -1,4 +1,8 @@
-"""What each customer will spend in the next quarter, learned from the quarter before."""
+"""What each customer will spend in the next quarter, learned from the quarter before.
+
+The forecast is the expected number of orders times the customer's typical order amount. Only the
+number is fitted, so that a few enormous payments cannot bend the model for everyone.
+"""
 
 from datetime import date
 
@@ -6,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import total_or_zero
-from martwright.learning.fitting import binned, score_amount
+from martwright.learning.fitting import binned, score_count
 from martwright.shop.marts import read_orders
 from martwright.shop.staging import read_staged
 from martwright.sources.scratch import materialize
 
 _QUARTER_MONTHS = 3
+_QUARTER_DAYS = 91
+
+# A customer's own mean amount counts as much as the shop's once they have this many orders.
+_PRIOR_ORDERS = 3
 
 
 def customer_spend_forecast(
@@ -20,49 +28,44 @@ def customer_spend_forecast(
     """Each earlier customer's predicted spend in the quarter, next to the actual one.
 
     The model sets the customers' histories as they stood a quarter earlier against what they then
-    spent, and is applied to their histories at ``quarter_start``. Later orders never reach it.
+    ordered, and is applied to their histories at ``quarter_start``. Later orders never reach it.
     """
     start = F.lit(quarter_start)
+    earlier = F.add_months(start, -_QUARTER_MONTHS)
+    ordered, amount = F.col("order_date"), F.col("amount")
     customers = materialize(
         read_orders(spark, source)
-        .where(F.col("order_date") < F.add_months(start, _QUARTER_MONTHS))
+        .where(ordered < F.add_months(start, _QUARTER_MONTHS))
         .groupBy("customer_id")
         .agg(
-            _standing_at(F.add_months(start, -_QUARTER_MONTHS)).alias("earlier"),
-            _standing_at(start).alias("now"),
+            _history_before(earlier).alias("earlier"),
+            _history_before(start).alias("now"),
+            F.greatest(F.sum(F.when(ordered < start, amount)), F.lit(0)).alias("paid"),
+            total_or_zero(F.when(ordered >= start, amount)).alias("actual_spend"),
         )
-        .where("now.known")
+        .where("now.orders > 0")
         .join(read_staged(spark, source, "stg_customers").select("customer_id"), "customer_id")
     )
-    training = customers.where("earlier.known").select(
-        "earlier.history.*", F.greatest("earlier.spend", F.lit(0)).alias("label")
-    )
-    current = customers.select("customer_id", "now.spend", "now.history.*")
-    forecast = score_amount(training, current, training.drop("label").columns)
-    return forecast.selectExpr(
-        "customer_id", "spend AS actual_spend", "expected AS predicted_spend"
+    # A busy customer's count varies more, and is weighted down accordingly.
+    training = customers.where("earlier.orders > 0").selectExpr(
+        "earlier.*", "now.orders - earlier.orders AS label", "1 / (1 + earlier.orders) AS weight"
     )
+    current = customers.select("customer_id", "actual_spend", "paid", "now.*")
+    forecast = score_count(training, current, customers.select("now.*").columns)
+
+    shop_mean = float(current.agg(F.sum("paid") / F.sum("orders")).first()[0] or 0)
+    typical = (F.col("paid") + _PRIOR_ORDERS * shop_mean) / (F.col("orders") + _PRIOR_ORDERS)
+    predicted = (F.col("expected") * typical).alias("predicted_spend")
+    return forecast.select("customer_id", "actual_spend", predicted)
 
 
-def _standing_at(day: Column) -> Column:
-    """Aggregate: a customer's ``history`` before ``day``, and ``spend`` in the quarter after."""
-    age = F.datediff(day, "order_date")
-    past_age, amount = F.when(age > 0, age), F.col("amount")
-    measures = {
-        "orders": F.count(past_age),
-        "orders_last_quarter": F.count_if(past_age <= 91),
-        "orders_last_year": F.count_if(past_age <= 365),
-        "months_since_last": F.min(past_age) / 30,
-        "months_since_first": F.max(past_age) / 30,
-        "mean_amount": F.avg(F.when(age > 0, amount)),
-    }
-    history = [
-        binned(F.log1p(F.greatest(value, F.lit(0))), 0.25).alias(name)
-        for name, value in measures.items()
-    ]
-    in_quarter = (age <= 0) & (F.col("order_date") < F.add_months(day, _QUARTER_MONTHS))
+def _history_before(day: Column) -> Column:
+    """Aggregate: a customer's order counts before ``day``, and how recent the orders are."""
+    age = F.when(F.col("order_date") < day, F.datediff(day, "order_date"))
     return F.struct(
-        (F.count(past_age) > 0).alias("known"),
-        F.struct(*history).alias("history"),
-        total_or_zero(F.when(in_quarter, amount)).alias("spend"),
+        F.count(age).alias("orders"),
+        F.count_if(age <= _QUARTER_DAYS).alias("orders_last_quarter"),
+        F.count_if(age <= 4 * _QUARTER_DAYS).alias("orders_last_year"),
+        binned(F.exp(-F.min(age) / _QUARTER_DAYS), 0.05).alias("recency"),
+        binned(F.exp(-F.max(age) / _QUARTER_DAYS), 0.05).alias("novelty"),
     )

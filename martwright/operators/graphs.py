@@ -36,7 +36,7 @@ def star_edges(members: DataFrame) -> DataFrame:
     return lookup_join(members, centres, ["group"], "inner").selectExpr("a", "node AS b")
 
 
-def connected_components(edges: DataFrame) -> Sized:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each node that ``edges`` (a, b) link to another: its ``component`` and that one's ``size``.
 
     A component is named after its least node. This is randomised contraction (Bögeholz, Brand and
@@ -57,8 +57,7 @@ def connected_components(edges: DataFrame) -> Sized:
     named = roots.rows.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    labelled = lookup_join(roots.rows, materialize_sized(named), ["leader"], "left")
-    return materialize_sized(labelled.drop("leader"))
+    return lookup_join(roots.rows, materialize_sized(named), ["leader"], "left").drop("leader")
 
 
 def nearest_origins(origins: DataFrame, chain: Sequence[DataFrame]) -> DataFrame:

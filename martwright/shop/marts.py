@@ -13,7 +13,7 @@ from martwright.functions.money import dollars, in_cents, total
 from martwright.operators.aggregates import conditional_sums
 from martwright.quality.columns import describe_columns
 from martwright.shop.staging import read_staged, stage_customers, stage_orders, stage_payments
-from martwright.shop.vocabulary import ORDER_STATUSES, PAYMENT_METHODS
+from martwright.shop.vocabulary import PAYMENT_METHODS, STATUS_MEANINGS
 from martwright.sources.published import PublishedTable
 
 CUSTOMER_COLUMNS = {
@@ -35,11 +35,12 @@ def amount_column(method: str) -> str:
 
 def order_columns(methods: Sequence[str] = PAYMENT_METHODS) -> dict[str, str]:
     """The orders mart's columns, in order, with their descriptions."""
+    statuses = ", ".join(f"{status} ({meaning})" for status, meaning in STATUS_MEANINGS.items())
     return {
         "order_id": "Identifies the order; the table has one row for each.",
         "customer_id": "The customer who ordered, as identified in the customers table.",
         "order_date": "Day (UTC) on which the order came in.",
-        "status": f"Where the order stands: {', '.join(ORDER_STATUSES)}.",
+        "status": f"Where the order stands: {statuses}.",
         **{
             amount_column(method): f"Dollars (AUD) paid by {method}; missing for an unpaid order."
             for method in methods

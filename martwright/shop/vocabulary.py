@@ -4,7 +4,14 @@
 PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
 
 # The life of an order, from the checkout to its return.
-ORDER_STATUSES = ("placed", "shipped", "completed", "return_pending", "returned")
+STATUS_MEANINGS = {
+    "placed": "not sent yet",
+    "shipped": "on its way",
+    "completed": "delivered",
+    "return_pending": "announced as a return",
+    "returned": "back with the shop",
+}
+ORDER_STATUSES = tuple(STATUS_MEANINGS)
 
 # Delivered orders that the customer sends back.
 RETURN_STATUSES = ("return_pending", "returned")

@@ -41,7 +41,7 @@ def test_components_equal_brute_force(spark, edges):
             neighbours[b].add(a)
     reach = {node: distances_from(node, neighbours) for node in neighbours}
     expected = [(node, min(found), len(found)) for node, found in reach.items()]
-    components = connected_components(frame(spark, "a bigint, b bigint", edges)).rows
+    components = connected_components(frame(spark, "a bigint, b bigint", edges))
     assert_rows(components, expected, "node", "component", "size")
 
 

@@ -1,6 +1,7 @@
 """The models are accurate on held-out rows, see nothing that they must not, and score every row."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -100,3 +101,20 @@ def test_history_with_one_outcome_still_gives_a_chance(spark, make_source):
     orders = [(1, 1, date(2023, 1, 1), "completed"), (2, None, date(2024, 1, 1), None)]
     (row,) = order_return_model(spark, make_source(raw_orders=orders)).collect()
     assert 0 < row.probability < 0.5
+
+
+@pytest.mark.parametrize("seed", [101, 106, 113])
+def test_enormous_payments_do_not_derail_the_forecast(spark, make_source, seed):
+    tables, chance = awkward_tables(seed), random.Random(seed)
+    for order in tables["raw_orders"]:
+        days_back = chance.randrange(chance.choice([200, 300, 700]))
+        order["order_date"] = date(2024, 6, 30) - timedelta(days=days_back)
+    ever_paid = sum(abs(payment["amount"] or 0) for payment in tables["raw_payments"]) / 100
+    forecast = customer_spend_forecast(spark, make_source(**tables)).toPandas()
+    assert forecast.predicted_spend.between(0, ever_paid).all()
+
+
+def test_customers_who_are_all_alike_share_one_segment(spark, make_source):
+    orders = [(number, number, date(2024, 1, 1)) for number in (1, 2)]
+    source = make_source(raw_customers=[(1,), (2,)], raw_orders=orders)
+    assert [row.segment for row in customer_segments(spark, source).collect()] == [0, 0]
