@@ -6,10 +6,11 @@ but not_null.
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,29 +63,22 @@ class DataTestRun:
         return self.report.where("NOT passed").isEmpty()
 
 
-def run_tests(spark: SparkSession, tests: Iterable[DataTest], models: Models) -> DataTestRun:
-    """Run all ``tests`` in one Spark query, with one scan for a model's not_null tests.
+def run_tests(spark: SparkSession, tests: Sequence[DataTest], models: Models) -> DataTestRun:
+    """Run all ``tests`` in one Spark query, or one by one if that query breaks.
 
-    No test stops another. One that cannot run, say for a missing model or column, is reported as
-    not passed, with null failures.
+    So no test stops another. One that cannot run, say for a missing column or a value of the wrong
+    type, is reported as not passed, with null failures.
     """
-    counts, null_tests = [], defaultdict(list)
-    for test in tests:
-        try:
-            if test.kind == "not_null" and test.column in models[test.model].columns:
-                null_tests[test.model].append(test)
-            else:
-                counts.append(_count_violations(test, models))
-        except (KeyError, AnalysisException) as error:
-            log.error("cannot run %s: %s", test, error)
-            counts.append(_report_lines(spark.range(1), [(test, F.lit(None))]))
-    for model, model_tests in null_tests.items():
-        nulls = [(test, F.count_if(F.isnull(test.column))) for test in model_tests]
-        counts.append(_report_lines(models[model], nulls))
-    if not counts:
+    if not tests:
         raise ValueError("no tests are declared")
-    report = stack(counts).withColumn("passed", F.col("failures").eqNullSafe(0))
-    return DataTestRun(materialize(report.coalesce(1)))
+    try:
+        counts = materialize(_count_failures(tests, models))
+    except (KeyError, PySparkException, Py4JJavaError) as error:
+        if len(tests) > 1:
+            return DataTestRun(stack(run_tests(spark, [test], models).report for test in tests))
+        log.error("cannot run %s: %s", tests[0], error)
+        counts = _report_lines(spark.range(1), [(tests[0], F.lit(None))])
+    return DataTestRun(counts.withColumn("passed", F.col("failures").eqNullSafe(0)))
 
 
 def violations(test: DataTest, models: Models) -> DataFrame:
@@ -117,10 +111,19 @@ def tests_from_declaration(declaration: Mapping[str, Mapping[str, Sequence]]) ->
     ]
 
 
-def _count_violations(test: DataTest, models: Models) -> DataFrame:
-    if test.kind == "relationships":
-        return _report_lines(_missing_parents(test, models), [(test, sum_or_zero("count"))])
-    return _report_lines(violations(test, models), [(test, F.count("*"))])
+def _count_failures(tests: Sequence[DataTest], models: Models) -> DataFrame:
+    """One line per test. A model's not_null tests share one scan."""
+    lines, null_counts = [], defaultdict(list)
+    for test in tests:
+        if test.kind == "not_null":
+            null_counts[test.model].append((test, F.count_if(F.isnull(test.column))))
+        elif test.kind == "relationships":
+            orphans = _missing_parents(test, models)
+            lines.append(_report_lines(orphans, [(test, sum_or_zero("count"))]))
+        else:
+            lines.append(_report_lines(violations(test, models), [(test, F.count("*"))]))
+    lines += [_report_lines(models[model], counted) for model, counted in null_counts.items()]
+    return stack(lines)
 
 
 def _report_lines(rows: DataFrame, counted: Sequence[tuple[DataTest, Column]]) -> DataFrame:

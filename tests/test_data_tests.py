@@ -48,6 +48,12 @@ def test_broken_test_fails_without_stopping_the_others(spark, models):
     assert not run.passed
 
 
+def test_error_in_mid_query_does_not_stop_the_others(spark, models):
+    wrong_type = DataTest("pets", "kind", "accepted_values", {"values": [1, 2]})
+    report = run_tests(spark, [wrong_type, UNIQUE], models).report
+    assert_rows(report, [("accepted_values", None), ("unique", 2)], "test", "failures")
+
+
 def test_declaration_names_kinds_with_or_without_arguments():
     declared = {"pets": {"owner": ["unique", {"relationships": {"to": "people", "field": "id"}}]}}
     assert data_tests.tests_from_declaration(declared) == [UNIQUE, RELATED]
