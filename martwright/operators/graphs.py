@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import stack
 from martwright.operators.joins import Sized, lookup_join, materialize_sized
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, releases_scratch
 
 # Keeping the nodes' ranks for a few passes collapses stars; drawing new ones shortens chains.
 _PASSES_PER_RANKING = 3
@@ -36,6 +36,7 @@ def star_edges(members: DataFrame) -> DataFrame:
     return lookup_join(members, centres, ["group"], "inner").selectExpr("a", "node AS b")
 
 
+@releases_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node that ``edges`` (a, b) link to another: its ``component`` and that one's ``size``.
 

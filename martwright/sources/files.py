@@ -21,13 +21,36 @@ def folder_bytes(context: SparkContext, folder: str) -> int:
     return _file_system(context, folder).getContentSummary(_path(context, folder)).getLength()
 
 
-def make_temporary_folder(context: SparkContext, parent: str) -> str:
-    """Make a new folder in ``parent``. That folder alone is removed when the application ends."""
-    folder = child(parent, f"martwright-{uuid4().hex}")
-    files, path = _file_system(context, folder), _path(context, folder)
-    files.mkdirs(path)
-    files.deleteOnExit(path)
-    return folder
+def write_new_file(context: SparkContext, file: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    stream = _file_system(context, file).create(_path(context, file), False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+class TemporaryFolder:
+    """A new folder in ``parent``. That folder alone is removed when the application ends."""
+
+    def __init__(self, context: SparkContext, parent: str):
+        self._context = context
+        self._folder = child(parent, f"martwright-{uuid4().hex}")
+        self._files = _file_system(context, self._folder)
+        self._issued: set[str] = set()
+        self._files.mkdirs(_path(context, self._folder))
+        self._files.deleteOnExit(_path(context, self._folder))
+
+    def new_path(self, label: str) -> str:
+        """An unused path in the folder."""
+        path = child(self._folder, f"{label}-{uuid4().hex}")
+        self._issued.add(path)
+        return path
+
+    def release(self, path: str) -> None:
+        """Remove early what was written to a ``new_path``. Any other path is refused."""
+        self._issued.remove(path)
+        self._files.delete(_path(self._context, path), True)
 
 
 class Journal:
@@ -54,11 +77,7 @@ class Journal:
     def write(self, number: int, record: dict) -> None:
         """Add a record under a number that is not taken: write it aside, then rename it."""
         draft, final = self._file(f"{uuid4().hex}.draft"), self._record(number)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
+        write_new_file(self._context, draft.toString(), json.dumps(record).encode())
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise ConcurrentWriteError(f"record {number} of {self._folder} exists already")
 

@@ -5,28 +5,30 @@ its lineage, survives the loss of any executor and gives the optimizer its true
 """
 
 import tempfile
-from functools import cache
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
 from pathlib import Path
-from uuid import uuid4
+from typing import ParamSpec
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import is_local
-from martwright.sources.files import child, make_temporary_folder
+from martwright.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_Arguments = ParamSpec("_Arguments")
+
+# The tables that were written since the innermost ``releases_scratch`` function was entered.
+_steps: ContextVar[list[tuple[TemporaryFolder, str]]] = ContextVar("steps")
+
+_folder_in = cache(TemporaryFolder)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path below ``spark.checkpoint.dir``. It lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = Path(tempfile.gettempdir()).as_uri()
-    return child(_own_folder(context, shared), f"{label}-{uuid4().hex}")
+    return _own_folder(spark).new_path(label)
 
 
 def target_or_scratch(spark: SparkSession, target: str | None) -> str:
@@ -39,11 +41,43 @@ def target_or_scratch(spark: SparkSession, target: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _own_folder(spark)
+    path = folder.new_path("step")
+    _steps.get([]).append((folder, path))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
 
+def releases_scratch(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """When ``job`` returns, remove the tables that it materialized and its result does not read.
 
-@cache
-def _own_folder(context: SparkContext, shared: str) -> str:
-    return make_temporary_folder(context, shared)
+    For functions that keep no other DataFrame beyond their call.
+    """
+
+    @wraps(job)
+    def tidy_job(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        steps: list[tuple[TemporaryFolder, str]] = []
+        token = _steps.set(steps)
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _steps.reset(token)
+        in_use = {file.split("/")[-2] for file in result.inputFiles()}
+        for folder, path in steps:
+            if path.split("/")[-1] in in_use:
+                _steps.get([]).append((folder, path))
+            else:
+                folder.release(path)
+        return result
+
+    return tidy_job
+
+
+def _own_folder(spark: SparkSession) -> TemporaryFolder:
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not is_local(spark):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        shared = Path(tempfile.gettempdir()).as_uri()
+    return _folder_in(context, shared)

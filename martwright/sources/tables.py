@@ -27,7 +27,7 @@ def read_table(
     a missing column into nulls. So a session's first read of them checks that they exist.
     """
     if source.startswith(CATALOG_PREFIX):
-        rows = _read_as_stored(spark, source, table)
+        rows = read_as_stored(spark, source, table)
     else:
         _require_columns_once(spark, source, table, columns)
         rows = spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(_file(source, table))
@@ -42,7 +42,7 @@ def require_columns(
     A field of a struct is written ``struct.field``.
     """
     stored = set()
-    for column in _read_as_stored(spark, source, table).schema:
+    for column in read_as_stored(spark, source, table).schema:
         stored.add(column.name.lower())
         fields = getattr(column.dataType, "names", ())
         stored.update(f"{column.name}.{field}".lower() for field in fields)
@@ -60,7 +60,8 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
-def _read_as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
+def read_as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A table of the source with whatever columns it has, declared or not."""
     if source.startswith(CATALOG_PREFIX):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     return spark.read.parquet(_file(source, table))
