@@ -65,9 +65,11 @@ def scored_blocks(html: Column) -> Column:
 
 def _score_page(html: str) -> list[tuple[str, str, float]]:
     elements, blocks = parse_page(html)
-    fused, weights = _fused_ratios(blocks), _markup_weights(elements, blocks)
-    scores = [fused[block.element.path] * weights[block.element] for block in blocks]
-    smoothed = _smooth(elements, blocks, scores)
+    containers, weights = _containers(elements, blocks), _markup_weights(elements, blocks)
+    weights |= dict.fromkeys(_link_lists(blocks, containers), 0)
+    fused = _fused_ratios([block for block in blocks if weights[block.element]])
+    scores = [fused.get(block.element.path, 0) * weights[block.element] for block in blocks]
+    smoothed = _smooth(containers, blocks, scores)
     best = max(smoothed, default=0) or 1
     return [(block.element.tag, block.text, score / best) for block, score in zip(blocks, smoothed)]
 
@@ -75,17 +77,17 @@ def _score_page(html: str) -> list[tuple[str, str, float]]:
 def _fused_ratios(blocks: list[Block]) -> dict[int, float]:
     """The geometric mean of each path's text and punctuation, in all and for each of its nodes.
 
-    The text of links does not count, and a path that is mostly links scores 0.
+    The text of links does not count.
     """
     counted = defaultdict(list)
     for block in blocks:
         chars, marks = len(block.text) - block.link_chars, sum(map(block.text.count, _PUNCTUATION))
-        counted[block.element.path].append((1, chars, block.link_chars, marks))
+        counted[block.element.path].append((1, chars, marks))
     fused = {}
     for path, rows in counted.items():
-        nodes, chars, link_chars, marks = map(sum, zip(*rows))
+        nodes, chars, marks = map(sum, zip(*rows))
         features = chars, chars / nodes, 1 + marks, 1 + marks / nodes
-        fused[path] = math.prod(features) ** (1 / len(features)) * (2 * chars > link_chars)
+        fused[path] = math.prod(features) ** (1 / len(features))
     return fused
 
 
@@ -122,13 +124,24 @@ def _markup_weights(elements: list[Element], blocks: list[Block]) -> dict[Elemen
     return weights
 
 
-def _smooth(elements: list[Element], blocks: list[Block], scores: list[float]) -> list[float]:
+def _link_lists(blocks: list[Block], containers: dict[Element, Element]) -> list[Element]:
+    """The elements of paths whose text, within their container, is mostly that of links."""
+    surplus = Counter()
+    for block in blocks:
+        element = block.element
+        surplus[containers[element], element.path] += 3 * block.link_chars - 2 * len(block.text)
+    return [b.element for b in blocks if surplus[containers[b.element], b.element.path] > 0]
+
+
+def _smooth(
+    containers: dict[Element, Element], blocks: list[Block], scores: list[float]
+) -> list[float]:
     """Give each block that scores at all the best score of the containers around it.
 
     A container scores as its best path does, scaled down if another container has more of that
     path's text, and passes a share of that on to the one around it.
     """
-    containers, chars, most = _containers(elements, blocks), Counter(), Counter()
+    elements, chars, most = list(containers), Counter(), Counter()
     for block, score in zip(blocks, scores):
         chars[containers[block.element], block.element.path] += len(block.text) * bool(score)
     for (_, path), count in chars.items():
