@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 WIDE_MONEY = "decimal(28,2)"
 
+_CENT = "0.01BD"
+
+
+def dollars_sql(cents: str) -> str:
+    """``dollars`` as SQL, for a view that the catalog keeps."""
+    return f"CAST({cents} * {_CENT} AS {MONEY})"
+
 
 def dollars(cents: Column) -> Column:
     """Cents as exact dollars: 150 gives 1.50 and -5 gives -0.05."""
-    return (cents * F.expr("0.01BD")).cast(MONEY)
+    return (cents * F.expr(_CENT)).cast(MONEY)
 
 
 def whole_dollars(cents: Column) -> Column:

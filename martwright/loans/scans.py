@@ -9,7 +9,7 @@ from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.loans.sources import DEFAULT_RUN_TIME, PROPOSAL_COLUMNS
 from martwright.operators.aggregates import fingerprinted, stack
 from martwright.operators.joins import materialize_sized
-from martwright.operators.refresh import carry_forward, row_presence
+from martwright.operators.refresh import carry_forward, row_presence, rows_of_keys
 from martwright.sources.schemas import TABLE_COLUMNS
 
 
@@ -52,15 +52,16 @@ def scan_snapshot_upsert(
     The report is counted from the table's versions before and after the merge.
     """
     run = RefreshRun(spark, source, target, run_time)
-    before = run.adopt(SCANS).read()
-    after = run.refresh(SCANS).read()
+    keys = run.keys(SCANS)
+    propnos = keys.rows.select("propno")
+    before = rows_of_keys(run.adopt(SCANS).read_around(propnos), keys, "propno")
+    after = rows_of_keys(run.refresh(SCANS).read_around(propnos), keys, "propno")
 
-    sides = {"refreshed": run.keys(SCANS).rows, "rows_before": before, "rows_after": after}
+    sides = {"refreshed": propnos, "rows_before": before, "rows_after": after}
     counts = (
         stack(rows.selectExpr("propno", f"true AS {side}") for side, rows in sides.items())
         .groupBy("propno")
         .agg(*(F.count(side).alias(side) for side in sides))
-        .where("refreshed > 0")
     )
     had_rows, has_rows = F.col("rows_before") > 0, F.col("rows_after") > 0
     action = (

@@ -3,7 +3,8 @@
 A run rebuilds the rows of the refreshed proposals from the source and carries all other rows
 forward; a refreshed proposal without source rows vanishes. The first run starts from the source's
 prior snapshot and writes the whole table, without repeated rows. Later runs start from the table
-that the run before published and write only the proposals that they refresh.
+that the run before published: they carry rows without comparing or shuffling them, and rewrite
+only the buckets that hold refreshed proposals.
 """
 
 import logging
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import as_utc
 from martwright.functions.text import varchar
 from martwright.loans.prospects import FLOWS, LIST_STAGE, refresh_keys
-from martwright.loans.sources import LoanSources, prior_columns, snapshot_columns
+from martwright.loans.sources import LoanSources, snapshot_columns
 from martwright.operators.joins import Sized, lookup_join, materialize_sized
 from martwright.operators.refresh import refreshed_rows, rows_of_keys
 from martwright.sources.published import Audit, Notes, PublishedTable
 from martwright.sources.scratch import target_or_scratch
-from martwright.sources.tables import require_columns
+from martwright.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ class Snapshot:
 class RefreshRun:
     """Refreshes snapshots in ``target`` under one run time. They share its key lists."""
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None, run_time: datetime):
+    def __init__(self, spark: SparkSession, source: Source, target: str | None, run_time: datetime):
         self.sources = LoanSources(spark, source)
         self.target = target_or_scratch(spark, target)
         self.run_time = as_utc(run_time)
@@ -72,11 +73,10 @@ class RefreshRun:
 
     def require_sources(self, snapshot: Snapshot) -> None:
         """Fail unless the source has every column that the refresh of ``snapshot`` reads."""
-        spark, source = self.sources.spark, self.sources.source
         for table in (snapshot.source_table, "proposal_feeds", *snapshot.lookup_tables):
-            require_columns(spark, source, table)
+            self.sources.require(table)
         if not self.table(snapshot).version():
-            require_columns(spark, source, "prior_snapshots", prior_columns(snapshot.name))
+            self.sources.require_prior_snapshot(snapshot.name)
 
     def current(self, snapshot: Snapshot) -> DataFrame:
         """The snapshot as last published, or else as the source's earlier loads left it."""
@@ -100,11 +100,17 @@ class RefreshRun:
         return table
 
     def rebuild(self, snapshot: Snapshot) -> DataFrame:
-        """Publish the whole snapshot as if every proposal were listed, reading no earlier one."""
+        """Publish the whole snapshot as if every proposal were listed, reading no earlier one.
+
+        Source rows without a proposal number are left out, and noted as ``rows_without_proposal``.
+        """
         listed_once = {"stage": F.lit(LIST_STAGE), "entries": F.lit(1)}
         due = self._source_rows(snapshot).where("propno IS NOT NULL").withColumns(listed_once)
         rows = snapshot.build(due, self.sources, self.run_time)
-        return self.table(snapshot).publish(_as_published(snapshot, rows), self._notes())
+        left_out = self._source_rows(snapshot).where("propno IS NULL").count()
+        notes = {**self._notes(), "rows_without_proposal": left_out}
+        log.info("rebuilding snapshot %s: %s", snapshot.name, notes)
+        return self.table(snapshot).publish(_as_published(snapshot, rows), notes)
 
     def refresh(
         self,
@@ -115,17 +121,16 @@ class RefreshRun:
     ) -> PublishedTable:
         """Publish the next version of ``snapshot``, for ``keys`` or else this run's proposals."""
         keys = keys or self.keys(snapshot)
-        table, previous = self.table(snapshot), self.current(snapshot)
-        fresh = self.fresh(snapshot, keys)
+        table, fresh = self.table(snapshot), self.fresh(snapshot, keys)
         notes = {**self._notes(), **self._counts(snapshot, keys), **(notes or {})}
         if table.notes().get("distinct"):
             touched = touched_keys(snapshot, keys)
-            replaced = rows_of_keys(previous, touched, "propno")
-            notes["replaced_rows"] = replaced.count()
             if snapshot.key_width:
+                replaced = rows_of_keys(table.read_around(touched.rows), touched, "propno")
                 fresh = refreshed_rows(replaced, fresh, keys, "propno", overlapping=True)
-            table.replace_keys(touched.rows, fresh, notes, audit)
+            table.replace_keys(touched, fresh, notes, audit)
         else:
+            previous = self.current(snapshot)
             rows = refreshed_rows(previous, fresh, keys, "propno", bool(snapshot.key_width))
             table.publish(rows, notes, audit)
         log.info("refreshed snapshot %s: %s", snapshot.name, notes)

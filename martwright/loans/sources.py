@@ -6,9 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.aggregates import stack
 from martwright.operators.joins import Sized, measure
-from martwright.sources.schemas import SNAPSHOT_COLUMNS
-from martwright.sources.tables import read_table
+from martwright.sources.schemas import SNAPSHOT_COLUMNS, STACKED_PARTS, TABLE_COLUMNS, part_table
+from martwright.sources.tables import Source, read_table, require_columns
 
 # No job reads the clock. This run time applies where the caller passes none.
 DEFAULT_RUN_TIME = datetime(2024, 6, 15, 10)
@@ -28,21 +29,23 @@ def snapshot_columns(name: str) -> list[str]:
     return ["propno", *SNAPSHOT_COLUMNS[name]]
 
 
-def prior_columns(name: str) -> tuple[str, ...]:
-    """Where the table of prior snapshots keeps the snapshot ``name``."""
-    return ("snapshot_name", "propno", *(f"{name}.{field}" for field in SNAPSHOT_COLUMNS[name]))
-
-
 class LoanSources:
-    """Reads the loan tables of ``source``."""
+    """Reads the loan tables of ``source``, which may stack its feeds, masters and snapshots."""
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.source = source
 
     def table(self, name: str) -> DataFrame:
-        """A table as the source has it."""
-        return read_table(self.spark, self.source, name)
+        """A table with its declared columns. Parts that the source keeps apart are stacked.
+
+        A filter on the first column then leaves only the parts that it names in the plan.
+        """
+        if not self._keeps_apart(name):
+            return read_table(self.spark, self.source, name)
+        label, *columns = TABLE_COLUMNS[name]
+        parts = (self._part(name, p).withColumn(label, F.lit(p)) for p in STACKED_PARTS[name])
+        return stack(parts).select(label, *columns)
 
     def transactions(self, name: str) -> DataFrame:
         """A transaction table with its proposal number as ``propno``."""
@@ -54,10 +57,43 @@ class LoanSources:
 
     def prior_snapshot(self, name: str) -> DataFrame:
         """A snapshot as the earlier loads left it, from which the first refresh starts."""
-        stacked = read_table(self.spark, self.source, "prior_snapshots", prior_columns(name))
+        if self._keeps_apart("prior_snapshots"):
+            return self._part("prior_snapshots", name)
+        stacked = read_table(self.spark, self.source, "prior_snapshots", _prior_columns(name))
         return stacked.where(F.col("snapshot_name") == name).drop("snapshot_name")
 
+    def applicant_references(self) -> DataFrame | None:
+        """The referees that applicants gave themselves, if the source names that table."""
+        if isinstance(self.source, str) or "applicant_references" not in self.source:
+            return None
+        self.require("applicant_references")
+        return self.table("applicant_references")
+
+    def require(self, name: str) -> None:
+        """Fail unless the table, or each of its parts, has its declared columns."""
+        parts = STACKED_PARTS[name] if self._keeps_apart(name) else ()
+        for table in [part_table(name, part) for part in parts] or [name]:
+            require_columns(self.spark, self.source, table)
+
+    def require_prior_snapshot(self, name: str) -> None:
+        """Fail unless the earlier loads left all columns of the snapshot."""
+        if self._keeps_apart("prior_snapshots"):
+            require_columns(self.spark, self.source, part_table("prior_snapshots", name))
+        else:
+            require_columns(self.spark, self.source, "prior_snapshots", _prior_columns(name))
+
     @cached_property
     def masters(self) -> Sized:
         """All code lists, measured once for the lookups that would broadcast them."""
         return measure(self.table("masters"))
+
+    def _keeps_apart(self, name: str) -> bool:
+        is_stacked = name in STACKED_PARTS or name == "prior_snapshots"
+        return is_stacked and not isinstance(self.source, str) and name not in self.source
+
+    def _part(self, stacked: str, part: str) -> DataFrame:
+        return read_table(self.spark, self.source, part_table(stacked, part))
+
+
+def _prior_columns(name: str) -> tuple[str, ...]:
+    return ("snapshot_name", "propno", *(f"{name}.{field}" for field in SNAPSHOT_COLUMNS[name]))

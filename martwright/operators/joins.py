@@ -45,10 +45,21 @@ class Sized:
         """Whether the measurement found no rows."""
         return self.max_bytes == 0
 
+    @property
+    def can_be_broadcast(self) -> bool:
+        """Whether the measured size is within the session's limit."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        return self.max_bytes <= int(limit)
+
     def reduced_to(self, rows: DataFrame) -> "Sized":
         """``rows`` under the same bound. They must be neither more nor wider than these rows."""
         return Sized(rows, self.max_bytes)
 
+    def widened_to(self, rows: DataFrame, extra_bytes: int) -> "Sized":
+        """``rows`` that are no more than these, but each up to ``extra_bytes`` wider."""
+        most_rows = self.max_bytes // (_ROW_BYTES + _FIELD_BYTES)
+        return Sized(rows, self.max_bytes + most_rows * extra_bytes)
+
 
 def measure(rows: DataFrame) -> Sized:
     """Add up the size in memory of rows that are cheap to read again, such as a code list.
@@ -74,8 +85,7 @@ def lookup_join(rows: DataFrame, side: Sized, on: Sequence[str], how: str) -> Da
     A side within the broadcast limit is broadcast, so that the large table is not shuffled at all.
     A larger one takes a ``salted_join``.
     """
-    limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    if side.max_bytes <= int(limit):
+    if side.can_be_broadcast:
         return rows.join(F.broadcast(side.rows), list(on), how)
     return salted_join(rows, side.rows, on, how)
 

@@ -1,5 +1,6 @@
 """Catch up missed refreshes, one published version per missed run."""
 
+import logging
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -11,6 +12,8 @@ from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import target_or_scratch
 
+log = logging.getLogger(__name__)
+
 FIRST_HALF_OF_2024 = tuple(datetime(2024, month, 15, 10) for month in range(1, 7))
 
 
@@ -19,13 +22,16 @@ def backfill(
 ) -> DataFrame:
     """Refresh ``snapshot`` once per run time, each on the stored result of the run before.
 
-    Run times up to that of the published version are skipped, so a stopped backfill goes on where
-    it was when it is called again.
+    Only run times that a version of the table records are skipped, so a stopped backfill goes on
+    where it was. A missed run is caught up even after later ones, since its month's prospects
+    belong to no other run.
     """
     table = PublishedTable(spark, target, snapshot.name)
-    reached = table.notes().get("run_time")
-    for run_time in sorted(map(as_utc, run_times)):
-        if not reached or run_time > datetime.fromisoformat(reached):
+    published = {table.notes(number).get("run_time") for number in range(1, table.version() + 1)}
+    for run_time in sorted(set(map(as_utc, run_times))):
+        if run_time.isoformat() in published:
+            log.info("the %s run of %s is published already", snapshot.name, run_time)
+        else:
             RefreshRun(spark, source, target, run_time).refresh(snapshot)
     return table.read()
 

@@ -1,6 +1,7 @@
 """The shop from end to end: load the CSV files, build views and marts, then test them."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,11 @@ from martwright.functions.money import total
 from martwright.operators.aggregates import stack
 from martwright.plans.builds import Model, build_models
 from martwright.quality.data_tests import run_tests
-from martwright.shop.marts import build_customers, build_orders
+from martwright.shop.marts import build_customers, build_orders, publish_mart
 from martwright.shop.quality import SHOP_TESTS
 from martwright.shop.seeds import SHOP_SEEDS
 from martwright.shop.staging import STAGING_VIEWS
 from martwright.sources.files import child
-from martwright.sources.published import PublishedTable
 from martwright.sources.seeds import load_seed
 from martwright.sources.tables import publish_view
 
@@ -27,11 +27,11 @@ _DOLLAR_COLUMNS = {
 }
 
 
-def seed_models(spark: SparkSession, seeds: str, target: str) -> list[Model]:
+def seed_models(spark: SparkSession, seeds: str, target: str, multiline: bool) -> list[Model]:
     """The raw tables, loaded from ``<seeds>/<table>.csv``, which is a file or a folder of files."""
     return [
         Model(s.name, "seed", partial(load_seed, spark, s, child(seeds, f"{s.name}.csv"), target))
-        for s in SHOP_SEEDS
+        for s in (replace(seed, multiline=multiline) for seed in SHOP_SEEDS)
     ]
 
 
@@ -39,8 +39,7 @@ def mart_models(spark: SparkSession, target: str) -> list[Model]:
     """Both marts, built from the staging views and published in ``target``."""
 
     def mart(name: str, build: Callable[..., DataFrame], *reads: str) -> Model:
-        table = PublishedTable(spark, target, name)
-        return Model(name, "table", lambda *views: table.publish(build(*views)), reads)
+        return Model(name, "table", lambda *views: publish_mart(build(*views), target, name), reads)
 
     return [
         mart("customers", build_customers, "stg_customers", "stg_orders", "stg_payments"),
@@ -48,16 +47,17 @@ def mart_models(spark: SparkSession, target: str) -> list[Model]:
     ]
 
 
-def build_shop(spark: SparkSession, seeds: str, target: str) -> DataFrame:
+def build_shop(spark: SparkSession, seeds: str, target: str, multiline: bool = True) -> DataFrame:
     """Build and test the shop from the CSV files in ``seeds``, and report on each relation.
 
-    Failed data tests are counted in the report and leave the tables in place.
+    Failed data tests are counted in the report and leave the tables in place. Without
+    ``multiline``, no field may hold a line break, and a large file is read by many tasks.
     """
     views = [
         Model(view, "view", partial(_stage, view), (raw,))
         for view, (raw, _) in STAGING_VIEWS.items()
     ]
-    models = [*seed_models(spark, seeds, target), *views, *mart_models(spark, target)]
+    models = [*seed_models(spark, seeds, target, multiline), *views, *mart_models(spark, target)]
     build = build_models(spark, models)
     build.raise_failures()
 

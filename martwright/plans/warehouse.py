@@ -12,8 +12,11 @@ from martwright.loans.sources import DEFAULT_RUN_TIME
 from martwright.operators.aggregates import stack
 from martwright.plans.builds import Model, build_models
 from martwright.plans.shop import mart_models
-from martwright.shop.staging import STAGING_VIEWS, read_staged
-from martwright.sources.tables import publish_view, require_columns
+from martwright.quality.columns import database_contents
+from martwright.shop.staging import STAGING_VIEWS, publish_staged
+from martwright.sources.catalog import create_database
+from martwright.sources.scratch import scratch_database
+from martwright.sources.tables import require_columns
 
 
 def warehouse_models(
@@ -25,7 +28,7 @@ def warehouse_models(
     def stage(view: str) -> DataFrame:
         raw_table, _ = STAGING_VIEWS[view]
         require_columns(spark, source, raw_table)
-        return publish_view(read_staged(spark, source, view), view)
+        return publish_staged(spark, source, run.target, view)
 
     def refresh(snapshot: Snapshot) -> DataFrame:
         run.require_sources(snapshot)
@@ -54,6 +57,26 @@ def run_all_models(
     return stack(_contents(model, build.published[model.name]) for model in models)
 
 
+def catalog_publish(
+    spark: SparkSession,
+    source: str,
+    database: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    runs: int = 2,
+) -> DataFrame:
+    """Set the warehouse up in a catalog database, and list the columns that readers find there.
+
+    The second run starts from the snapshots that the first published in the database, and so shows
+    that nightly runs will work there. Without a ``database``, one is made in the scratch folder.
+    """
+    database = database or scratch_database(spark)
+    target = create_database(spark, database)
+    for _ in range(runs):
+        build = build_models(spark, warehouse_models(spark, source, target, run_time))
+        build.raise_failures()
+    return database_contents(spark, database, build.published)
+
+
 def _contents(model: Model, rows: DataFrame) -> DataFrame:
     return rows.agg(
         F.lit(model.name).alias("model"),

@@ -2,10 +2,10 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.aggregates import aggregate_to_rows
+from martwright.operators.aggregates import aggregate_to_rows, stack
 from martwright.operators.sketches import distinct_sketch
 
 
@@ -40,6 +40,29 @@ def column_catalog(model: str, rows: DataFrame) -> DataFrame:
     return aggregate_to_rows(rows, lines)
 
 
+def database_contents(spark: SparkSession, database: str, models: Collection[str]) -> DataFrame:
+    """One row per column of the ``models``: what the catalog says of it, and its fill."""
+    contents = []
+    for model in models:
+        name = f"{database}.{model}"
+        entry, rows = spark.catalog.getTable(name), spark.table(name)
+        lines = [
+            {
+                "model": F.lit(model),
+                "kind": F.lit("view" if entry.tableType == "VIEW" else "table"),
+                "model_description": F.lit(entry.description or None).cast("string"),
+                "column_name": F.lit(column.name),
+                "column_position": F.lit(position),
+                "data_type": F.lit(column.dataType.simpleString()),
+                "column_description": F.lit(column.metadata.get("comment")).cast("string"),
+                **_fill(column.name),
+            }
+            for position, column in enumerate(rows.schema, 1)
+        ]
+        contents.append(aggregate_to_rows(rows, lines))
+    return stack(contents)
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column with its fill and estimated distinct values, from a single scan."""
     lines = [

@@ -16,6 +16,11 @@ from martwright.shop.staging import read_staged, stage_customers, stage_orders,
 from martwright.shop.vocabulary import PAYMENT_METHODS, STATUS_MEANINGS
 from martwright.sources.published import PublishedTable
 
+MART_DESCRIPTIONS = {
+    "customers": "One row for each customer, with the dates, number and value of their orders.",
+    "orders": "One row for each order, with what was paid on it by each method and in all.",
+}
+
 CUSTOMER_COLUMNS = {
     "customer_id": "Identifies the customer; the table has one row for each.",
     "first_name": "Given name, as the customer entered it. Personal data.",
@@ -111,6 +116,12 @@ def read_customers(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def publish_mart(rows: DataFrame, target: str | None, name: str) -> DataFrame:
+    """Replace the mart ``name``. A catalog keeps the descriptions of the table and its columns."""
+    table = PublishedTable(rows.sparkSession, target, name)
+    return table.publish(rows, description=MART_DESCRIPTIONS[name])
+
+
 def orders_mart(
     spark: SparkSession,
     source: str,
@@ -119,7 +130,7 @@ def orders_mart(
 ) -> DataFrame:
     """Publish the table ``orders``: every order with its amount per payment method and in all."""
     rows = build_orders(stage_orders(spark, source), stage_payments(spark, source), methods)
-    return PublishedTable(spark, target, "orders").publish(rows)
+    return publish_mart(rows, target, "orders")
 
 
 def customers_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -127,4 +138,4 @@ def customers_mart(spark: SparkSession, source: str, target: str | None = None)
     rows = build_customers(
         stage_customers(spark, source), stage_orders(spark, source), stage_payments(spark, source)
     )
-    return PublishedTable(spark, target, "customers").publish(rows)
+    return publish_mart(rows, target, "customers")

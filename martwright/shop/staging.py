@@ -3,18 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.money import MONEY, dollars, whole_dollars
-from martwright.sources.tables import publish_view, read_table
+from martwright.functions.money import MONEY, dollars_sql, whole_dollars
+from martwright.sources.catalog import create_view, database_of
+from martwright.sources.tables import name_in_sql, publish_view, read_table
+
+# Each view's columns as SQL, so that the catalog can keep them too.
+_COLUMNS = {
+    "stg_customers": ("id AS customer_id", "first_name", "last_name"),
+    "stg_orders": ("id AS order_id", "user_id AS customer_id", "order_date", "status"),
+    "stg_payments": (
+        "id AS payment_id",
+        "order_id",
+        "payment_method",
+        f"{dollars_sql('amount')} AS amount",
+    ),
+}
 
 
 def staged_customers(raw_customers: DataFrame) -> DataFrame:
     """customer_id, first_name and last_name."""
-    return raw_customers.selectExpr("id AS customer_id", "first_name", "last_name")
+    return raw_customers.selectExpr(*_COLUMNS["stg_customers"])
 
 
 def staged_orders(raw_orders: DataFrame) -> DataFrame:
     """order_id, customer_id, order_date and status."""
-    return raw_orders.selectExpr("id AS order_id", "user_id AS customer_id", "order_date", "status")
+    return raw_orders.selectExpr(*_COLUMNS["stg_orders"])
 
 
 def staged_payments(raw_payments: DataFrame, drop_cents: bool = False) -> DataFrame:
@@ -22,11 +35,10 @@ def staged_payments(raw_payments: DataFrame, drop_cents: bool = False) -> DataFr
 
     ``drop_cents`` reproduces a warehouse that divides integers, for comparisons with its marts.
     """
-    cents = F.col("amount")
-    amount = whole_dollars(cents).cast(MONEY) if drop_cents else dollars(cents)
-    return raw_payments.select(
-        F.col("id").alias("payment_id"), "order_id", "payment_method", amount.alias("amount")
-    )
+    *others, amount = map(F.expr, _COLUMNS["stg_payments"])
+    if drop_cents:
+        amount = whole_dollars(F.col("amount")).cast(MONEY).alias("amount")
+    return raw_payments.select(*others, amount)
 
 
 # Each view with the raw table that it reads and the function that stages it.
@@ -43,6 +55,15 @@ def read_staged(spark: SparkSession, source: str, view: str) -> DataFrame:
     return stage(read_table(spark, source, raw_table))
 
 
+def publish_staged(spark: SparkSession, source: str, target: str, view: str) -> DataFrame:
+    """Publish a staging view: for good if the target is a database, or else for the session."""
+    if database := database_of(target):
+        raw_table, _ = STAGING_VIEWS[view]
+        query = f"SELECT {', '.join(_COLUMNS[view])} FROM {name_in_sql(source, raw_table)}"
+        return create_view(spark, f"{database}.{view}", query)
+    return publish_view(read_staged(spark, source, view), view)
+
+
 def stage_customers(spark: SparkSession, source: str) -> DataFrame:
     """Publish the raw customers as the view ``stg_customers``."""
     return publish_view(read_staged(spark, source, "stg_customers"), "stg_customers")

@@ -21,6 +21,21 @@ def folder_bytes(context: SparkContext, folder: str) -> int:
     return _file_system(context, folder).getContentSummary(_path(context, folder)).getLength()
 
 
+def subfolders(context: SparkContext, folder: str) -> list[str]:
+    """The names of the folders in ``folder``."""
+    entries = _file_system(context, folder).listStatus(_path(context, folder))
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def read_json(context: SparkContext, file: str) -> dict:
+    """The content of a small JSON file."""
+    stream = _file_system(context, file).open(_path(context, file))
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
 def write_new_file(context: SparkContext, file: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
     stream = _file_system(context, file).create(_path(context, file), False)
@@ -68,11 +83,7 @@ class Journal:
 
     def read(self, number: int) -> dict:
         """The record of that number."""
-        stream = self._files.open(self._record(number))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return read_json(self._context, self._record(number).toString())
 
     def write(self, number: int, record: dict) -> None:
         """Add a record under a number that is not taken: write it aside, then rename it."""

@@ -7,33 +7,39 @@ record name the folders that make up the new version::
     <table>/data/<random name>/          Parquet files, never changed or removed
     <table>/versions/000000000003.json   schema, folders and notes of version 3
 
-A merge writes just the changed keys, and a read takes each key from the newest folder that has it.
+Those folders hold just the table's rows, so a read is a plain scan and the writer pays for a merge.
+A large merged table is kept in buckets by key, of which a merge rewrites only those that it
+touches. In a ``catalog:<database>``, a version is one folder and the catalog's table points at it.
 A table has one writer at a time and any number of readers.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.aggregates import stack
-from martwright.operators.joins import lookup_join, measure
-from martwright.sources.files import Journal, child, folder_bytes
-from martwright.sources.scratch import target_or_scratch
+from martwright.operators.joins import Sized, lookup_join, measure
+from martwright.sources.catalog import database_of, folder_of, point_table_at
+from martwright.sources.files import Journal, child, folder_bytes, subfolders
+from martwright.sources.scratch import materialize, releases_scratch, target_or_scratch
 
 Notes = Mapping[str, object]
 
 # Sees the rows of a written but unpublished version, and raises to hold it back.
 Audit = Callable[[DataFrame], None]
 
-# A version that would have more folders than this is compacted as it is published.
-MAX_FOLDERS = 12
+# The size of a bucket's files. A table is dealt out anew once it has grown to twice that.
+BUCKET_SETTING = "spark.martwright.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 128 << 20
 
-# Marks a row that stands for the removal of its key.
-_REMOVED = "_removed"
+# Appended folders, and the files of a bucket, are united when they become more than this.
+MAX_PARTS = 12
+
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -43,61 +49,101 @@ class _Version:
     key: list[str]
     folders: list[str]
     notes: dict
+    buckets: int = 1
+    size: int = 0
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
 
 
 class PublishedTable:
-    """The table ``name`` in the folder ``target``, or in a new scratch folder if that is None."""
+    """The table ``name`` in a folder or ``catalog:<database>``; for None, in a scratch folder."""
 
     def __init__(self, spark: SparkSession, target: str | None, name: str):
         self.spark = spark
         self.name = name
-        self.path = child(target_or_scratch(spark, target), name)
+        self.path = child(folder_of(spark, target_or_scratch(spark, target)), name)
+        self._database = database_of(target)
         self._journal = Journal(spark.sparkContext, child(self.path, "versions"))
 
     def version(self) -> int:
         """The number of the current version, 0 if the table was never published."""
         return self._journal.last_number()
 
-    def notes(self) -> Notes:
-        """What the publishing jobs noted with the current version, such as their run time."""
-        number = self.version()
+    def notes(self, version: int | None = None) -> Notes:
+        """What the publishing jobs noted with a version, such as their run time."""
+        number = version or self.version()
         return self._journal.read(number)["notes"] if number else {}
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
-        return self._visible_rows(self._load(version))
-
-    def publish(
-        self, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None
-    ) -> DataFrame:
-        """Replace the whole table and its notes, and return the published rows."""
-        number = self.version() + 1
-        schema = rows.schema.toNullable().jsonValue()
-        version = _Version(number, schema, [], [self._write(rows)], dict(notes or {}))
-        self._commit(version, audit)
-        return self._visible_rows(version)
+        loaded = self._load(version)
+        return self._scan(loaded, loaded.folders)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._merge(rows, [], notes)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
-        """Let ``rows`` replace the stored rows of their keys. A null key replaces nothing."""
-        self._merge(rows, list(key), notes)
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """At least the rows of ``keys``: their buckets if the table is kept by that key, or all."""
+        current = self._load()
+        return self._scan(current, self._folders_of(current, keys))
 
-    def replace_keys(
+    def publish(
         self,
-        keys: DataFrame,
         rows: DataFrame,
         notes: Notes | None = None,
         audit: Audit | None = None,
-    ) -> None:
-        """Remove the stored rows of ``keys`` and upsert ``rows`` by the same key, in one step."""
-        self._merge(rows, keys.columns, notes, removed=keys, audit=audit)
+        description: str | None = None,
+    ) -> DataFrame:
+        """Replace the whole table and its notes, and return the published rows."""
+        number, schema = self.version() + 1, rows.schema.toNullable().jsonValue()
+        version = _Version(number, schema, [], self._write(rows), dict(notes or {}))
+        return self._commit(version, audit, description)
+
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Add ``rows``, fitted to the table's columns by name, and return the table."""
+        version = replace(self._next(notes), key=[], buckets=1)
+        kept = [] if self._database else version.folders
+        if len(kept) >= MAX_PARTS:
+            # A folder stays if it outweighs all later ones, so a row is rewritten only a few times.
+            sizes = [self._bytes([folder]) for folder in kept]
+            kept = [f for n, f in enumerate(kept[:-2]) if sizes[n] > sum(sizes[n + 1 :])]
+        united = self._scan(version, [folder for folder in version.folders if folder not in kept])
+        written = self._write(united.union(_fitted(rows, united)))
+        return self._commit(replace(version, folders=[*kept, *written]))
+
+    @releases_scratch
+    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> DataFrame:
+        """Let ``rows`` replace the stored rows of their keys, and return the table."""
+        stored = materialize(rows)
+        return self.replace_keys(measure(stored.select(*key)), stored, notes)
+
+    def replace_keys(
+        self, keys: Sized, rows: DataFrame, notes: Notes | None = None, audit: Audit | None = None
+    ) -> DataFrame:
+        """Remove the stored rows of ``keys`` and add ``rows`` in one step, and return the table.
+
+        A null key removes nothing. ``rows`` are fitted to the table's columns by name.
+        """
+        version, key = self._next(notes), keys.rows.columns
+        if version.key and version.key != key:
+            raise ValueError(f"table {self.name} is merged by {version.key}, not by {key}")
+        size = version.size if version.buckets > 1 else self._bytes(version.folders)
+        needed = size / int(self.spark.conf.get(BUCKET_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        outgrown = needed > 2 * version.buckets and not self._database
+        touched = version.folders if outgrown else self._folders_of(version, keys.rows)
+        buckets = math.ceil(needed) if outgrown else version.buckets
+        version = replace(version, key=key, buckets=buckets)
+
+        stored = self._scan(version, touched)
+        parts = _fitted(lookup_join(stored, keys, key, "left_anti"), stored), _fitted(rows, stored)
+        scattered = len(stored.inputFiles()) > MAX_PARTS * len(touched) * max(needed / buckets, 1)
+        written = self._write(_laid_out(version, *parts, deal_all=outgrown or scattered))
+        if buckets > 1:
+            version = replace(version, size=size - self._bytes(touched) + self._bytes(written))
+        untouched = sorted(set(version.folders).difference(touched))
+        return self._commit(replace(version, folders=[*untouched, *written]), audit)
 
     def compact(self) -> DataFrame:
-        """Publish the same rows as one folder, which spares readers the work of applying merges."""
-        return self.publish(self.read(), self.notes())
+        """Publish the same rows as one folder of evenly sized files."""
+        return self.publish(self.read().hint("rebalance"), self.notes())
 
     def superseded_folders(self, versions_to_keep: int) -> list[str]:
         """The folders that only older versions use, for the storage's retention job to remove."""
@@ -105,47 +151,29 @@ class PublishedTable:
         superseded = set().union(*used).difference(*used[-max(versions_to_keep, 1) :])
         return [self._data_path(folder) for folder in sorted(superseded)]
 
-    def _merge(
-        self,
-        rows: DataFrame,
-        key: list[str],
-        notes: Notes | None,
-        removed: DataFrame | None = None,
-        audit: Audit | None = None,
-    ) -> None:
-        """Publish one more folder. ``rows`` are fitted to the table's columns by name."""
-        current = self._load()
-        if len(current.folders) > 1 and key != current.key:
-            raise ValueError(f"table {self.name} is merged by {current.key}, not by {key}")
-        schema = StructType.fromJson(current.schema)
-        change = rows.select(*schema.names).to(schema)
-        if removed is not None:
-            change = stack([change, removed.withColumn(_REMOVED, F.lit(True))])
-        version = replace(
-            current,
-            number=current.number + 1,
-            key=key,
-            folders=[*current.folders, self._write(change)],
-            notes={**current.notes, **(notes or {})},
-        )
-        self._commit(self._compacted(version), audit)
-
-    def _compacted(self, version: _Version) -> _Version:
-        """Unite the changes in one folder; rewrite the first only when they rival it in size."""
-        if len(version.folders) <= MAX_FOLDERS:
-            return version
-        first, *changes = version.folders
-        context = self.spark.sparkContext
-        sizes = [folder_bytes(context, self._data_path(folder)) for folder in version.folders]
-        if 2 * sum(sizes[1:]) >= sizes[0]:
-            return replace(version, folders=[self._write(self._visible_rows(version))])
-        united = self._newest_rows(replace(version, folders=changes))
-        return replace(version, folders=[first, self._write(united)])
-
-    def _commit(self, version: _Version, audit: Audit | None) -> None:
+    def _folders_of(self, version: _Version, keys: DataFrame) -> list[str]:
+        if version.buckets == 1 or version.key != keys.columns:
+            return version.folders
+        typed = _fitted(keys, self._scan(version, []).select(*version.key))
+        names = {f"{_BUCKET}={n}" for (n,) in typed.select(version.bucket()).distinct().collect()}
+        return [folder for folder in version.folders if folder.partition("/")[2] in names]
+
+    def _commit(
+        self, version: _Version, audit: Audit | None = None, description: str | None = None
+    ) -> DataFrame:
+        rows = self._scan(version, version.folders)
         if audit:
-            audit(self._visible_rows(version))
+            audit(rows)
+        if self._database:
+            [folder] = map(self._data_path, version.folders)
+            name = f"{self._database}.{self.name}"
+            point_table_at(self.spark, name, folder, rows.schema, description)
         self._journal.write(version.number, asdict(version))
+        return rows
+
+    def _next(self, notes: Notes | None) -> _Version:
+        current = self._load()
+        return replace(current, number=current.number + 1, notes={**current.notes, **(notes or {})})
 
     def _load(self, number: int | None = None) -> _Version:
         current = self.version()
@@ -153,37 +181,41 @@ class PublishedTable:
             raise FileNotFoundError(f"no table has been published at {self.path}")
         if number is not None and not 1 <= number <= current:
             raise FileNotFoundError(f"table {self.name} has versions 1 to {current}, not {number}")
-        return _Version(**self._journal.read(number or current))
+        version = _Version(**self._journal.read(number or current))
+        if version.key and version.buckets == 1 and len(version.folders) > 1:
+            raise ValueError(f"table {self.name} has merges that release 0.1 must compact first")
+        return version
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write one new folder, or one for each bucket if ``rows`` have that column."""
         folder = uuid4().hex
-        rows.write.parquet(self._data_path(folder))
-        return folder
-
-    def _visible_rows(self, version: _Version) -> DataFrame:
-        if len(version.folders) == 1 or not version.key:
-            return self._scan(StructType.fromJson(version.schema), *version.folders)
-        return self._newest_rows(version).where(F.isnull(_REMOVED)).drop(_REMOVED)
-
-    def _newest_rows(self, version: _Version) -> DataFrame:
-        """Each key's rows and removal marker from the newest folder that has the key."""
-        schema = StructType.fromJson(version.schema).add(_REMOVED, "boolean")
-        if not version.key:
-            return self._scan(schema, *version.folders)
-        first, *changes = (
-            self._scan(schema, folder).withColumn("_place", F.lit(place))
-            for place, folder in enumerate(version.folders)
-        )
-        changed = measure(stack(changes).select(*version.key, "_place"))
-        newest = changed.rows.groupBy(*version.key).agg(F.max("_place").alias("_newest"))
-        return (
-            lookup_join(stack([first, *changes]), changed.reduced_to(newest), version.key, "left")
-            .where("_newest IS NULL OR _newest = _place")
-            .select(*schema.names)
-        )
-
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._data_path, folders))
+        path = self._data_path(folder)
+        if _BUCKET not in rows.columns:
+            rows.write.parquet(path)
+            return [folder]
+        rows.write.partitionBy(_BUCKET).parquet(path)
+        return [child(folder, name) for name in subfolders(self.spark.sparkContext, path)]
+
+    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*map(self._data_path, folders))
+
+    def _bytes(self, folders: Sequence[str]) -> int:
+        return sum(folder_bytes(self.spark.sparkContext, self._data_path(f)) for f in folders)
 
     def _data_path(self, folder: str) -> str:
         return child(self.path, "data", folder)
+
+
+def _fitted(rows: DataFrame, like: DataFrame) -> DataFrame:
+    return rows.select(*like.columns).to(like.schema)
+
+
+def _laid_out(version: _Version, carried: DataFrame, new: DataFrame, deal_all: bool) -> DataFrame:
+    """The rows to write. Carried ones lie in their buckets already and are as a rule not moved."""
+    by = [_BUCKET] if version.buckets > 1 else []
+    if by:
+        carried, new = (rows.withColumn(_BUCKET, version.bucket()) for rows in (carried, new))
+    if deal_all:
+        return carried.union(new).hint("rebalance", *by)
+    return carried.union(new.hint("rebalance", *by) if by else new)

@@ -203,3 +203,51 @@ TABLE_COLUMNS: dict[str, Columns] = {
         **{name: f"struct<{ddl(columns)}>" for name, columns in SNAPSHOT_COLUMNS.items()},
     },
 }
+
+_PLACE = ("state_code", "code", "description", "changed_at")
+
+# The warehouse tables that a stacked table holds, each with its own columns. A source may have them
+# as separate tables instead, named after the stacked one's first column: feed_list, master_city.
+STACKED_PARTS = {
+    "proposal_feeds": {
+        "list": ("propno",),
+        "enquiry": ("propno", "enquiry_completed_date"),
+        "bureau_enquiry": ("propno", "enquiry_completed_date"),
+        "details": ("propno", "source_from"),
+        "bureau_details": ("propno", "source_from"),
+    },
+    "masters": {
+        "reason": ("code", "description", "type_code"),
+        "condition": ("code", "description", "system_name", "type_code"),
+        "deviation": ("code", "description"),
+        "user": ("code", "description"),
+        "employee": ("emp_no", "description"),
+        "city": _PLACE,
+        "taluk": _PLACE,
+        "town": (*_PLACE, "taluk_code"),
+    },
+}
+
+
+def part_table(stacked: str, part: str) -> str:
+    """The name of a part of a stacked table, where a source keeps it by itself."""
+    label = next(iter(TABLE_COLUMNS[stacked]))
+    return f"{label.removesuffix('_name')}_{part}"
+
+
+DECLARED_COLUMNS: dict[str, Columns] = {
+    **TABLE_COLUMNS,
+    **{
+        part_table(stacked, part): {name: TABLE_COLUMNS[stacked][name] for name in names}
+        for stacked, parts in STACKED_PARTS.items()
+        for part, names in parts.items()
+    },
+    **{
+        part_table("prior_snapshots", name): {"propno": "string", **columns}
+        for name, columns in SNAPSHOT_COLUMNS.items()
+    },
+    "applicant_references": {
+        name: TABLE_COLUMNS["bureau_references"][name]
+        for name in ("sz_application_no", "sz_ref_type", "i_srl_no")
+    },
+}

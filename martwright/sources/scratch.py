@@ -10,10 +10,12 @@ from contextvars import ContextVar
 from functools import cache, wraps
 from pathlib import Path
 from typing import ParamSpec
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import is_local
+from martwright.sources.catalog import create_database
 from martwright.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,6 +33,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _own_folder(spark).new_path(label)
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """The name of a new database of the catalog, whose files lie in a scratch folder."""
+    name = f"scratch_{uuid4().hex}"
+    create_database(spark, name, scratch_folder(spark, "database"))
+    return name
+
+
 def target_or_scratch(spark: SparkSession, target: str | None) -> str:
     """The folder to publish in: ``target``, or a new scratch folder if that is None."""
     if target == "":

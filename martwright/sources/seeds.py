@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.sources.published import PublishedTable
 from martwright.sources.schemas import Columns, ddl
@@ -30,6 +31,7 @@ class Seed:
 
     name: str
     columns: Columns
+    # The line end with which the table is exported. Either is accepted when it is read.
     line_end: str = "\n"
     multiline: bool = True
 
@@ -38,9 +40,16 @@ def read_seed(spark: SparkSession, seed: Seed, path: str) -> DataFrame:
     """Read a file or a folder of files. An empty field is null; all else comes back unchanged.
 
     Reading fails at a header that names other columns and at a line that does not fit their types.
+    Each file may end its lines with LF or CRLF. A carriage return at the very end of a line's last
+    field is taken for a part of the line end. In a ``multiline`` file whose header ends with CRLF,
+    a lone LF ends no line, so two lines that are joined by one fail the load.
     """
     reader = spark.read.schema(ddl(seed.columns)).options(**_STRICT_CSV)
-    return reader.csv(path, lineSep=seed.line_end, multiLine=seed.multiline)
+    rows = reader.csv(path, multiLine=seed.multiline)
+    last, kind = rows.dtypes[-1]
+    if kind != "string":
+        return rows
+    return rows.withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
 
 
 def load_seed(spark: SparkSession, seed: Seed, path: str, target: str | None = None) -> DataFrame:

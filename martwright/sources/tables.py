@@ -1,17 +1,20 @@
 """Source tables, and views over them.
 
-A *source* is either a folder that holds one ``<table>.parquet`` for each table, on any file system
-that Spark reads, or ``catalog:<database>`` for tables of the session's catalog.
+A *source* is a folder that holds one ``<table>.parquet`` for each table, on any file system that
+Spark reads, or ``catalog:<database>`` for tables of the session's catalog. It may also be a mapping
+that names each table by itself: as a Parquet path, ``catalog:<database>.<table>`` or a DataFrame.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.catalog import database_of
 from martwright.sources.files import child
-from martwright.sources.schemas import TABLE_COLUMNS, ddl
+from martwright.sources.schemas import DECLARED_COLUMNS, ddl
 
-CATALOG_PREFIX = "catalog:"
+Source = str | Mapping[str, str | DataFrame]
 
 
 class MissingColumnsError(ValueError):
@@ -19,23 +22,38 @@ class MissingColumnsError(ValueError):
 
 
 def read_table(
-    spark: SparkSession, source: str, table: str, columns: tuple[str, ...] = ()
+    spark: SparkSession, source: Source, table: str, columns: tuple[str, ...] = ()
 ) -> DataFrame:
     """Read ``columns`` of a source table, by default all the declared ones.
 
     Files are read under the declared schema, which saves a Spark job for each read but would turn
     a missing column into nulls. So a session's first read of them checks that they exist.
     """
-    if source.startswith(CATALOG_PREFIX):
-        rows = read_as_stored(spark, source, table)
+    place = _place(source, table)
+    if isinstance(place, str) and not database_of(place):
+        _require_columns_once(spark, place, table, columns)
+        rows = spark.read.schema(ddl(DECLARED_COLUMNS[table])).parquet(place)
     else:
-        _require_columns_once(spark, source, table, columns)
-        rows = spark.read.schema(ddl(TABLE_COLUMNS[table])).parquet(_file(source, table))
-    return rows.selectExpr(*(columns or TABLE_COLUMNS[table]))
+        rows = read_as_stored(spark, source, table)
+    return rows.selectExpr(*(columns or DECLARED_COLUMNS[table]))
+
+
+def read_as_stored(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """A table of the source with whatever columns it has, declared or not."""
+    place = _place(source, table)
+    if not isinstance(place, str):
+        return place
+    return spark.table(name) if (name := database_of(place)) else spark.read.parquet(place)
+
+
+def name_in_sql(source: Source, table: str) -> str:
+    """How a SQL statement in any session refers to a stored table of the source."""
+    place = _place(source, table)
+    return database_of(place) or f"parquet.`{place}`"
 
 
 def require_columns(
-    spark: SparkSession, source: str, table: str, columns: tuple[str, ...] = ()
+    spark: SparkSession, source: Source, table: str, columns: Sequence[str] = ()
 ) -> None:
     """Fail unless the stored table has ``columns``, by default all the declared ones.
 
@@ -46,26 +64,27 @@ def require_columns(
         stored.add(column.name.lower())
         fields = getattr(column.dataType, "names", ())
         stored.update(f"{column.name}.{field}".lower() for field in fields)
-    missing = [name for name in columns or TABLE_COLUMNS[table] if name not in stored]
+    missing = [name for name in columns or DECLARED_COLUMNS[table] if name not in stored]
     if missing:
         raise MissingColumnsError(f"source table {table} lacks {', '.join(missing)}")
 
 
-_require_columns_once = lru_cache(require_columns)
-
-
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish ``rows`` as a view of the session, which stores nothing, and return the view."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
 
 
-def read_as_stored(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """A table of the source with whatever columns it has, declared or not."""
-    if source.startswith(CATALOG_PREFIX):
-        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
-    return spark.read.parquet(_file(source, table))
+@lru_cache
+def _require_columns_once(
+    spark: SparkSession, path: str, table: str, columns: tuple[str, ...]
+) -> None:
+    require_columns(spark, {table: path}, table, columns)
 
 
-def _file(source: str, table: str) -> str:
-    return child(source, f"{table}.parquet")
+def _place(source: Source, table: str) -> str | DataFrame:
+    if isinstance(source, str):
+        return f"{source}.{table}" if database_of(source) else child(source, f"{table}.parquet")
+    if table not in source:
+        raise ValueError(f"the source does not name the table {table}")
+    return source[table]

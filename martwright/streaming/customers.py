@@ -39,8 +39,9 @@ def maintain_customers_mart(
 
     def apply(batch: Batch) -> None:
         gains = materialize_sized(_gains_by_customer(batch.rows))
-        if batch.is_new_to(mart):
-            mart.upsert(_credited(mart.read(), gains), ["customer_id"], batch.notes)
+        if batch.is_new_to(mart) and not gains.is_empty:
+            keys = gains.reduced_to(gains.rows.select("customer_id"))
+            mart.replace_keys(keys, _credited(mart.read_around(keys.rows), gains), batch.notes)
 
     if not mart.version():
         customers = read_staged(spark, source, "stg_customers")

@@ -2,7 +2,8 @@
 
 Spark's checkpoint remembers which files made up each batch and replays the last one after a stop.
 Each table notes, in the same atomic step as the change, the last batch that it has taken in, and
-ignores a replay of it. No job sets a watermark: a row counts however late it is.
+ignores a replay of it. It also notes the checkpoint's id, and refuses batches that another
+checkpoint has numbered. No job sets a watermark: a row counts however late it is.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.sources.files import child
+from martwright.sources.files import child, read_json
 from martwright.sources.published import Notes, PublishedTable
 from martwright.sources.schemas import TABLE_COLUMNS, ddl
 
@@ -26,6 +27,10 @@ _STATE_DEFAULTS = {
 }
 
 
+class ForeignCheckpointError(RuntimeError):
+    """A table was fed under another checkpoint, so nothing says which deliveries it holds."""
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """A folder in which the Parquet files of one source table arrive."""
@@ -47,17 +52,24 @@ class Batch:
     """One batch of the stream ``job``."""
 
     job: str
+    checkpoint_id: str
     number: int
     rows: DataFrame
 
     @property
     def notes(self) -> Notes:
         """What a table notes when it takes this batch in."""
-        return {f"{self.job}_batch": self.number}
+        return {f"{self.job}_batch": self.number, f"{self.job}_checkpoint": self.checkpoint_id}
 
     def is_new_to(self, table: PublishedTable) -> bool:
         """Whether ``table`` has yet to take this batch in."""
-        return table.notes().get(f"{self.job}_batch", -1) < self.number
+        notes = table.notes()
+        if notes.get(f"{self.job}_checkpoint", self.checkpoint_id) != self.checkpoint_id:
+            raise ForeignCheckpointError(
+                f"table {table.name} was fed under another checkpoint of {self.job}: restore that"
+                " one in place of the new one, or stream all deliveries into a new target"
+            )
+        return notes.get(f"{self.job}_batch", -1) < self.number
 
 
 def catch_up(
@@ -68,10 +80,15 @@ def catch_up(
     An aggregated stream hands over the groups that changed, and ``apply`` must read them even in a
     replay, since that is what saves Spark's state. The checkpoint is kept in ``table``'s folder.
     """
+    context, checkpoint = stream.sparkSession.sparkContext, child(table.path, "streams", job)
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        apply(Batch(job, read_json(context, child(checkpoint, "metadata"))["id"], number, rows))
+
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", child(table.path, "streams", job))
-        .foreachBatch(lambda rows, number: apply(Batch(job, number, rows)))
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(apply_batch)
         .trigger(availableNow=True)
     )
     with _state_defaults(stream.sparkSession):
@@ -112,7 +129,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate combines them
-    first; the row is new if the first batch that held it is also the last.
+    first; the row is new if the first batch that held it is also the last. Batches are told apart
+    by the start time that Spark records for each, which is the same again in a replay.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")

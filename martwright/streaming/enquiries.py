@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_start
 from martwright.loans.prospects import FLOWS, OWN_CHANNEL
 from martwright.operators.aggregates import stack, sum_or_zero
+from martwright.operators.joins import materialize_sized
 from martwright.sources.published import PublishedTable
 from martwright.sources.scratch import materialize
 from martwright.streaming.deliveries import (
@@ -67,7 +68,8 @@ def maintain_monthly_prospects(spark: SparkSession, feeds: Deliveries, target: s
         sourced = changed.where("sourced")
         withdrawn = sourced.select(F.explode("months").alias("month_start"), "propno")
         prospects = changed.where("month_start IS NOT NULL").join(sourced, "propno", "left_anti")
-        table.replace_keys(withdrawn, prospects, batch.notes)
+        keys = materialize_sized(withdrawn.union(prospects.select(*withdrawn.columns)))
+        table.replace_keys(keys, prospects, batch.notes)
 
     create_empty(table, published)
     catch_up(standings, "monthly_prospects", table, apply)

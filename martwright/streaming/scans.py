@@ -10,6 +10,9 @@ from martwright.operators.joins import materialize_sized
 from martwright.sources.published import PublishedTable
 from martwright.streaming.deliveries import Batch, Deliveries, catch_up, upsert_groups
 
+# So short a key list also goes to the source's scan as a filter, which lets it skip row groups.
+_MAX_PUSHED_KEY_BYTES = 16 << 10
+
 
 def refresh_listed_scans(
     spark: SparkSession, source: str, feeds: Deliveries, target: str
@@ -19,9 +22,12 @@ def refresh_listed_scans(
     table = run.adopt(SCANS)
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            keys = materialize_sized(batch.rows.distinct())
-            table.replace_keys(keys.rows, run.fresh(SCANS, keys).distinct(), batch.notes)
+        keys = materialize_sized(batch.rows.distinct())
+        if batch.is_new_to(table) and not keys.is_empty:
+            fresh = run.fresh(SCANS, keys)
+            if keys.max_bytes <= _MAX_PUSHED_KEY_BYTES:
+                fresh = fresh.where(fresh.propno.isin([key.propno for key in keys.rows.collect()]))
+            table.replace_keys(keys, fresh, batch.notes)
 
     listed = feeds.read(spark, "proposal_feeds").where("feed = 'list' AND propno IS NOT NULL")
     catch_up(listed.select("propno"), "listed_scans", table, apply)

@@ -1,4 +1,4 @@
-"""Published tables change wholly or not at all, and merges write only what changes."""
+"""Published tables change wholly or not at all, and merges rewrite only their own buckets."""
 
 import random
 from pathlib import Path
@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from martwright.operators.joins import measure
 from martwright.sources import published
 from martwright.sources.files import ConcurrentWriteError
-from martwright.sources.published import PublishedTable
-from tests.support import assert_rows, frame
+from martwright.sources.published import BUCKET_SETTING, PublishedTable
+from tests.support import assert_rows, frame, settings
 
 FIRST = [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]
 
@@ -21,7 +22,7 @@ def pairs(spark):
 
 @pytest.fixture
 def keys(spark):
-    return lambda *names: frame(spark, "k string", [(name,) for name in names])
+    return lambda *names: measure(frame(spark, "k string", [(name,) for name in names]))
 
 
 @pytest.fixture
@@ -76,10 +77,26 @@ def test_merge_inserts_replaces_and_deletes_whole_keys(table, keys, pairs):
     assert table.notes() == {"load": 1, "merge": 1}
 
 
-def test_merge_writes_only_the_changed_rows(spark, table, pairs):
-    before = set(table.read().inputFiles())
-    table.upsert(pairs([("b", 0)]).select("v", "k"), ["k"])
-    assert_rows(spark.read.parquet(*set(table.read().inputFiles()) - before), [("b", 0)])
+def folders(rows):
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
+def test_merge_of_one_key_reads_and_writes_one_bucket(spark, target):
+    table, change = PublishedTable(spark, target, "pairs"), frame(spark, "k int, v int", [(7, 0)])
+    table.publish(spark.range(5000).selectExpr("id AS k", "id AS v"))
+    with settings(spark, {BUCKET_SETTING: "8000"}):
+        before = folders(table.upsert(change.selectExpr("1 AS v", "k"), ["k"]))
+        assert len(folders(table.read_around(change.select("k")))) == 1
+        after = table.upsert(change, ["k"])
+    assert len(before) == len(folders(after)) > 4 and len(folders(after) - before) == 1
+    assert_rows(after, [(k, 0 if k == 7 else k) for k in range(5000)])
+
+
+def test_appended_folders_are_united(table, pairs, monkeypatch):
+    monkeypatch.setattr(published, "MAX_PARTS", 3)
+    for number in range(5):
+        assert len(folders(table.append(pairs([("x", number)])))) <= 3
+    assert_rows(table.read(), [*FIRST, *(("x", number) for number in range(5))])
 
 
 def test_append_keeps_repeated_rows(table, pairs):
@@ -94,30 +111,28 @@ def test_merges_must_agree_on_the_key(table, pairs):
 
 
 @pytest.mark.parametrize("stored_rows", [10, 20_000])
-def test_compaction_changes_no_row(spark, target, monkeypatch, keys, pairs, stored_rows):
-    monkeypatch.setattr(published, "MAX_FOLDERS", 3)
+def test_many_merges_lose_no_row(spark, target, monkeypatch, keys, pairs, stored_rows):
+    monkeypatch.setattr(published, "MAX_PARTS", 1)
     chance = random.Random(stored_rows)
     expected = {f"k{number}": number for number in range(stored_rows)}
     table = PublishedTable(spark, target, "pairs")
-    first_files = set(table.publish(pairs(list(expected.items()))).inputFiles())
+    table.publish(pairs(list(expected.items())))
     for step in range(7):
         gone, *changed = (f"k{number}" for number in chance.sample(range(12), 3))
-        table.replace_keys(keys(gone, *changed), pairs([(key, -step) for key in changed]))
+        with settings(spark, {BUCKET_SETTING: str(60_000 // (1 + step))}):
+            table.replace_keys(keys(gone, *changed), pairs([(key, -step) for key in changed]))
         expected.pop(gone, None)
         expected.update(dict.fromkeys(changed, -step))
-
     assert_rows(table.read(), expected.items())
-    files = set(table.read().inputFiles())
-    assert len({Path(file).parent for file in files}) <= 3
-    assert (first_files <= files) == (stored_rows > 10)
+    assert (len(folders(table.read())) > 6) == (stored_rows > 10)
 
 
 def test_superseded_folders_are_listed_and_left_in_place(table, pairs):
     table.upsert(pairs([("b", 0)]), ["k"])
-    assert table.superseded_folders(versions_to_keep=1) == []
+    assert len(table.superseded_folders(versions_to_keep=1)) == 1
     assert_rows(table.compact(), [*FIRST[:2], ("b", 0), *FIRST[3:]])
     assert table.notes() == {"load": 1}
     superseded = table.superseded_folders(versions_to_keep=1)
     assert len(superseded) == 2
     assert all(Path(folder).is_dir() for folder in superseded)
-    assert table.superseded_folders(versions_to_keep=2) == []
+    assert table.superseded_folders(versions_to_keep=3) == []

@@ -1,6 +1,7 @@
 """Seed files, source tables and the scratch folder."""
 
 import csv
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,8 +12,8 @@ from py4j.protocol import Py4JJavaError
 from martwright.shop.seeds import CUSTOMERS_SEED, ORDERS_SEED, PAYMENTS_SEED
 from martwright.shop.staging import stage_orders
 from martwright.sources.published import PublishedTable
-from martwright.sources.scratch import materialize, scratch_folder
-from martwright.sources.seeds import load_seed
+from martwright.sources.scratch import materialize, releases_scratch, scratch_folder
+from martwright.sources.seeds import load_seed, read_seed
 from martwright.sources.tables import MissingColumnsError, read_table, require_columns
 from tests.support import assert_rows, bag
 
@@ -46,6 +47,15 @@ def test_no_carriage_return_reaches_the_last_column(spark, seed_file, target):
     assert_rows(load_seed(spark, ORDERS_SEED, path, target), expected)
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_each_file_may_have_either_line_end(spark, tmp_path, multiline):
+    for number, (usual, odd) in enumerate([("\n", "\r\n"), ("\r\n", "\r\n"), ("\n", "\n")]):
+        lines = f'id,first_name,last_name{usual}1,a,b{odd}2,a,{odd}3,a,"b,"{odd}4,a,b{usual}'
+        (tmp_path / f"{number}.csv").write_bytes(lines.encode())
+    rows = read_seed(spark, replace(CUSTOMERS_SEED, multiline=multiline), str(tmp_path))
+    assert_rows(rows, [(1, "a", "b"), (2, "a", None), (3, "a", "b,"), (4, "a", "b")] * 3)
+
+
 def test_loading_again_replaces_and_keeps_repeats(spark, seed_file, target):
     path = seed_file("id,order_id,payment_method,amount\n1,1,coupon,-5\n1,1,coupon,-5\n,,,\n")
     load_seed(spark, PAYMENTS_SEED, path, target)
@@ -62,6 +72,7 @@ def test_loading_again_replaces_and_keeps_repeats(spark, seed_file, target):
         f"{ORDERS_HEADER}1,2,2024-01,placed\r\n",
         f"{ORDERS_HEADER}1,2,2024-01-01\r\n",
         f"{ORDERS_HEADER}1,2,2024-01-01,placed,extra\r\n",
+        f"{ORDERS_HEADER}1,2,2024-01-01,placed\n2,2,2024-01-01,placed\r\n",
         "user_id,id,order_date,status\r\n1,2,2024-01-01,placed\r\n",
     ],
 )
@@ -96,6 +107,20 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_job_releases_only_its_own_unused_tables(spark):
+    made = [materialize(spark.range(3))]
+
+    @releases_scratch
+    def job():
+        for _ in range(2):
+            made.append(materialize(made[-1]))
+        return made[-1]
+
+    assert job().count() == 3
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in made]
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_only_local_mode_may_go_without_a_checkpoint_folder(spark, monkeypatch):
     unset = SimpleNamespace(conf={}, sparkContext=spark.sparkContext)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

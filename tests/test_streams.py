@@ -1,6 +1,7 @@
 """Streams end at the batch result, whatever the order of deliveries and wherever they stop."""
 
 import random
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -165,3 +166,14 @@ def test_stream_without_deliveries_publishes_an_empty_table(spark, tmp_path, tar
     totals = maintain_order_payments(spark, Deliveries(str(tmp_path / "nothing")), target)
     assert totals.isEmpty()
     assert totals.columns[:2] == ["order_id", "payments"]
+
+
+def test_table_without_its_checkpoint_refuses_deliveries(spark, deliver, target, tmp_path):
+    maintain_order_payments(spark, deliver("raw_payments", [(1, 10, "coupon", 1)]), target)
+    restored = str(tmp_path / "restored")
+    shutil.copytree(target, restored, ignore=shutil.ignore_patterns("streams"))
+    payments = deliver("raw_payments", [(2, 11, "coupon", 1)])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="another checkpoint"):
+            maintain_order_payments(spark, payments, restored)
+    assert_rows(maintain_order_payments(spark, payments, target), [(10,), (11,)], "order_id")
