@@ -11,11 +11,13 @@ from martwright.loans.document_reports import DOCUMENT_STATUSES
 from martwright.loans.masters import code_list
 from martwright.loans.models import SNAPSHOTS
 from martwright.loans.prospects import FLOWS, prospects
+from martwright.loans.snapshots import RefreshRun
 from martwright.loans.sources import DEFAULT_RUN_TIME, PROPOSAL_COLUMNS, LoanSources
 from martwright.operators.aggregates import aggregate_to_rows, stack, sum_or_zero
 from martwright.operators.sketches import frequent_values
 from martwright.quality.columns import column_profile
 from martwright.quality.data_tests import DataTest, DataTestRun, run_tests
+from martwright.sources.tables import Source
 
 # A proposal with this share of a source's rows dominates the refresh of its snapshot.
 HEAVY_SHARE = 0.01
@@ -61,13 +63,19 @@ def loan_source_test_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def carry_forward_counts(
-    spark: SparkSession, source: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """A dry run: how many rows of each prior snapshot each stage replaces, and how many stay."""
-    sources = LoanSources(spark, source)
-    key_lists = {"listed": sources.feed("list")}
-    key_lists.update((flow, prospects(sources, flow, run_time)) for flow in FLOWS)
-    proposals = _prior_rows_by_proposal(sources, key_lists)
+    """A dry run: how many rows of each snapshot each stage replaces, and how many stay.
+
+    Like the refresh, it reads a snapshot from ``target`` once it has been published there.
+    """
+    run = RefreshRun(spark, source, target, run_time)
+    key_lists = {"listed": run.sources.feed("list")}
+    key_lists.update((flow, prospects(run.sources, flow, run_time)) for flow in FLOWS)
+    proposals = _stored_rows_by_proposal(run, key_lists)
 
     lines = []
     for snapshot in SNAPSHOTS:
@@ -86,11 +94,16 @@ def carry_forward_counts(
     return aggregate_to_rows(proposals, lines)
 
 
-def vanishing_proposals(spark: SparkSession, source: str) -> DataFrame:
-    """Listed proposals that a refresh would erase from a snapshot, as its source lacks them."""
-    sources = LoanSources(spark, source)
-    key_lists = {"listed": sources.feed("list")}
-    key_lists.update((table, sources.transactions(table)) for table in PROPOSAL_COLUMNS)
+def vanishing_proposals(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Listed proposals that a refresh would erase from a snapshot, as its source lacks them.
+
+    Like the refresh, it reads a snapshot from ``target`` once it has been published there.
+    """
+    run = RefreshRun(spark, source, target, DEFAULT_RUN_TIME)
+    key_lists = {"listed": run.sources.feed("list")}
+    key_lists.update((table, run.sources.transactions(table)) for table in PROPOSAL_COLUMNS)
     losses = [
         F.struct(
             F.lit(snapshot.name).alias("snapshot_name"),
@@ -99,7 +112,7 @@ def vanishing_proposals(spark: SparkSession, source: str) -> DataFrame:
         )
         for snapshot in SNAPSHOTS
     ]
-    listed = _prior_rows_by_proposal(sources, key_lists).where("listed")
+    listed = _stored_rows_by_proposal(run, key_lists).where("listed")
     return listed.select(F.inline(F.array(*losses))).where("lost_rows > 0")
 
 
@@ -164,15 +177,18 @@ def approx_scan_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return column_profile(LoanSources(spark, source).table("document_scans"))
 
 
-def _prior_rows_by_proposal(sources: LoanSources, key_lists: dict[str, DataFrame]) -> DataFrame:
-    """Each propno with its rows in each prior snapshot, and a flag per key list that it is in."""
+def _stored_rows_by_proposal(run: RefreshRun, key_lists: dict[str, DataFrame]) -> DataFrame:
+    """Each propno with its rows in each snapshot, and a flag per key list that it is in."""
     entries = [
         keys.where("propno IS NOT NULL").select("propno", F.lit(name).alias("found_in"))
         for name, keys in key_lists.items()
     ]
-    prior = sources.table("prior_snapshots").select("propno", "snapshot_name")
+    stored = [
+        run.current(snapshot).select("propno", F.lit(snapshot.name).alias("snapshot_name"))
+        for snapshot in SNAPSHOTS
+    ]
     return (
-        stack([prior, *entries])
+        stack([*stored, *entries])
         .groupBy("propno")
         .agg(
             *(F.count_if(F.col("snapshot_name") == s.name).alias(s.name) for s in SNAPSHOTS),

@@ -5,6 +5,7 @@ published it in the same atomic step as its rows. So the target alone tells a re
 time applies and which snapshots are finished.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -13,18 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import as_utc
+from martwright.loans.audits import carry_forward_counts, vanishing_proposals
 from martwright.loans.models import SNAPSHOTS
 from martwright.loans.snapshots import RefreshRun
 from martwright.loans.sources import LoanSources
-from martwright.operators.aggregates import stack
+from martwright.operators.aggregates import stack, sum_or_zero
+from martwright.sources.catalog import folder_of
 from martwright.sources.files import Journal, child
 from martwright.sources.published import PublishedTable
+from martwright.sources.tables import Source
+
+log = logging.getLogger(__name__)
 
 # Sees a snapshot's name and its written but unpublished rows, and raises to stop the run there.
 SnapshotAudit = Callable[[str, DataFrame], None]
 
 
-def import_prior_snapshots(spark: SparkSession, source: str, target: str) -> None:
+def import_prior_snapshots(spark: SparkSession, source: Source, target: str) -> None:
     """Publish the source's prior snapshots as they are, where the target has none yet."""
     sources = LoanSources(spark, source)
     for snapshot in SNAPSHOTS:
@@ -35,7 +41,7 @@ def import_prior_snapshots(spark: SparkSession, source: str, target: str) -> Non
 
 def start_refresh(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str,
     run_time: datetime,
     audit: SnapshotAudit | None = None,
@@ -48,7 +54,7 @@ def start_refresh(
 
 
 def restart_refresh(
-    spark: SparkSession, source: str, target: str, audit: SnapshotAudit | None = None
+    spark: SparkSession, source: Source, target: str, audit: SnapshotAudit | None = None
 ) -> None:
     """Finish the last run under its own run time, without rebuilding what it has published."""
     attempts = _attempts(spark, target)
@@ -61,6 +67,42 @@ def restart_refresh(
     _refresh_unfinished(spark, source, target, attempt, audit)
 
 
+def run_night(spark: SparkSession, source: Source, target: str, run_time: datetime) -> DataFrame:
+    """Audit the snapshots as they are published, warn of losses, then refresh all five.
+
+    The listed proposals that the night erases are published first, as ``erased_proposals``. The
+    result, also published as ``night_report``, has for each snapshot its rows before, those carried
+    forward, the proposals and rows erased, and its rows afterwards.
+    """
+    notes = {"run_time": as_utc(run_time).isoformat()}
+    counts = carry_forward_counts(spark, source, target, run_time)
+    erased = PublishedTable(spark, target, "erased_proposals")
+    lost = erased.publish(vanishing_proposals(spark, source, target), notes)
+    if not lost.isEmpty():
+        log.warning("this refresh erases listed proposals; they are named in %s", erased.path)
+    start_refresh(spark, source, target, run_time)
+    report = (
+        stack([counts, lost, snapshot_status(spark, target)])
+        .groupBy("snapshot_name")
+        .agg(
+            *(sum_or_zero(name).alias(name) for name in ("prior_rows", "carried_rows")),
+            F.count("lost_rows").alias("lost_proposals"),
+            sum_or_zero("lost_rows").alias("lost_rows"),
+            sum_or_zero("row_count").alias("published_rows"),
+        )
+    )
+    return PublishedTable(spark, target, "night_report").publish(report, notes)
+
+
+def rows_by_proposal(spark: SparkSession, target: str) -> DataFrame:
+    """How many rows each published snapshot has for each propno, null being one of them."""
+    snapshots = stack(
+        PublishedTable(spark, target, s.name).read().select(F.lit(s.name).alias("name"), "propno")
+        for s in SNAPSHOTS
+    )
+    return snapshots.groupBy("name", "propno").count().toDF("snapshot_name", "propno", "row_count")
+
+
 def snapshot_status(spark: SparkSession, target: str) -> DataFrame:
     """Each snapshot's current version, rows and run time, and the last attempt to publish it."""
     lines = []
@@ -81,11 +123,11 @@ def snapshot_status(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _attempts(spark: SparkSession, target: str) -> Journal:
-    return Journal(spark.sparkContext, child(target, "refresh_attempts"))
+    return Journal(spark.sparkContext, child(folder_of(spark, target), "refresh_attempts"))
 
 
 def _refresh_unfinished(
-    spark: SparkSession, source: str, target: str, attempt: dict, audit: SnapshotAudit | None
+    spark: SparkSession, source: Source, target: str, attempt: dict, audit: SnapshotAudit | None
 ) -> None:
     run = RefreshRun(spark, source, target, datetime.fromisoformat(attempt["run_time"]))
     for snapshot in SNAPSHOTS:

@@ -6,12 +6,14 @@ from graphlib import CycleError
 import pyarrow.parquet as pq
 import pytest
 
+from martwright.loans.scans import document_scan_refresh
 from martwright.plain_sql import plain_sql
 from martwright.plans.backfill import FIRST_HALF_OF_2024, deferral_monthly_backfill
 from martwright.plans.builds import Model, build_models
 from martwright.plans.nightly import (
     import_prior_snapshots,
     restart_refresh,
+    run_night,
     snapshot_status,
     start_refresh,
 )
@@ -99,3 +101,23 @@ def test_stopped_backfill_goes_on_after_the_last_published_run(spark, awkward, t
     caught_up = deferral_monthly_backfill(spark, awkward, target)
     assert PublishedTable(spark, target, "deferral").version() == 6
     assert_matches_sql(caught_up, awkward, plain_sql("deferral_monthly_backfill"))
+
+
+def test_missed_run_is_caught_up_after_a_later_one(spark, make_source, target):
+    march, june = FIRST_HALF_OF_2024[2], FIRST_HALF_OF_2024[5]
+    source = make_source(proposal_feeds=[("enquiry", "P", march)], hold_payments=[("P", 1)])
+    assert deferral_monthly_backfill(spark, source, target, [june]).isEmpty()
+    assert_rows(deferral_monthly_backfill(spark, source, target, [march, june]), [("P",)], "propno")
+    assert PublishedTable(spark, target, "deferral").version() == 2
+
+
+def test_second_night_warns_of_what_it_erases(spark, make_source, target, caplog):
+    listed = [("list", "P"), ("list", "Q")]
+    monday = make_source(proposal_feeds=listed, document_scans=[("P", 1), ("P", 2), ("Q", 3)])
+    tuesday = make_source(proposal_feeds=listed[:1])
+    document_scan_refresh(spark, monday, target)
+    report = run_night(spark, tuesday, target, datetime(2024, 7, 2))
+    others = [(name, 0, 0, 0, 0, 0) for name in UNBROKEN_RUN if name != "scan"]
+    assert_rows(report, [("scan", 3, 1, 1, 2, 1), *others])
+    assert_rows(PublishedTable(spark, target, "erased_proposals").read(), [("scan", "P", 2)])
+    assert "erases listed proposals" in caplog.text
