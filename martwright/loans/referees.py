@@ -10,11 +10,12 @@ from martwright.functions.dates import timestamp
 from martwright.functions.text import full_name
 from martwright.loans.masters import look_up
 from martwright.loans.places import pincode, place_names, with_place_names
+from martwright.loans.prospects import LIST_STAGE
 from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.loans.sources import DEFAULT_RUN_TIME, LoanSources
-from martwright.operators.aggregates import sum_or_zero
+from martwright.operators.aggregates import greatest_per_key, stack, sum_or_zero
 from martwright.operators.joins import Sized, lookup_join, materialize_sized, salted_join
-from martwright.operators.sequences import number_rows, repeat_rows
+from martwright.operators.sequences import number_rows, repeat_rows, running_totals
 
 ADDRESS_NO = "i_address_sr_no"
 
@@ -53,22 +54,29 @@ def referee_rows(due: DataFrame, sources: LoanSources, run_time: datetime) -> Da
     A referee comes once for each combination of: an entry of the proposal in the stage's key list,
     a person in the same slot of the form, a row of their address, and a town of its codes in any
     state. The first two only repeat a row, so they are counted instead of joined, and the copies
-    are made after the lookups.
+    are made last, when a running total has given each row its range of numbers. For prospects, the
+    people in a slot are those of the applicants' own references, where the source has them.
     """
     addresses = sources.table("address_details")
-    located = lookup_join(addresses, _with_copies(due), [ADDRESS_NO], "inner")
+    located = lookup_join(addresses, _with_copies(due, sources), [ADDRESS_NO], "inner")
     placed = with_place_names(located, sources.masters, town_in_any_state=True)
     details = placed.withColumn("pincode", pincode()).selectExpr("stage", "copies", *_DETAILS)
-    return _stamped(_numbered(repeat_rows(details, "copies"), restart_on="stage"), run_time)
+    order = _by_all_columns(details.drop("stage", "copies"))
+    counted = running_totals(details, order, {"last": F.col("copies")}, ["stage"])
+    numbered = repeat_rows(counted, "copies").withColumn("slno", F.expr("last - copies + copy"))
+    return _stamped(numbered, run_time)
 
 
 def single_referee_rows(due: DataFrame, sources: LoanSources, run_time: datetime) -> DataFrame:
-    """Each referee once per distinct address, with the town of its own state, numbered from 1."""
-    addresses = sources.table("address_details").distinct()
-    located = salted_join(_named(due).drop("srl_no").distinct(), addresses, [ADDRESS_NO], "inner")
+    """Each distinct referee once, with the fullest version of their address, numbered from 1."""
+    versions = sources.table("address_details")
+    fields = versions.drop(ADDRESS_NO).columns
+    versions = versions.withColumn("filled", sum(F.isnotnull(name).cast("int") for name in fields))
+    addresses = greatest_per_key(versions, [ADDRESS_NO], ["filled", *fields])
+    located = salted_join(_named(due).distinct(), addresses, [ADDRESS_NO], "left")
     placed = with_place_names(located, sources.masters, town_in_any_state=False)
     details = placed.withColumn("pincode", pincode()).selectExpr(*_DETAILS)
-    return _stamped(_numbered(details.distinct()), run_time)
+    return _stamped(_numbered(details), run_time)
 
 
 REFEREES = Snapshot(
@@ -103,9 +111,11 @@ def referee_full_rebuild(
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Publish the snapshot anew for all proposals, with each referee once per distinct address.
+    """Publish the snapshot anew for all proposals, with one row for each distinct referee.
 
-    Towns are looked up within the address's own state, and ``slno`` is unique in the whole table.
+    A referee whose address is unknown stays, without one. Of an address's versions, the one with
+    the most fields filled counts, and then the greatest. Towns are looked up within the address's
+    own state, and ``slno`` is unique in the whole table.
     """
     return RefreshRun(spark, source, target, run_time).rebuild(SINGLE_REFEREES)
 
@@ -127,7 +137,7 @@ def referee_fanout_forecast(
         .groupBy(ADDRESS_NO)
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("address_rows"))
     )
-    referees = _with_copies(run.due(REFEREES, run.keys(REFEREES))).rows
+    referees = _with_copies(run.due(REFEREES, run.keys(REFEREES)), run.sources).rows
     return (
         salted_join(referees, rows_per_address, [ADDRESS_NO], "left")
         .groupBy("propno", "stage")
@@ -157,26 +167,40 @@ def _named(referees: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _with_copies(due: DataFrame) -> Sized:
+def _with_copies(due: DataFrame, sources: LoanSources) -> Sized:
     """Each distinct person in a complete slot: their source rows as ``referees``, and ``copies``.
 
-    Few slots are shared, so only those are joined back, as a rule by broadcast.
+    Most slots hold one person, so only the others are joined back, as a rule by broadcast.
     """
     named = _named(due, "stage", "entries").where("ref_type IS NOT NULL AND srl_no IS NOT NULL")
     people = materialize_sized(named.groupBy(*named.columns).agg(F.count("*").alias("referees")))
-    in_slot = people.rows.groupBy(*_FORM_SLOT).agg(F.sum("referees").alias("in_slot"))
-    shared_slots = materialize_sized(in_slot.where("in_slot > 1"))
+    in_slot = _people_by_slot(people.rows, sources.applicant_references())
+    unusual_slots = materialize_sized(in_slot.where("in_slot != 1"))
     return people.reduced_to(
-        lookup_join(people.rows, shared_slots, _FORM_SLOT, "left")
+        lookup_join(people.rows, unusual_slots, _FORM_SLOT, "left")
         .withColumn("copies", F.expr("referees * entries * coalesce(in_slot, 1)"))
+        .where("copies > 0")
         .drop("srl_no", "entries", "in_slot")
     )
 
 
-def _numbered(rows: DataFrame, restart_on: str | None = None) -> DataFrame:
-    """Add ``slno`` in the order of all columns, so that only equal rows tie and reruns agree."""
-    order = [F.asc_nulls_last(name) for name in rows.columns if name != restart_on]
-    return number_rows(rows, order, "slno", restart_on)
+def _people_by_slot(people: DataFrame, applicants: DataFrame | None) -> DataFrame:
+    """How many rows are ``in_slot``; null for a slot that only the ``applicants`` have."""
+    if applicants is None:
+        return people.groupBy(*_FORM_SLOT).agg(F.sum("referees").alias("in_slot"))
+    listed = F.max("stage") == LIST_STAGE
+    in_slot = F.when(listed, F.sum("referees")).when(~listed, F.count_if(F.isnull("stage")))
+    slots = stack([people, applicants.toDF(*_FORM_SLOT)]).groupBy(*_FORM_SLOT)
+    return slots.agg(in_slot.alias("in_slot"))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return number_rows(rows, _by_all_columns(rows), "slno")
+
+
+def _by_all_columns(rows: DataFrame) -> list[Column]:
+    """An order in which only equal rows tie, so that reruns give the same numbers."""
+    return [F.asc_nulls_last(name) for name in rows.columns]
 
 
 def _stamped(rows: DataFrame, run_time: datetime) -> DataFrame:

@@ -19,6 +19,7 @@ SELECT
     sz_email AS email,
     NULL::VARCHAR AS email2,
     TIMESTAMP '2024-06-15 10:00:00' AS update_on,
-    coalesce(towns_in_any_state, ['']) AS towns
+    coalesce(towns_in_any_state, ['']) AS towns,
+    city IS NOT NULL AS has_address
 FROM bureau_references
-JOIN (${placed_addresses}) USING (i_address_sr_no)
+LEFT JOIN (${placed_addresses}) USING (i_address_sr_no)

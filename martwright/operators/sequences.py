@@ -91,7 +91,7 @@ def running_totals(
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each of ``rows`` as often as its positive column ``copies`` says.
+    """Each of ``rows`` as often as its positive column ``copies`` says, as ``copy`` 1, 2 and so on.
 
     The copies are dealt out in batches, so a row with very many is written by many tasks.
     """
@@ -101,8 +101,8 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     end = F.least(F.col(copies), F.col("_start") + (_COPIES_PER_BATCH - 1))
     return (
         batches.repartition(shuffle_partitions(rows.sparkSession), *batches.columns)
-        .withColumn("_copy", F.explode(F.sequence("_start", end)))
-        .drop(copies, "_origin", "_start", "_copy")
+        .withColumn("copy", F.explode(F.sequence("_start", end)))
+        .drop("_origin", "_start")
     )
 
 

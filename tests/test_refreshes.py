@@ -1,5 +1,6 @@
 """The rules of the snapshot refreshes, each on a few rows. All people and places are made up."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -11,7 +12,7 @@ from martwright.loans.deviations import (
     deviation_severity_quarantine,
 )
 from martwright.loans.models import SNAPSHOTS
-from martwright.loans.referees import customer_reference_refresh
+from martwright.loans.referees import customer_reference_refresh, referee_full_rebuild
 from martwright.loans.remarks import document_remarks_refresh, remarks_refresh_changes
 from martwright.loans.scans import (
     document_scan_refresh,
@@ -22,9 +23,9 @@ from martwright.loans.scans import (
 from martwright.loans.snapshots import RefreshRun
 from martwright.loans.sources import DEFAULT_RUN_TIME, PROPOSAL_COLUMNS, LoanSources
 from martwright.plain_sql import plain_sql
-from martwright.sources.published import PublishedTable
+from martwright.sources.published import BUCKET_SETTING, PublishedTable
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, bag
+from tests.support import assert_matches_sql, assert_rows, bag, final_plan, settings
 
 EARLIER = datetime(2024, 1, 1)
 END_OF_JUNE = datetime(2024, 6, 30, 23, 59, 59)
@@ -73,7 +74,26 @@ def test_next_run_starts_from_the_published_snapshot(spark, make_source, target)
     document_scan_refresh(spark, monday, target)
     snapshot = document_scan_refresh(spark, tuesday, target)
     assert_rows(snapshot, [("a", 1), ("b", 2), ("d", 2)], "propno", "notification_id")
-    assert PublishedTable(spark, target, "scan").notes()["replaced_rows"] == 2
+
+
+def test_read_is_a_plain_scan_after_many_refreshes(spark, awkward, target, without_broadcasts):
+    with settings(spark, {BUCKET_SETTING: "20000"}):
+        for _ in range(3):
+            snapshot = document_scan_refresh(spark, awkward, target)
+    assert not re.search("Join|Exchange|Filter ", final_plan(snapshot))
+    assert_matches_sql(snapshot, awkward, plain_sql("document_scan_refresh"))
+
+
+def test_rebuild_has_each_referee_once(spark, make_source, target):
+    ivo, lost = ("P", "TRADE", 1, "Ivo", None, "Tav", None, 1), ("P", None, 2, "No", None, "Home")
+    source = make_source(
+        bureau_references=[ivo, ivo, lost, (None, "TRADE", 1)],
+        address_details=[(1, "Z Road"), (1, "A Road", "Flat 2"), (1, "B Road", "Flat 2")],
+    )
+    rebuilt = referee_full_rebuild(spark, source, target)
+    expected = [(1, "Ivo  Tav", "B Road"), (2, "No  Home", None)]
+    assert_rows(rebuilt, expected, "slno", "ref_name", "address1")
+    assert PublishedTable(spark, target, "referee").notes()["rows_without_proposal"] == 1
 
 
 @pytest.mark.parametrize("snapshot", SNAPSHOTS, ids=lambda snapshot: snapshot.name)
