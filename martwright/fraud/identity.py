@@ -7,8 +7,11 @@ missing, an initial or a short form of the other, or one typing error away from
 
 Entries are not compared in pairs. They are put into blocks by a contact and some of the name, and
 each is compared once with the fullest name of its block. A block in which anyone disagrees links
-nobody, which keeps a family, or the customers of an agent, apart: "A. Rao" joins "Anil Rao" at the
-same address, but not if "Asha Rao" lives there too.
+nobody, which keeps a family apart: "A. Rao" joins "Anil Rao" at the same address, but not if "Asha
+Rao" lives there too. The same check is then made on each whole chain. Where "A. Rao" would tie Anil
+at one contact to Asha at another, only the entries with the very same name stay together.
+
+A contact that more than a few families give, such as an agent's mobile, is no evidence at all.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +21,9 @@ from martwright.functions.text import or_empty
 from martwright.loans.referee_reports import HAS_MOBILE
 from martwright.loans.referees import ADDRESS_NO, referee_name
 from martwright.loans.sources import LoanSources
-from martwright.operators.graphs import connected_components, shared_only
-from martwright.operators.joins import lookup_join, materialize_sized, salted_join
-from martwright.sources.scratch import materialize
+from martwright.operators.graphs import connected_components, star_edges
+from martwright.operators.joins import Sized, lookup_join, materialize_sized, salted_join
+from martwright.sources.scratch import materialize, releases_scratch
 
 _NAME_PARTS = {"first": "sz_first_name", "middle": "sz_middle_name", "last": "sz_last_name"}
 
@@ -31,6 +34,11 @@ _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 # In a shorter name, one different letter makes a different name.
 _MIN_LENGTH_FOR_TYPO = 5
 
+# A contact with more family names than this belongs to an agent or an office. Only their first
+# letters are compared, so that short forms and most typing errors do not count as other families.
+_MAX_FAMILIES = 4
+_FAMILY_LETTERS = 3
+
 # What the entries of a block have in common besides a contact, from coarse to fine. The finer
 # blocks still link a person's entries where others at the contact spoil the coarser ones.
 _BLOCK_NAMES = (
@@ -50,6 +58,7 @@ def referee_identity_resolution(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def resolve_referees(referees: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add ``person_id``, ``person_name`` and ``person_proposals`` to each of ``referees``.
 
@@ -58,7 +67,7 @@ def resolve_referees(referees: DataFrame, addresses: DataFrame) -> DataFrame:
     mentions = materialize(_mentions(referees))
     entries = mentions.where("first != '' OR last != ''").select("node", ADDRESS_NO, *_NAME_PARTS)
     contacts = materialize(_with_contacts(entries.distinct(), addresses))
-    components = connected_components(_links(_blocks(shared_only(contacts, "contact"))))
+    components = _persons(_blocks(_telling_only(contacts)))
 
     assigned = lookup_join(mentions, materialize_sized(components), ["node"], "left").withColumn(
         "person_id", F.coalesce("component", "node")
@@ -120,6 +129,15 @@ def _with_contacts(entries: DataFrame, addresses: DataFrame) -> DataFrame:
     return located.select("node", *_NAME_PARTS, contact).where("contact IS NOT NULL")
 
 
+def _telling_only(contacts: DataFrame) -> DataFrame:
+    """The contacts that several entries share, but only a few families."""
+    family = F.left(F.nullif("last", F.lit("")), F.lit(_FAMILY_LETTERS))
+    telling = (F.count("*") > 1) & (F.count_distinct(family) <= _MAX_FAMILIES)
+    judged = contacts.groupBy("contact").agg(telling.alias("telling"))
+    kept = materialize_sized(judged.where("telling").select("contact"))
+    return lookup_join(contacts, kept, ["contact"], "left_semi")
+
+
 def _blocks(contacts: DataFrame) -> DataFrame:
     """Each entry once for every block that it is in."""
     return (
@@ -130,8 +148,26 @@ def _blocks(contacts: DataFrame) -> DataFrame:
     )
 
 
-def _links(members: DataFrame) -> DataFrame:
-    """Edges (a, b) from the first entry of each unanimous block to its other entries."""
+def _persons(members: DataFrame) -> DataFrame:
+    """The ``component`` of each linked entry. The names within a component all agree."""
+    compared, disputed = _compare(members)
+    links = lookup_join(compared, disputed, ["block"], "left_anti")
+    chains = materialize_sized(connected_components(links).select("node", "component"))
+
+    chained = lookup_join(members, chains, ["node"], "inner")
+    _, disputed = _compare(chained.selectExpr("component AS block", "node", *_NAME_PARTS))
+    disputed = disputed.reduced_to(disputed.rows.toDF("component"))
+    if disputed.is_empty:
+        return chains.rows
+    namesakes = lookup_join(chained, disputed, ["component"], "left_semi").select(
+        "node", F.concat_ws("/", *_NAME_PARTS, "block").alias("group")
+    )
+    parts = connected_components(star_edges(materialize(namesakes))).select("node", "component")
+    return lookup_join(chains.rows, disputed, ["component"], "left_anti").unionByName(parts)
+
+
+def _compare(members: DataFrame) -> tuple[DataFrame, Sized]:
+    """Edges (a, b) from each block's first entry to the others, and the blocks that disagree."""
     fullest = [
         F.max(F.struct(F.length(part), part))[part].alias(f"full_{part}") for part in _NAME_PARTS
     ]
@@ -145,8 +181,7 @@ def _links(members: DataFrame) -> DataFrame:
             "block", "a", F.col("node").alias("b"), agrees.alias("agrees")
         )
     )
-    disputed = materialize_sized(compared.where("NOT agrees").select("block").distinct())
-    return lookup_join(compared, disputed, ["block"], "left_anti").select("a", "b")
+    return compared, materialize_sized(compared.where("NOT agrees").select("block").distinct())
 
 
 def _agrees(part: str) -> Column:

@@ -18,12 +18,13 @@ from martwright.operators.graphs import (
 )
 from martwright.operators.joins import lookup_join, materialize_sized, salted_join
 from martwright.operators.reach import crowded_keys
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, releases_scratch
 
 # The risk unit's decision on a fraudulent submission.
 FRAUD_DECISION = "FR"
 
 
+@releases_scratch
 def referee_rings(spark: SparkSession, source: str) -> DataFrame:
     """Each proposal's ring: all that chains of shared mobiles connect, named after the least."""
     sources = LoanSources(spark, source)
@@ -49,6 +50,7 @@ def referee_rings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def fraud_link_distance(spark: SparkSession, source: str) -> DataFrame:
     """For each proposal, the nearest one marked as fraud and the number of links to it."""
     sources = LoanSources(spark, source)

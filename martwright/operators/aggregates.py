@@ -57,8 +57,8 @@ def count_not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
 def fingerprinted(rows: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns, and in place of all others a 128-bit hash of the whole row.
 
-    For comparing or deduplicating wide rows without shuffling them. Among a trillion rows, the
-    chance that two different ones get the same hash is below one in 10^14.
+    For comparing or deduplicating wide rows without shuffling them. It consists of two seeded runs
+    of a fast hash: an accidental collision is very unlikely, but a forged one is not ruled out.
     """
     fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in rows.columns)
     halves = [f"xxhash64({seed}, {fields}) AS _hash{seed}" for seed in (1, 2)]

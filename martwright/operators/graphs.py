@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import stack
-from martwright.operators.joins import Sized, lookup_join, materialize_sized
+from martwright.operators.joins import Sized, lookup_join, materialize_sized, measure
 from martwright.sources.scratch import materialize, releases_scratch
 
 # Keeping the nodes' ranks for a few passes collapses stars; drawing new ones shortens chains.
@@ -15,6 +15,9 @@ _PASSES_PER_RANKING = 3
 # A search gathers its layers in one table whenever it has this many.
 _MAX_OPEN_LAYERS = 32
 
+# It drops the links of settled nodes after this many hops, and whenever the hops have doubled.
+_FIRST_PRUNING = 4
+
 
 def shared_only(links: DataFrame, thing: str) -> DataFrame:
     """The ``links`` whose ``thing`` has another link too; the others connect nothing.
@@ -61,6 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup_join(roots.rows, materialize_sized(named), ["leader"], "left").drop("leader")
 
 
+@releases_scratch
 def nearest_origins(origins: DataFrame, chain: Sequence[DataFrame]) -> DataFrame:
     """Breadth-first search from all ``origins`` at once: node, hops and origin of all it reaches.
 
@@ -68,9 +72,9 @@ def nearest_origins(origins: DataFrame, chain: Sequence[DataFrame]) -> DataFrame
     (node, address) and (address, phone). One hop goes along them and back, so the links between
     nodes are never spelt out. Of several nearest origins the least is returned.
     """
-    steps = [materialize(links.toDF("node", "next")) for links in chain]
-    steps += [links.toDF("next", "node") for links in reversed(steps)]
+    tables = [materialize_sized(links.toDF("node", "next")) for links in chain]
     frontier = materialize_sized(origins.toDF("node").distinct().selectExpr("*", "node AS origin"))
+    origin_bytes = frontier.rows.selectExpr("max(octet_length(string(origin)))").first()[0]
     recent, layers, hops = [], [], 0
     while True:
         layers.append(frontier.rows.withColumn("hops", F.lit(hops)))
@@ -78,15 +82,32 @@ def nearest_origins(origins: DataFrame, chain: Sequence[DataFrame]) -> DataFrame
             return stack(layers)
         if len(layers) == _MAX_OPEN_LAYERS:
             layers = [materialize(stack(layers))]
+        if hops >= _FIRST_PRUNING and hops.bit_count() == 1:
+            settled = measure(stack(layers).where(F.col("hops") < hops).select("node"))
+            open_links = lookup_join(tables[0].rows, settled, ["node"], "left_anti")
+            tables[0] = materialize_sized(open_links)
         # Links are mutual, so a hop can only lead back into the last two layers.
         recent = [*recent[-1:], frontier.rows.selectExpr("node", "true AS seen")]
-        for step in steps[:-1]:
-            frontier = materialize_sized(_least_origins(_step(frontier, step)))
-        reached = stack([_step(frontier, steps[-1]), *recent])
+        reached = stack([_hop(frontier, tables, origin_bytes or 0), *recent])
         new = _least_origins(reached, F.count("seen").alias("seen")).where("seen = 0")
         frontier, hops = materialize_sized(new.drop("seen")), hops + 1
 
 
+def _hop(frontier: Sized, tables: Sequence[Sized], origin_bytes: int) -> DataFrame:
+    """The nodes that the ``tables`` lead to and back, each with the origins that reach it.
+
+    A step reaches no more things than its table has rows. Where that bound allows a broadcast,
+    they need not be stored and measured.
+    """
+    back = [links.reduced_to(links.rows.toDF("next", "node")) for links in reversed(tables)]
+    *steps, last = [*tables, *back]
+    for links in steps:
+        frontier = links.widened_to(_least_origins(_step(frontier, links.rows)), origin_bytes)
+        if not frontier.can_be_broadcast:
+            frontier = materialize_sized(frontier.rows)
+    return _step(frontier, last.rows)
+
+
 def _distinct_edges(edges: DataFrame) -> Sized:
     proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize_sized(proper.distinct())

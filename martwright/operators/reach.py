@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.aggregates import stack
 from martwright.operators.joins import Sized, lookup_join, materialize_sized, salted_join
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, releases_scratch
 
 # A join key with more partners than this is crowded. Others multiply a row at most this often.
 _MAX_PARTNERS = 32
@@ -16,6 +16,7 @@ def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count().where(F.col("count") > _MAX_PARTNERS).select(key)
 
 
+@releases_scratch
 def count_reached(groups: DataFrame, items: DataFrame) -> DataFrame:
     """Join ``groups`` (group, via) to ``items`` (via and text columns), none null, and aggregate.
 
@@ -43,26 +44,49 @@ def count_reached(groups: DataFrame, items: DataFrame) -> DataFrame:
 def _partial_tallies(groups: DataFrame, items: DataFrame) -> DataFrame:
     """Counts of disjoint sets of items per group and kind, which add up to all that it reaches.
 
-    A via with many groups and many items would pair all of them. So each group takes the items of
-    its largest crowded via as a ready count, and joins only its other vias for what they add.
+    A via with many groups and many items would pair all of them. So groups with the same crowded
+    vias form a *crowd*, whose items are counted once: those of its largest via as a ready count,
+    and of the others only what they add. A group then joins just its remaining vias.
     """
     crowded = materialize_sized(crowded_keys(groups, "via"))
     crowded_items = lookup_join(items, crowded, ["via"], "left_semi")
     ready = materialize_sized(_tally(crowded_items, "via"))
-    largest = _largest_vias(groups, ready)
-    taken = lookup_join(largest.rows.withColumnRenamed("largest", "via"), ready, ["via"], "inner")
-
-    others = lookup_join(groups, largest, ["group"], "left").where("via IS DISTINCT FROM largest")
-    pairs = materialize(salted_join(others, items, ["via"], "inner").drop("via").distinct())
-    counted = crowded_items.withColumnRenamed("via", "largest")
-    added = salted_join(pairs, counted, ["largest", "kind", "item"], "left_anti")
-    return stack([taken.drop("via"), _tally(added, "group")])
-
-
-def _largest_vias(groups: DataFrame, tallies: Sized) -> Sized:
-    largest = F.max(F.struct("count", "via"))["via"].alias("largest")
-    counted = lookup_join(groups, tallies, ["via"], "inner")
-    return materialize_sized(counted.groupBy("group").agg(largest))
+    crowds = _crowds(groups, ready)
+
+    def beyond_largest(vias: DataFrame) -> DataFrame:
+        pairs = materialize(salted_join(vias, items, ["via"], "inner").drop("via").distinct())
+        counted = crowded_items.withColumnRenamed("via", "largest")
+        return salted_join(pairs, counted, ["largest", "kind", "item"], "left_anti").drop("largest")
+
+    firsts = crowds.rows.groupBy("crowd", "largest").agg(F.min("group").alias("group"))
+    in_crowds = lookup_join(groups, crowded, ["via"], "left_semi")
+    crowd_vias = lookup_join(in_crowds, crowds.reduced_to(firsts), ["group"], "inner")
+    shared = materialize(beyond_largest(crowd_vias.where("via != largest").drop("group")))
+    largest = lookup_join(firsts.selectExpr("crowd", "largest AS via"), ready, ["via"], "inner")
+    per_crowd = materialize_sized(stack([largest.drop("via"), _tally(shared, "crowd")]))
+    taken = lookup_join(crowds.rows.drop("largest"), per_crowd, ["crowd"], "inner").drop("crowd")
+
+    remaining = lookup_join(groups, crowded, ["via"], "left_anti")
+    own = beyond_largest(lookup_join(remaining, crowds, ["group"], "left"))
+    added = salted_join(own, shared, ["crowd", "kind", "item"], "left_anti")
+    return stack([taken, _tally(added, "group")])
+
+
+def _crowds(groups: DataFrame, tallies: Sized) -> Sized:
+    """Each group's ``largest`` crowded via, and as ``crowd`` a 120-bit digest of all of them."""
+    sizes = tallies.reduced_to(tallies.rows.groupBy("via").agg(F.max("count").alias("count")))
+    halves = (
+        F.expr(f"bit_xor(bigint(conv(substr(sha2(string(via), 256), {start}, 15), 16, 10)))")
+        for start in (1, 16)
+    )
+    return materialize_sized(
+        lookup_join(groups, sizes, ["via"], "inner")
+        .groupBy("group")
+        .agg(
+            F.max(F.struct("count", "via"))["via"].alias("largest"),
+            F.concat_ws(":", *halves).alias("crowd"),
+        )
+    )
 
 
 def _tally(rows: DataFrame, owner: str) -> DataFrame:

@@ -53,6 +53,24 @@ def test_spellings_are_merged_and_neighbours_kept_apart(spark, make_source):
     assert next(iter(found))[1:] == ("Renée Dunbar Halvorsen", 6)
 
 
+def test_neither_an_initial_nor_an_agent_ties_people_together(spark, make_source):
+    street, mobile, agent = {"sz_address_1": "4, Mill Lane"}, {"i_mobileno": 7}, {"i_mobileno": 8}
+    entries = [
+        ("Anil", None, "Rao", street),
+        ("Anil", None, "Rao", street),
+        ("A", None, "Rao", {**street, **mobile}),
+        ("Asha", None, "Rao", mobile),
+        ("R", None, "Shah", agent),
+        ("Ravi", None, "Shah", agent),
+        *(("Ivo", None, last, agent) for last in ("Tav", "Sol", "Kor", "Mev")),
+    ]
+    persons = defaultdict(list)
+    resolved = referee_identity_resolution(spark, make_source(**tables_of(entries)))
+    for row in resolved.orderBy("srl_no").collect():
+        persons[row.person_id].append(row.srl_no)
+    assert list(persons.values()) == [[0, 1], *([number] for number in range(2, 10))]
+
+
 def test_generated_persons_are_recovered_despite_an_agents_mobile(spark, make_source):
     chance = random.Random(5)
     syllables = ["ba", "dre", "kor", "mev", "sol", "tav", "wen", "zel", "ivo", "pra", "gu", "hal"]

@@ -96,7 +96,9 @@ def test_reached_items_are_counted_once(spark, crowded_vias):
     assert_rows(counts, expected)
 
 
-def test_via_with_many_groups_and_items_is_not_paired_out(spark):
-    groups = spark.range(200_000).selectExpr("id AS group", "0L AS via")
-    items = spark.range(200_000).selectExpr("0L AS via", "string(id) AS item")
+@pytest.mark.parametrize("vias", [1, 2])
+def test_vias_with_many_groups_and_items_are_not_paired_out(spark, vias):
+    via = f"id % {vias} AS via"
+    groups = spark.range(vias * 200_000).selectExpr(f"id div {vias} AS group", via)
+    items = spark.range(200_000).selectExpr(via, "string(id) AS item")
     assert_rows(count_reached(groups, items).select("item").distinct(), [(200_000,)])
