@@ -14,15 +14,17 @@ from martwright.jobs import JOBS
 from martwright.loans.audits import run_source_tests
 from martwright.loans.models import SNAPSHOTS
 from martwright.plans.backfill import backfill
-from martwright.plans.nightly import restart_refresh, snapshot_status, start_refresh
+from martwright.plans.nightly import restart_refresh, run_night, snapshot_status, start_refresh
 from martwright.plans.shop import build_shop
+from martwright.plans.warehouse import catalog_publish
 from martwright.quality.data_tests import DataTestRun, run_tests, tests_from_declaration
 from martwright.session import build_session
 from martwright.shop.merges import merge_late_payments, merge_new_orders
-from martwright.shop.quality import run_shop_tests
+from martwright.shop.quality import run_shop_tests, run_stored_tests
 from martwright.shop.staging import STAGING_VIEWS, read_staged, staged_orders
 from martwright.sources.files import child
 from martwright.sources.published import PublishedTable
+from martwright.sources.tables import Source
 from martwright.streaming.customers import maintain_customers_mart
 from martwright.streaming.deliveries import Deliveries
 from martwright.streaming.enquiries import maintain_daily_enquiries, maintain_monthly_prospects
@@ -51,9 +53,19 @@ _DELIVERED_TABLES = {
     "scans": "document_scans",
 }
 
+
+def _source(text: str) -> Source:
+    """A source as it is given, or for a JSON file, the place of each table that it names."""
+    return json.loads(Path(text).read_text(encoding="utf-8")) if text.endswith(".json") else text
+
+
 _OPTIONS = {
-    "source": {"required": True, "help": "folder of <table>.parquet, or catalog:<database>"},
-    "target": {"required": True, "help": "folder of the published tables"},
+    "source": {
+        "required": True,
+        "type": _source,
+        "help": "folder of <table>.parquet, catalog:<database>, or JSON file of table: place",
+    },
+    "target": {"required": True, "help": "folder of the published tables, or catalog:<database>"},
     "run-time": {"type": datetime.fromisoformat, "help": "in UTC; default: now"},
 }
 
@@ -88,7 +100,12 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _shop(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the shop's CSV files, build its views and marts, and test them."""
-    return build_shop(spark, args.seeds, args.target)
+    return build_shop(spark, args.seeds, args.target, multiline=not args.splittable)
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish all ten models in a database of the catalog, and list its columns."""
+    return catalog_publish(spark, args.source, args.database, args.run_time, runs=1)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -109,6 +126,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return snapshot_status(spark, args.target)
 
 
+def _night(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Audit the published loan snapshots, warn of losses, then refresh all five."""
+    return run_night(spark, args.source, args.target, args.run_time)
+
+
 def _restart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Finish a refresh that stopped halfway."""
     restart_refresh(spark, args.source, args.target)
@@ -131,7 +153,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> DataTestRun:
-    """Run the shop's or the loan sources' data tests."""
+    """Run the data tests of the shop or the loan sources; with a target, on the stored marts."""
+    if args.suite == "shop" and args.target:
+        return run_stored_tests(spark, args.target, args.source)
+    if args.target or not args.source:
+        raise ValueError("name a source, or for the shop a target")
     return _SUITES[args.suite](spark, args.source)
 
 
@@ -188,11 +214,15 @@ def _parser() -> argparse.ArgumentParser:
     job = command(_job, "source", "target", "run-time")
     job.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
     job.epilog = "\n".join(f"{name}\n    {_summary(function)}" for name, function in JOBS.items())
-    command(_shop, "target").add_argument("--seeds", required=True, help="folder of <table>.csv")
+    shop = command(_shop, "target")
+    shop.add_argument("--seeds", required=True, help="folder of <table>.csv")
+    shop.add_argument("--splittable", action="store_true", help="no field holds a line break")
+    command(_catalog, "source", "run-time").add_argument("database")
     merge = command(_merge, "source", "target")
     merge.add_argument("mart", choices=["customers", "orders"])
     merge.add_argument("--delivery", required=True, help="the rows that are new in the source")
     command(_refresh, "source", "target", "run-time")
+    command(_night, "source", "target", "run-time")
     command(_restart, "source", "target")
     catch_up = command(_backfill, "source", "target")
     catch_up.add_argument("snapshot", choices=_SNAPSHOTS)
@@ -201,7 +231,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--deliveries", required=True, help="folder of <table>/<file>.parquet")
     stream.add_argument("--files-per-batch", type=int)
-    command(_test, "source").add_argument("suite", choices=_SUITES)
+    test = command(_test)
+    test.add_argument("suite", choices=_SUITES)
+    for option in ("source", "target"):
+        test.add_argument(f"--{option}", **{**_OPTIONS[option], "required": False})
     command(_check, "target").add_argument("declaration", type=Path)
     show = command(_show, "target")
     show.add_argument("table")

@@ -6,11 +6,13 @@ but not_null.
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ ARGUMENTS = {
     "relationships": {"to", "field"},
 }
 
+# The SQL standard's class of errors about a value, such as a failed cast.
+_DATA_ERROR = "SQLSTATE: 22"
+
 
 @dataclass(frozen=True)
 class DataTest:
@@ -46,6 +51,11 @@ class DataTest:
         if set(self.arguments) != ARGUMENTS[self.kind]:
             raise ValueError(f"a {self.kind} test takes {sorted(ARGUMENTS[self.kind])}")
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The names of the tested columns."""
+        return tuple(name.strip() for name in self.column.split(","))
+
     def labels(self) -> list[Column]:
         """The columns ``model`` and ``column_name``, which tell tests apart in a common listing."""
         return [F.lit(self.model).alias("model"), F.lit(self.column).alias("column_name")]
@@ -67,13 +77,16 @@ def run_tests(spark: SparkSession, tests: Sequence[DataTest], models: Models) ->
     """Run all ``tests`` in one Spark query, or one by one if that query breaks.
 
     So no test stops another. One that cannot run, say for a missing column or a value of the wrong
-    type, is reported as not passed, with null failures.
+    type, is reported as not passed, with null failures. An error that is not about the test or its
+    data, such as an unreadable file or a full disk, is raised.
     """
     if not tests:
         raise ValueError("no tests are declared")
     try:
         counts = materialize(_count_failures(tests, models))
     except (KeyError, PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, KeyError | AnalysisException) and _DATA_ERROR not in str(error):
+            raise
         if len(tests) > 1:
             return DataTestRun(stack(run_tests(spark, [test], models).report for test in tests))
         log.error("cannot run %s: %s", tests[0], error)
@@ -89,11 +102,9 @@ def violations(test: DataTest, models: Models) -> DataFrame:
     """
     rows = models[test.model]
     if test.kind == "unique":
-        key = [name.strip() for name in test.column.split(",")]
-        return _value_counts(rows, key).where("n_records > 1")
+        return _value_counts(rows, test.columns).where("n_records > 1")
     if test.kind == "accepted_values":
-        unlisted = ~F.col(test.column).isin(list(test.arguments["values"]))
-        return _value_counts(rows.where(unlisted), [test.column])
+        return _value_counts(rows.where(_is_unlisted(test)), test.columns)
     if test.kind == "not_null":
         return rows.where(F.isnull(test.column))
     missing = materialize_sized(_missing_parents(test, models).select(test.column))
@@ -112,18 +123,45 @@ def tests_from_declaration(declaration: Mapping[str, Mapping[str, Sequence]]) ->
 
 
 def _count_failures(tests: Sequence[DataTest], models: Models) -> DataFrame:
-    """One line per test. A model's not_null tests share one scan."""
-    lines, null_counts = [], defaultdict(list)
+    """One line per test. All tests that need no second model share one scan of theirs."""
+    lines, by_model = [], defaultdict(list)
     for test in tests:
-        if test.kind == "not_null":
-            null_counts[test.model].append((test, F.count_if(F.isnull(test.column))))
-        elif test.kind == "relationships":
+        if test.kind == "relationships":
             orphans = _missing_parents(test, models)
             lines.append(_report_lines(orphans, [(test, sum_or_zero("count"))]))
         else:
-            lines.append(_report_lines(violations(test, models), [(test, F.count("*"))]))
-    lines += [_report_lines(models[model], counted) for model, counted in null_counts.items()]
-    return stack(lines)
+            by_model[test.model].append(test)
+    return stack([*lines, *(_model_lines(models[name], own) for name, own in by_model.items())])
+
+
+def _model_lines(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """Group ``rows`` by each tested key or vocabulary column at once, and count nulls alongside."""
+    keys = list(dict.fromkeys(frozenset(t.columns) for t in tests if t.kind != "not_null"))
+    nulls = {t.column: F.isnull(t.column) for t in tests if t.kind == "not_null"}
+    if not keys:
+        return _report_lines(rows, [(test, F.count_if(nulls[test.column])) for test in tests])
+    names = sorted(frozenset.union(*keys))
+    groups = rows.groupingSets([sorted(key) for key in keys], *names).agg(
+        F.grouping_id().alias("_set"),
+        F.count("*").alias("_rows"),
+        *(F.count_if(is_null).alias(f"_null_{name}") for name, is_null in nulls.items()),
+    )
+
+    def grouped_by(key: Collection[str]) -> Column:
+        return F.col("_set") == int("".join(str(int(name not in key)) for name in names), 2)
+
+    def failures(test: DataTest) -> Column:
+        if test.kind == "not_null":
+            return sum_or_zero(F.when(grouped_by(keys[0]), F.col(f"_null_{test.column}")))
+        fails = F.col("_rows") > 1 if test.kind == "unique" else _is_unlisted(test)
+        conditions = [grouped_by(test.columns), fails, *map(F.isnotnull, test.columns)]
+        return F.count_if(reduce(and_, conditions))
+
+    return _report_lines(groups, [(test, failures(test)) for test in tests])
+
+
+def _is_unlisted(test: DataTest) -> Column:
+    return ~F.col(test.column).isin(list(test.arguments["values"]))
 
 
 def _report_lines(rows: DataFrame, counted: Sequence[tuple[DataTest, Column]]) -> DataFrame:

@@ -15,6 +15,7 @@ from martwright.quality.data_tests import (
     violations,
 )
 from martwright.shop.marts import (
+    MART_DESCRIPTIONS,
     amount_column,
     build_customers,
     build_orders,
@@ -23,6 +24,7 @@ from martwright.shop.marts import (
 )
 from martwright.shop.staging import STAGING_VIEWS, read_staged
 from martwright.shop.vocabulary import ORDER_STATUSES, PAYMENT_METHODS
+from martwright.sources.catalog import database_of
 from martwright.sources.published import PublishedTable
 
 log = logging.getLogger(__name__)
@@ -72,6 +74,22 @@ def run_shop_tests(spark: SparkSession, source: str) -> DataTestRun:
     return run_tests(spark, SHOP_TESTS, shop_models(spark, source))
 
 
+def run_stored_tests(spark: SparkSession, target: str, source: str | None = None) -> DataTestRun:
+    """Run the twenty declared tests on the marts as ``target`` has them, rebuilding nothing.
+
+    A database also has the staging views. A folder does not, so they are read from ``source``. A
+    relation that is missing or cannot be read is an error.
+    """
+    if database := database_of(target):
+        models = {m: spark.table(f"{database}.{m}") for m in (*STAGING_VIEWS, *MART_DESCRIPTIONS)}
+    elif source:
+        models = {view: read_staged(spark, source, view) for view in STAGING_VIEWS}
+        models |= {mart: PublishedTable(spark, target, mart).read() for mart in MART_DESCRIPTIONS}
+    else:
+        raise ValueError("a folder keeps no views, so the source must be named too")
+    return run_tests(spark, SHOP_TESTS, models)
+
+
 def data_test_report(spark: SparkSession, source: str) -> DataFrame:
     """One row per declared test of the staging views and marts, with its number of failures."""
     run = run_shop_tests(spark, source)

@@ -5,9 +5,12 @@ import re
 from martwright.loans.deviations import DEVIATIONS
 from martwright.loans.proposal_reports import enquiry_conversion_by_month
 from martwright.loans.prospects import current_month_prospects
+from martwright.loans.referees import REFEREES
 from martwright.loans.snapshots import RefreshRun
 from martwright.loans.sources import DEFAULT_RUN_TIME, LoanSources
+from martwright.quality import data_tests
 from martwright.shop.marts import read_customers, read_orders
+from martwright.shop.quality import run_shop_tests
 from tests.support import final_plan, settings
 
 
@@ -57,3 +60,14 @@ def test_both_stages_of_a_refresh_share_one_scan_and_one_shuffle(spark, sample):
 
 def test_funnel_groups_its_inputs_instead_of_joining_them(spark, sample):
     assert "Join" not in final_plan(enquiry_conversion_by_month(spark, sample))
+
+
+def test_data_tests_of_a_model_share_its_scan(spark, sample, monkeypatch):
+    monkeypatch.setattr(data_tests, "materialize", lambda rows: rows)
+    assert final_plan(run_shop_tests(spark, sample).report).count("FileScan") <= 8
+
+
+def test_referees_are_multiplied_after_they_are_sorted(spark, sample):
+    run = RefreshRun(spark, sample, None, DEFAULT_RUN_TIME)
+    plan = final_plan(run.fresh(REFEREES, run.keys(REFEREES)))
+    assert plan.rindex("Generate") < plan.index("Sort")
