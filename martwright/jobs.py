@@ -78,6 +78,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         proposal_reports.open_holds_by_reason,
         proposal_reports.deviation_approver_summary,
         document_reports.document_checklist,
+        document_reports.document_status_history,
         document_reports.scan_latest_remark,
         document_reports.verification_outcomes,
         referee_reports.referee_geography_totals,

@@ -7,6 +7,9 @@ from martwright.loans.scans import scan_rows
 from martwright.loans.sources import LoanSources
 from martwright.operators.aggregates import greatest_per_key, of_distinct_rows, stack
 from martwright.operators.joins import lookup_join, materialize_sized
+from martwright.operators.sequences import running_totals
+from martwright.sources.published import PublishedTable
+from martwright.sources.scratch import releases_scratch
 
 DOCUMENT_STATUSES = ("RECEIVED", "PENDING", "DEFERRED", "WAIVED", "REJECTED")
 CHECK_RESULTS = ("POSITIVE", "NEGATIVE", "REFER")
@@ -21,6 +24,40 @@ def latest_submissions(scans: DataFrame) -> DataFrame:
     return greatest_per_key(identified, REQUIREMENT, ["doc_date", "notification_id", "doc_status"])
 
 
+@releases_scratch
+def document_status_history(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Publish ``document_status_history``: each required document's statuses as periods.
+
+    A period runs from the first of successive submission times with one status until the next
+    period begins; the last is open and current. At one time, the greatest submission number counts,
+    and then the greatest status. Null is a status like any other, and undated rows are ignored.
+    """
+    scans = scan_rows(LoanSources(spark, source).transactions("document_scans"))
+    moment = [*REQUIREMENT, "doc_date"]
+    dated = scans.dropna(subset=moment)
+    states = greatest_per_key(dated, moment, ["notification_id", "doc_status"])
+
+    state = {"before": F.struct("doc_date", "doc_status")}
+    compared = running_totals(states, ["doc_date"], {}, REQUIREMENT, greatest_before=state)
+    starts = compared.where("before IS NULL OR before.doc_status IS DISTINCT FROM doc_status")
+    # Going back in time, the next period is the one before, and the earliest of all before.
+    start = {"next": F.expr("struct(TIMESTAMP_NTZ'1970-01-01' - doc_date AS earliness, doc_date)")}
+    periods = running_totals(
+        starts.select(*moment, "doc_status"), [F.desc("doc_date")], {}, REQUIREMENT, start
+    )
+    return PublishedTable(spark, target, "document_status_history").publish(
+        periods.selectExpr(
+            *REQUIREMENT,
+            "doc_status",
+            "doc_date AS valid_from",
+            "next.doc_date AS valid_to",
+            "next IS NULL AS is_current",
+        )
+    )
+
+
 def document_checklist(spark: SparkSession, source: str) -> DataFrame:
     """Per proposal, how many required documents stand in each status as last submitted."""
     scans = LoanSources(spark, source).transactions("document_scans")
