@@ -9,9 +9,9 @@ SELECT
     NULL::VARCHAR AS address3,
     sz_landmark AS landmark,
     sz_state AS state,
-    city,
-    taluk,
-    town,
+    coalesce(city, '') AS city,
+    coalesce(taluk, '') AS taluk,
+    coalesce(town, '') AS town,
     left(sz_postal_code, 6) AS pincode,
     sz_land_line_no AS contact1,
     NULL::VARCHAR AS contact2,
@@ -20,6 +20,6 @@ SELECT
     NULL::VARCHAR AS email2,
     TIMESTAMP '2024-06-15 10:00:00' AS update_on,
     coalesce(towns_in_any_state, ['']) AS towns,
-    city IS NOT NULL AS has_address
+    addresses.i_address_sr_no IS NOT NULL AS has_address
 FROM bureau_references
-LEFT JOIN (${placed_addresses}) USING (i_address_sr_no)
+LEFT JOIN (${placed_addresses}) addresses USING (i_address_sr_no)
