@@ -26,7 +26,7 @@ _CHUNKS_PER_SCAN = 1 << 15
 _MAX_TABLE_BYTES = 96 << 20
 
 # Shows if a model normalises text, treats spaces differently, has no byte fallback or is not BPE.
-_PROBE = "  Unbelievably  tokenized\tﬁne Ｔext 1234 Zürich\r\n\U0001f9ec ththeshtion qzxjkvw <s> "
+_PROBE = "  Unbelievably  tokenized\tﬁne Ｔext 1234 Zürich\r\n\U0001f9ec ththesh qzxjk <s> "
 
 
 def count_tokens(

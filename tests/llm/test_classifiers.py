@@ -18,7 +18,11 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows, frame, sample_source
 
-SYLLABLES = {"aa": "ba de ki lo mu ra se", "bb": "sch ung keit ver ein ach", "cc": "eau oi que ré on"}
+SYLLABLES = {
+    "aa": "ba de ki lo mu ra se",
+    "bb": "sch ung keit ver ein ach",
+    "cc": "eau oi que ré on",
+}
 
 
 def speech(language, count, seed):
@@ -29,8 +33,8 @@ def speech(language, count, seed):
 def languages(spark):
     rows = [(name, speech(name, 5 + n, n)) for name in SYLLABLES for n in range(60)]
     rows += [(None, "unlabelled"), ("dd", None), ("dd", "123"), rows[0]]
-    labelled = with_clashing_columns(frame(spark, "lang string, text string", rows), "count", "draw")
-    return train_language_model(labelled, max_texts_per_language=40)
+    docs = with_clashing_columns(frame(spark, "lang string, text string", rows), "count", "draw")
+    return train_language_model(docs, max_texts_per_language=40)
 
 
 @pytest.fixture(scope="module")

@@ -70,7 +70,8 @@ def test_spans_stay_within_a_document(spark, target):
 def test_each_row_is_a_document(spark):
     index = build_index(numbered(spark, [(1, "a b"), (1, "a b"), (None, "b"), (None, None)]))
     expected = [(1, 2, 1), (1, 2, 1), (None, 1, 1), (None, 0, 0)]
-    assert_rows(contamination(index, benchmark(spark, ["b"])), expected, "doc_id", "n_words", "n_hit")
+    found = contamination(index, benchmark(spark, ["b"]))
+    assert_rows(found, expected, "doc_id", "n_words", "n_hit")
     assert_rows(contamination(index, benchmark(spark, [])), [(False,)] * 4, "contaminated")
 
 

@@ -30,8 +30,9 @@ LAYOUTS = {
         ARTICLE,
     ),
     "named containers": (
-        f"<div class='cookie-notice'>{NOISE}</div><div class='page has-sidebar'><div id=story>{BODY}"
-        f"<div class=adBox>{NOISE}</div></div><div id=comments>{f'<p>{CHATTER}' * 9}</div></div>",
+        f"<div class='cookie-notice'>{NOISE}</div><div class='page has-sidebar'>"
+        f"<div id=story>{BODY}<div class=adBox>{NOISE}</div></div>"
+        f"<div id=comments>{f'<p>{CHATTER}' * 9}</div></div>",
         ARTICLE,
     ),
     "meaningless names": (

@@ -98,7 +98,8 @@ def test_packed_sequences_hold_each_id_once(spark, tokenizer):
 
 def test_sample_documents_are_packed_tightly(spark):
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
-    ids = {row["doc_id"]: library_ids(library, row["text"]) + [2] for row in sample_rows("documents")}
+    rows = sample_rows("documents")
+    ids = {row["doc_id"]: [*library_ids(library, row["text"]), 2] for row in rows}
     filled = Counter()
     for piece in packed_documents(spark, sample_source("sf0.001")).orderBy("offset").collect():
         own = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
@@ -140,7 +141,8 @@ def read_matrices(folder, id_type, capacity, end_id):
     for row, ids, positions in zip(table.to_pylist(), *matrices):
         assert (ids[row["n_tokens"] :] == end_id).all() and not positions[row["n_tokens"] :].any()
         assert row["cu_seqlens"][-1] == row["n_tokens"]
-        for doc, start, (a, b) in zip(row["doc_ids"], row["doc_starts"], pairwise(row["cu_seqlens"])):
+        spans = pairwise(row["cu_seqlens"])
+        for doc, start, (a, b) in zip(row["doc_ids"], row["doc_starts"], spans):
             assert positions[a:b].tolist() == list(range(b - a))
             segments[doc].append((start, ids[a:b].tolist()))
     return {doc: [n for _, ids in sorted(parts) for n in ids] for doc, parts in segments.items()}
