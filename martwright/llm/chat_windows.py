@@ -4,8 +4,8 @@ Prefix sums of the turns' tokens choose each window. It starts with the conversa
 repeats a limited history as context, and takes as many new turns as fit. Only new assistant turns
 lie under the loss mask, so each is a target exactly once.
 
-A conversation may have any length. Its prefix sums are taken over range slices and cut it into
-sections of a few dozen windows, which are laid out independently.
+Windows are laid out within *sections* of a few dozen. Most conversations are one section and take
+one shuffle. A longer one, of any length, is cut into sections by prefix sums over range slices.
 """
 
 from bisect import bisect_left, bisect_right
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.chat_template import TURN_END, escape, turn_header
-from martwright.llm.tasks import map_column
+from martwright.llm.tasks import ROW_BYTES, map_column
 from martwright.llm.tokens import Vocabulary
-from martwright.operators.joins import salted_join
+from martwright.operators.joins import lookup_join, materialize_sized, salted_join
 from martwright.operators.sequences import running_totals
 from martwright.sources.scratch import materialize, releases_scratch
 
@@ -57,11 +57,11 @@ def chat_windows(
     tokens of the other repeated turns. No turn is cut: one that does not fit beside the system turn
     gets a window of its own, over budget. A null role or text is empty, and null is a conv_id like
     any other. Rows are ordered by turn, null last, then by role and text; repeated rows are
-    separate turns. Other columns are ignored.
+    separate turns. Other columns are ignored. ``conversations`` is read up to three times.
     """
     if not 0 <= history < budget:
         raise ValueError("the history must be at least 0 and less than the budget")
-    sections = _sections(_summed_turns(conversations, vocabulary), budget, history)
+    sections = _sections(conversations, vocabulary, budget * _WINDOWS_PER_SECTION, history)
     outline = F.struct(F.col("turns.tokens"), F.col("turns.is_new"), F.col("turns")[0].is_system)
     lay_out = partial(_lay_out_sections, budget=budget, history=history)
     spans = map_column(outline, lay_out, "array<array<int>>")
@@ -110,27 +110,58 @@ def choose_spans(
     return spans
 
 
-def _summed_turns(conversations: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each formatted ``turn`` with its ``tokens``, its ``number`` from 1 and its ``end``."""
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    turn = F.concat(turn_header(role), escape(text), F.lit(TURN_END))
-    rows = conversations.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-    counted = materialize(rows.withColumn("tokens", vocabulary.count(turn)))
+def _sections(rows: DataFrame, vocabulary: Vocabulary, size: int, history: int) -> DataFrame:
+    """Each section's ``turns`` in order: the system turn, the history before it and its own."""
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    # A struct matches where its field is null, as a plain key would not.
+    rows = rows.select(F.struct("conv_id").alias("conversation"), "conv_id", "turn", *filled)
+    length = F.sum(F.octet_length("role") + F.octet_length("text") + ROW_BYTES).alias("bytes")
+    lengths = rows.groupBy("conversation").agg(length)
+    long = materialize_sized(lengths.where(F.col("bytes") > size).drop("bytes"))
+
+    def counted(how: str) -> DataFrame:
+        tokens = vocabulary.count(_formatted(F.col("role"), F.col("text")))
+        return lookup_join(rows, long, ["conversation"], how).withColumn("tokens", tokens)
+
+    whole = _whole_conversations(counted("left_anti"))
+    if long.is_empty:
+        return whole
+    return whole.union(_cut_into_sections(_summed_turns(counted("left_semi")), size, history))
+
+
+def _formatted(role: Column, text: Column) -> Column:
+    return F.concat(turn_header(role), escape(text), F.lit(TURN_END))
+
+
+def _whole_conversations(turns: DataFrame) -> DataFrame:
+    def record(turn: Column, place: Column) -> Column:
+        return F.struct(
+            (place + 1).cast("bigint").alias("number"),
+            turn.tokens.alias("tokens"),
+            turn.role.alias("role"),
+            _formatted(turn.role, turn.text).alias("turn"),
+            ((place == 0) & (turn.role == "system")).alias("is_system"),
+            F.lit(True).alias("is_new"),
+        )
+
+    ordered = F.expr("sort_array(collect_list(struct(turn IS NULL, turn, role, text, tokens)))")
+    return turns.groupBy("conv_id").agg(F.transform(ordered, record).alias("turns"))
+
+
+def _summed_turns(turns: DataFrame) -> DataFrame:
+    """Each formatted ``turn`` with its ``number`` from 1, and the tokens up to its ``end``."""
     order = [F.asc_nulls_last("turn"), "role", "text"]
     sums = {"number": F.lit(1), "end": F.col("tokens")}
     return materialize(
-        running_totals(counted, order, sums, ["conv_id"])
-        .withColumns({"turn": turn, "is_system": F.expr("number = 1 AND role = 'system'")})
+        running_totals(materialize(turns), order, sums, ["conv_id"])
+        .withColumn("turn", _formatted(F.col("role"), F.col("text")))
+        .withColumn("is_system", F.expr("number = 1 AND role = 'system'"))
         .drop("text")
     )
 
 
-def _sections(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """Each section's ``turns`` in order: the system turn, the history before it and its own."""
-    size = budget * _WINDOWS_PER_SECTION
+def _cut_into_sections(turns: DataFrame, size: int, history: int) -> DataFrame:
     own = f"(end - tokens) div {size}"
-    # A struct matches where its fields are null, as a plain key would not.
-    turns = turns.withColumn("conversation", F.struct("conv_id"))
     reached = F.expr(f"array_distinct(array({own}, (end + {history}) div {size}))")
     placed = turns.withColumn("section", F.explode(reached))
     later = turns.selectExpr("conversation", f"{own} AS section").where("section > 0").distinct()
@@ -141,6 +172,7 @@ def _sections(turns: DataFrame, budget: int, history: int) -> DataFrame:
         .unionByName(system)
         .groupBy("conv_id", "section")
         .agg(F.expr(f"sort_array(collect_list({record})) AS turns"))
+        .drop("section")
     )
 
 

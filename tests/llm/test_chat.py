@@ -57,11 +57,15 @@ def test_a_conversation_of_many_sections(spark, vocabulary, without_broadcasts):
     turns = [("system", "Be brief.")]
     turns += [(("user", "assistant")[n % 2], prose(n % 7, n)) for n in range(900)]
     turns[500] = ("assistant", prose(3000, "long"))
-    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
+    rows = [(None, number, *turn) for number, turn in enumerate(turns)]
+    rows += [(1, *row[1:]) for row in rows[:20]]
     random.Random(1).shuffle(rows)
     formatted = chat_windows(frame(spark, TURNS, rows), vocabulary, budget=120, history=40)
-    windows, library = read_back(formatted)[1], Tokenizer.from_str(vocabulary.definition)
+    found, library = read_back(formatted), Tokenizer.from_str(vocabulary.definition)
+    windows = found[None]
 
+    assert_whole(found[1], turns[:20])
+    assert [window.text for window in found[1][:3]] == [window.text for window in windows[:3]]
     assert_whole(windows, turns)
     assert [window.first_turn for window in windows if window.over_budget] == [500]
     for window in windows[1:]:
