@@ -20,8 +20,10 @@ from martwright.llm.tokens import Vocabulary, token_pieces
 from martwright.operators.aggregates import sum_or_zero
 from martwright.sources.scratch import target_or_scratch
 
+_MAX_TASKS = 50_000
+
 _SEQUENCES = (
-    "shard bigint, row bigint, n_tokens bigint, input_ids binary, position_ids binary,"
+    "shard int, row bigint, n_tokens bigint, input_ids binary, position_ids binary,"
     " cu_seqlens array<int>, doc_ids array<bigint>, doc_starts array<bigint>"
 )
 
@@ -54,10 +56,13 @@ def write_token_matrices(
         raise ValueError(f"positions up to {capacity} do not fit the type {vocabulary.id_type}")
     spark = docs.sparkSession
     size = docs.agg(sum_or_zero(F.zeroifnull(F.octet_length(text_column)) + ROW_BYTES)).first()[0]
-    shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(math.ceil(size / shard_bytes), 1)))
+    shards = max(math.ceil(size / shard_bytes), 1)
+    shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)).cast("int")
     pack = partial(_pack_shard, capacity=capacity, id_type=vocabulary.id_type, end_id=end_id)
     pieces = token_pieces(docs, vocabulary, end_id, capacity, id_column, text_column)
-    sequences = map_groups(pieces.withColumn("shard", shard), "shard", pack, _SEQUENCES)
+    # Dealt out in turn rather than by hash, so that all tasks get equally many shards.
+    dealt = pieces.withColumn("shard", shard).repartitionById(min(shards, _MAX_TASKS), "shard")
+    sequences = map_groups(dealt, "shard", pack, _SEQUENCES)
     path = target_or_scratch(spark, folder)
     sequences.write.parquet(path, compression="zstd")
     return spark.read.schema(_SEQUENCES).parquet(path)
