@@ -25,11 +25,18 @@ from martwright.sources.scratch import materialize, releases_scratch
 
 _WINDOWS_PER_SECTION = 32
 
-# Each new assistant turn's text within a window, from the lengths of the turns before it.
+# The turns of each of a section's windows: those that it repeats, and the new ones.
+_WINDOW_TURNS = """
+    transform(spans, s -> struct(
+        slice(turns, 1, s[0]) || slice(turns, s[1] + 1, s[2] - s[1]) AS repeated,
+        slice(turns, s[2] + 1, s[3] - s[2]) AS new))
+"""
+
+# Each new assistant turn's text within the window w, from the lengths of the turns before it.
 _LOSS_SPANS = f"""
     aggregate(
-        new,
-        struct(length(array_join(repeated.turn, '')) AS chars,
+        w.new,
+        struct(length(array_join(w.repeated.turn, '')) AS chars,
                CAST(array() AS array<struct<start: int, length: int>>) AS spans),
         (so_far, t) -> struct(
             so_far.chars + length(t.turn) AS chars,
@@ -41,8 +48,9 @@ _LOSS_SPANS = f"""
     ).spans
 """
 
+_TOKENS = "aggregate(w.repeated.tokens || w.new.tokens, 0L, (total, n) -> total + n)"
+
 
-@releases_scratch
 def chat_windows(
     conversations: DataFrame, vocabulary: Vocabulary, budget: int = 2048, history: int = 512
 ) -> DataFrame:
@@ -59,30 +67,35 @@ def chat_windows(
     any other. Rows are ordered by turn, null last, then by role and text; repeated rows are
     separate turns. Other columns are ignored. ``conversations`` is read up to three times.
     """
+    sections = chat_sections(conversations, vocabulary, budget, history)
+    return sections.select("conv_id", F.inline_outer("windows"))
+
+
+@releases_scratch
+def chat_sections(
+    conversations: DataFrame, vocabulary: Vocabulary, budget: int = 2048, history: int = 512
+) -> DataFrame:
+    """The result of ``chat_windows`` with one row for each section: conv_id and its ``windows``.
+
+    These are in order, and there is at least one. Where ``is_whole``, they are all that the
+    conversation has, so that work on whole conversations needs no further shuffle.
+    """
     if not 0 <= history < budget:
         raise ValueError("the history must be at least 0 and less than the budget")
     sections = _sections(conversations, vocabulary, budget * _WINDOWS_PER_SECTION, history)
     outline = F.struct(F.col("turns.tokens"), F.col("turns.is_new"), F.col("turns")[0].is_system)
     lay_out = partial(_lay_out_sections, budget=budget, history=history)
-    spans = map_column(outline, lay_out, "array<array<int>>")
-    return (
-        sections.withColumn("span", F.explode(spans))
-        .selectExpr(
-            "conv_id",
-            "slice(turns, 1, span[0]) || slice(turns, span[1] + 1, span[2] - span[1]) AS repeated",
-            "slice(turns, span[2] + 1, span[3] - span[2]) AS new",
-        )
-        .selectExpr(
-            "conv_id",
-            "new[0].number - 1 AS first_turn",
-            "array_join(repeated.turn || new.turn, '') AS text",
-            "size(repeated) AS n_repeated",
-            "size(new) AS n_new",
-            f"{_LOSS_SPANS} AS loss_spans",
-            "aggregate(repeated.tokens || new.tokens, 0L, (total, n) -> total + n) AS n_tokens",
-        )
-        .withColumn("over_budget", F.col("n_tokens") > budget)
-    )
+    window = f"""struct(
+        w.new[0].number - 1 AS first_turn,
+        array_join(w.repeated.turn || w.new.turn, '') AS text,
+        size(w.repeated) AS n_repeated,
+        size(w.new) AS n_new,
+        {_LOSS_SPANS} AS loss_spans,
+        {_TOKENS} AS n_tokens,
+        {_TOKENS} > {budget} AS over_budget)"""
+    laid_out = sections.withColumn("spans", map_column(outline, lay_out, "array<array<int>>"))
+    windows = f"transform({_WINDOW_TURNS}, w -> {window}) AS windows"
+    return laid_out.selectExpr("conv_id", "is_whole", windows)
 
 
 def loss_texts(text: Column, loss_spans: Column) -> Column:
@@ -123,10 +136,11 @@ def _sections(rows: DataFrame, vocabulary: Vocabulary, size: int, history: int)
         tokens = vocabulary.count(_formatted(F.col("role"), F.col("text")))
         return lookup_join(rows, long, ["conversation"], how).withColumn("tokens", tokens)
 
-    whole = _whole_conversations(counted("left_anti"))
+    whole = _whole_conversations(counted("left_anti")).withColumn("is_whole", F.lit(True))
     if long.is_empty:
         return whole
-    return whole.union(_cut_into_sections(_summed_turns(counted("left_semi")), size, history))
+    cut = _cut_into_sections(_summed_turns(counted("left_semi")), size, history)
+    return whole.union(cut.withColumn("is_whole", F.lit(False)))
 
 
 def _formatted(role: Column, text: Column) -> Column:
@@ -172,6 +186,7 @@ def _cut_into_sections(turns: DataFrame, size: int, history: int) -> DataFrame:
         .unionByName(system)
         .groupBy("conv_id", "section")
         .agg(F.expr(f"sort_array(collect_list({record})) AS turns"))
+        .where("exists(turns, t -> t.is_new)")
         .drop("section")
     )
 

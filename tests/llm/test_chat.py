@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martwright.llm.chat_template import escape, parse_turns, unescape
-from martwright.llm.chat_windows import chat_windows, choose_spans, loss_texts
+from martwright.llm.chat_windows import chat_sections, chat_windows, choose_spans, loss_texts
 from martwright.llm.tokens import Vocabulary, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import final_plan, frame
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 ESCAPES = ["&lt;", "&amp;", "&#10;", "&", "\\", "\n"]
@@ -75,6 +75,19 @@ def test_a_conversation_of_many_sections(spark, vocabulary, without_broadcasts):
         assert history or window.first_turn in (500, 501)
 
 
+def test_whole_conversations_are_read_after_one_shuffle(spark, vocabulary):
+    rows = [(1, n, "assistant", prose(3000 if n == 40 else 12, n)) for n in range(41)]
+    rows += [(2, n, "assistant", prose(12, n)) for n in range(6)]
+    sections = chat_sections(frame(spark, TURNS, rows), vocabulary, budget=64, history=16)
+    whole = sections.where("is_whole")
+    assert final_plan(whole).count("Exchange hash") == 1
+    [short] = whole.collect()
+    assert (short.conv_id, sum(window.n_new for window in short.windows)) == (2, 6)
+    cut = sections.where("NOT is_whole").collect()
+    assert all(section.conv_id == 1 and section.windows for section in cut)
+    assert sum(window.n_new for section in cut for window in section.windows) == 41
+
+
 def test_odd_rows(spark, vocabulary):
     texts = [*ODD_TEXTS, *FORGERIES]
     rows = [(1, number, "assistant", text) for number, text in enumerate(texts)]
