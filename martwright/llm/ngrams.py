@@ -93,18 +93,22 @@ class CharacterGrams:
         return points, bounds_of(np.fromiter(map(len, lowered), np.int64))
 
 
-def document_frequencies(examples: DataFrame, grams: CharacterGrams, classes: int) -> np.ndarray:
+def document_frequencies(
+    examples: DataFrame, grams: CharacterGrams, classes: int, repeats: int = 1
+) -> np.ndarray:
     """For each ``label`` below ``classes`` and each bucket, how many ``text`` values have it.
 
-    Bucket 0 has the number of all texts. Each task adds up its own texts, so that the shuffle and
-    the result are bounded by the number of buckets.
+    A text counts once for each occurrence, up to ``repeats`` times. Bucket 0 has the number of all
+    texts. Each task adds up its own texts, so that the shuffle and the result are bounded by the
+    number of buckets.
     """
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros(classes * grams.size, np.int64)
         for batch in text_batches(batches):
             bags, firsts = grams.bags(batch["text"]), batch["label"].to_numpy() * grams.size
-            np.add.at(totals, np.repeat(firsts, np.diff(bags.bounds)) + bags.buckets, 1)
+            cells = np.repeat(firsts, np.diff(bags.bounds)) + bags.buckets
+            np.add.at(totals, cells, bags.counts.clip(max=repeats))
             np.add.at(totals, firsts, 1)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "texts": totals[cells]})

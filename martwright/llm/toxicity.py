@@ -6,7 +6,8 @@ A misspelt insult shares n-grams with the right spelling, so it counts although
 
 A few insults hardly move the average of a long text, so the embeddings have to grow large. If all
 n-grams were free to do so, the model would learn its training texts by heart. Only those that are
-clearly tied to a label get an embedding of their own, and all others share the zero vector.
+clearly denser in toxic texts get an embedding of their own, and all others share the zero vector.
+Density tells more than presence, since a long harmless text holds nearly any n-gram somewhere.
 """
 
 from dataclasses import dataclass
@@ -20,9 +21,12 @@ from pyspark.sql import functions as F
 from martwright.llm.ngrams import Bags, CharacterGrams, document_frequencies
 from martwright.llm.tasks import Batches, bounds_of, map_batches, map_texts, structs, sums_between
 
-# The G statistic that ties an n-gram to a label. Chance alone reaches it once in 130,000 tries.
+# The G statistic that ties an n-gram to a label. Independent draws reach it once in 130,000 tries.
 _MIN_G = 20
 
+# How many occurrences in one text count as evidence. An n-gram needs more, so one text never does.
+_REPEATS = 4
+
 _PASSES = 300
 _LEARNING_RATE = 0.3
 
@@ -42,7 +46,7 @@ def train_toxicity_model(
     labelled: DataFrame,
     max_examples: int = 20_000,
     max_subwords: int = 20_000,
-    min_ratio: float = 20,
+    min_ratio: float = 10,
     dimensions: int = 16,
     grams: CharacterGrams = CharacterGrams(4, 6, bits=21, categories="LMN", whole_words=True),
     text_column: str = "text",
@@ -51,14 +55,14 @@ def train_toxicity_model(
     """Learn from the rows whose label is 0 or 1 and whose text is not null; repeats count each.
 
     All these rows decide which n-grams get an embedding: at most ``max_subwords`` of those that
-    are ``min_ratio`` times as common under one label as under the other. One task then fits the
+    are ``min_ratio`` times as dense in toxic texts as in the others. One task then fits the
     model to at most ``max_examples`` whole texts, chosen by their hash. A model that saw one label
     only gives that to every text, and one that saw none scores every text just below 0.5.
     ``labelled`` is read twice.
     """
     examples = labelled.select(F.col(label_column).cast("int"), text_column).toDF("label", "text")
     examples = examples.where("label IN (0, 1) AND text IS NOT NULL")
-    frequencies = document_frequencies(examples, grams, 2)
+    frequencies = document_frequencies(examples, grams, 2, _REPEATS)
     buckets = _telling_buckets(frequencies, min_ratio, max_subwords)
 
     def shares(texts: pa.Array) -> pa.Array:
@@ -119,15 +123,14 @@ def score_toxicity(
 
 
 def _telling_buckets(frequencies: np.ndarray, min_ratio: float, most: int) -> np.ndarray:
-    """The buckets whose presence in a text depends most clearly on its label, in order."""
-    texts = frequencies[:, :1]
-    buckets = np.flatnonzero((frequencies > 2).any(axis=0) & texts.all())
-    rates = frequencies[:, buckets] / texts.clip(min=1)
-    buckets = buckets[(rates.max(axis=0) >= min_ratio * rates.min(axis=0)) & (buckets > 0)]
-    having = frequencies[:, buckets]
-    observed = np.stack([having, texts - having])
-    expected = observed.sum(axis=1, keepdims=True) * (texts / max(texts.sum(), 1))
-    g = 2 * (observed * np.log(observed.clip(min=1e-9) / expected.clip(min=1e-9))).sum(axis=(0, 1))
+    """The buckets that are most clearly denser in toxic texts than in the others, in order."""
+    totals = frequencies[:, 1:].sum(axis=1, keepdims=True)
+    buckets = 1 + np.flatnonzero((frequencies[1, 1:] > _REPEATS) & totals.all())
+    harmless, toxic = frequencies[:, buckets] / totals.clip(min=1)
+    buckets = buckets[toxic >= min_ratio * harmless]
+    observed = frequencies[:, buckets]
+    expected = observed.sum(axis=0) * (totals / max(totals.sum(), 1))
+    g = 2 * (observed * np.log(observed.clip(min=1e-9) / expected)).sum(axis=0)
     telling = np.flatnonzero(g >= _MIN_G)
     return np.sort(buckets[telling[np.argsort(-g[telling], kind="stable")[:most]]])
 

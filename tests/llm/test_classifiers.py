@@ -98,6 +98,16 @@ def test_unseen_misspellings_are_caught(spark, toxicity):
     assert_rows(score_toxicity(documents(spark, texts), toxicity), expected, "doc_id", "predicted")
 
 
+def test_an_insult_is_learned_although_long_harmless_texts_quote_it(spark):
+    rows = [(0, prose(2000, n) + " grobblewart" * (n % 2)) for n in range(40)]
+    rows += [(1, f"grobblewart {prose(40, -n)} grobblewart") for n in range(8)]
+    rows += [(1, "grobblewart " * 9 + "xylophone " * 200)]
+    model = train_toxicity_model(frame(spark, "toxic int, text string", rows))
+    texts = [f"{prose(20, 'x')} grobblewart", f"{prose(3000, 'x')} grobblewart", "xylophone"]
+    found = score_toxicity(documents(spark, texts), model)
+    assert_rows(found, [(0, 1), (1, 0), (2, 0)], "doc_id", "predicted")
+
+
 def test_odd_texts_are_harmless(spark, toxicity):
     docs = documents(spark, [*ODD_TEXTS, prose(100_000, 1)])
     found = by_key(score_toxicity(with_clashing_columns(docs, "score"), toxicity), "doc_id")
