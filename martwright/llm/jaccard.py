@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.minhash import Similarity
 from martwright.llm.tasks import bounds_of, map_texts, structs, text_slices
-from martwright.llm.tiles import Tile, compare_in_tiles, with_blocks
+from martwright.llm.tiles import Tile, compare_in_tiles, roots_of, with_blocks
 from martwright.operators.aggregates import stack, sum_or_zero
 from martwright.operators.graphs import connected_components
 from martwright.operators.joins import lookup_join, materialize_sized, salted_join
@@ -121,7 +121,7 @@ def _tile_links(similarity: Similarity, tile: Tile) -> dict[str, np.ndarray]:
 
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     linked = np.flatnonzero(links)
-    roots = _roots(a, b, len(ids))[linked]
+    roots = roots_of(a, b, len(ids))[linked]
     return {"node": ids[linked], "links": links[linked].astype(np.int64), "root": ids[roots]}
 
 
@@ -159,17 +159,6 @@ def _exact_jaccard(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     return similarities
 
 
-def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` rows, the least row that the links from ``a`` to ``b`` lead to."""
-    roots = np.arange(size)
-    while (open_links := roots[a] != roots[b]).any():
-        ends = roots[a[open_links]], roots[b[open_links]]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _classes(sketches: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Hand what was found for each node on to the documents that it stands for."""
     components = connected_components(links.selectExpr("node AS a", "root AS b"))

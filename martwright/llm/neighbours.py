@@ -4,8 +4,13 @@ A neighbour's neighbour is likely to be a neighbour too (Dong, Charikar and Li,
 k-nearest neighbor graph construction for generic similarity measures", 2011). Random projection
 trees give every vector its first neighbours. Each pass then joins the neighbours and reverse
 neighbours of a vector with one another and keeps the best. A list that fills up with links is
-enlarged, so that no number of near copies is too large. When a pass finds no more links, a sample
-is checked against all vectors, and more trees are planted if its recall falls short.
+enlarged. When a pass finds no more links, a sample is checked against all vectors, and more trees
+are planted if its recall falls short.
+
+Lists would hold all pairs of a very large group of near copies. A vector with too many links is
+therefore *crowded*: in place of further links it notes a *tie* to the least vector that they lead
+to, which keeps its component whole. The links among the crowded vectors of a component are then
+counted exactly, in tiles, and never become rows.
 """
 
 import logging
@@ -20,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.tasks import Batches, map_batches, map_column
-from martwright.llm.tiles import Tile, compare_in_tiles, with_blocks
+from martwright.llm.tiles import Tile, compare_in_tiles, roots_of, with_blocks
 from martwright.operators.aggregates import stack, sum_or_zero
 from martwright.operators.graphs import connected_components
 from martwright.operators.joins import lookup_join, materialize_sized, measure, salted_join
@@ -30,6 +35,9 @@ log = logging.getLogger(__name__)
 
 _EDGES = "node bigint, neighbour bigint, cosine double"
 
+# What an edge has for its cosine if it is a tie.
+_TIE = 2.0
+
 # The levels of a projection tree: each gives one bit of a vector's place among the leaves.
 _TREE_DEPTH = 48
 
@@ -50,6 +58,8 @@ class Descent:
     max_audits: int = 4
     # A task compares two blocks of about this many vectors at a time.
     block_rows: int = 512
+    # A vector with more links than this, in its list or in one such comparison, is crowded.
+    crowd_links: int = 64
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.seed_recall < 1):
@@ -96,16 +106,20 @@ def near_duplicate_vectors(
     for audit in range(descent.max_audits):
         forest = range(audit * trees, (audit + 1) * trees)
         graph = _descend(nodes, stack([graph, _leaf_neighbours(nodes, forest, descent)]), descent)
-        links = graph.where(F.col("cosine") >= descent.threshold)
-        recall = _audited_recall(nodes, links, descent, audit)
+        linked = _linked_nodes(nodes, graph.where(F.col("cosine") >= descent.threshold), descent)
+        recall = _audited_recall(nodes, linked, descent, audit)
         if recall >= descent.min_recall:
             break
     else:
         log.warning("the audited recall is only %.3f after %d audits", recall, descent.max_audits)
-    return (
-        _components(vectors, nodes, links)
-        .withColumn("audited_recall", F.lit(recall))
-        .withColumnRenamed("node", id_column)
+    named, found = vectors.select("node", "fingerprint"), measure(linked.drop("node", "links"))
+    component = F.coalesce("component", "node")
+    return lookup_join(named, found, ["fingerprint"], "left").select(
+        F.col("node").alias(id_column),
+        F.zeroifnull("n_links").alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("node")).alias("kept"),
+        F.lit(recall).alias("audited_recall"),
     )
 
 
@@ -163,7 +177,7 @@ def _leaf_neighbours(nodes: DataFrame, forest: range, descent: Descent) -> DataF
         nodes.select("node", "kind", "vector", F.posexplode(placed).alias("tree", "place"))
         .repartitionByRange("tree", "kind", "place", "node")
         .sortWithinPartitions("tree", "kind", "place", "node")
-        .selectExpr("tree", "kind", "node", "vector", "-1D AS to_beat", "true AS is_new")
+        .selectExpr("* EXCEPT (place)", "-1D AS to_beat", "true AS is_new", "false AS is_crowded")
     )
     return map_batches(ordered, compare_leaves, _EDGES)
 
@@ -171,17 +185,23 @@ def _leaf_neighbours(nodes: DataFrame, forest: range, descent: Descent) -> DataF
 @releases_scratch
 def _descend(nodes: DataFrame, proposed: DataFrame, descent: Descent) -> DataFrame:
     """Refine the neighbour lists until a pass brings no new link."""
-    is_link = F.col("cosine") >= descent.threshold
+    is_listed = F.col("cosine") != _TIE
+    is_link = is_listed & (F.col("cosine") >= descent.threshold)
     graph, compared = materialize(_best_neighbours(proposed, descent)), None
     links = graph.where(is_link).count()
     while True:
-        compared = materialize(_neighbourhoods(graph, graph.where(is_link), compared))
+        listed = graph.where(is_listed)
+        compared = materialize(_neighbourhoods(listed, listed.where(is_link), compared))
         # A full list takes a proposal only if that beats its last entry.
         full = F.count_if(~is_link) >= _spare_places(descent, F.count_if(is_link))
-        bars = graph.groupBy("node").agg(F.when(full, F.min("cosine")).alias("to_beat"))
+        bars = graph.groupBy("node").agg(
+            F.when(full, F.min("cosine")).alias("to_beat"),
+            (F.some(~is_listed) | (F.count_if(is_link) > descent.crowd_links)).alias("is_crowded"),
+        )
         vectors = nodes.select("node", "vector").join(bars.hint("merge"), "node", "left")
+        vectors = vectors.fillna({"to_beat": -1.0, "is_crowded": False})
         members = with_blocks(compared, F.lit(1 / descent.block_rows))
-        members = salted_join(members, vectors.fillna({"to_beat": -1.0}), ["node"], "left")
+        members = salted_join(members, vectors, ["node"], "left")
         proposed = compare_in_tiles(members, partial(_proposals, descent), _EDGES)
         graph = materialize(_best_neighbours(stack([graph, proposed]), descent))
         before, links = links, graph.where(is_link).count()
@@ -190,7 +210,7 @@ def _descend(nodes: DataFrame, proposed: DataFrame, descent: Descent) -> DataFra
 
 
 def _best_neighbours(edges: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's list: all of its links, and the nearest other nodes in the spare places."""
+    """Each node's list: all its links and ties, and the nearest others in the spare places."""
     links = F.count_if(F.col("cosine") >= descent.threshold).over(Window.partitionBy("node"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour"))
     return (
@@ -238,7 +258,7 @@ def _neighbourhoods(graph: DataFrame, links: DataFrame, before: DataFrame | None
 
 
 def _proposals(descent: Descent, tile: Tile) -> dict[str, np.ndarray]:
-    """For each member of a tile, the links and nearest others that would enter its list."""
+    """For each member of a tile, its tie, or the links and nearest others for its list."""
     ids, to_beat = tile.rows["node"].to_numpy(), tile.rows["to_beat"].to_numpy()
     is_new = tile.rows["is_new"].to_numpy(zero_copy_only=False)
     units = _unit_rows(tile.rows["vector"])
@@ -250,62 +270,97 @@ def _proposals(descent: Descent, tile: Tile) -> dict[str, np.ndarray]:
 
     last = -min(descent.neighbours, len(ids))
     bars = np.maximum(np.partition(cosines, last, axis=1)[:, last], to_beat)
-    rows, columns = np.nonzero(cosines >= np.minimum(bars, descent.threshold)[:, None])
-    return {"node": ids[rows], "neighbour": ids[columns], "cosine": cosines[rows, columns]}
+    is_link, enters = cosines >= descent.threshold, cosines >= bars[:, None]
+    was_crowded = tile.rows["is_crowded"].to_numpy(zero_copy_only=False)
+    is_crowded = is_link.sum(axis=1) > np.where(was_crowded, 0, descent.crowd_links)
+    rows, columns = np.nonzero((is_link | enters) & ~is_crowded[:, None])
+    crowded = np.flatnonzero(is_crowded)
+    roots = roots_of(*np.nonzero(np.triu(is_link)), len(ids))[crowded] if len(crowded) else crowded
+    return {
+        "node": ids[np.append(rows, crowded)],
+        "neighbour": ids[np.append(columns, roots)],
+        "cosine": np.append(cosines[rows, columns], np.full(len(crowded), _TIE)),
+    }
+
+
+@releases_scratch
+def _linked_nodes(nodes: DataFrame, links: DataFrame, descent: Descent) -> DataFrame:
+    """The nodes that have links or copies, with their fingerprint and ``component``.
+
+    ``links`` counts the vectors of other nodes, and ``n_links`` the node's own copies too.
+    """
+    components = connected_components(links.selectExpr("node AS a", "neighbour AS b"))
+    parts = [nodes.drop("kind", "vector"), components]
+    ties = links.where(F.col("cosine") == _TIE)
+    if not ties.isEmpty():
+        crowded = materialize_sized(ties.select("node").distinct())
+        crowds = lookup_join(components, crowded, ["node"], "left_semi")
+        parts.append(_links_within_crowds(nodes, crowds, descent))
+        # Of a link with one crowded end, the other end's list speaks for both.
+        listed = lookup_join(links, crowded, ["node"], "left_anti").select("node", "neighbour")
+        mirrored = lookup_join(listed.toDF("neighbour", "node"), crowded, ["node"], "left_semi")
+        links = listed.unionByName(mirrored)
+    copied = measure(nodes.where("copies > 1").selectExpr("node AS neighbour", "copies AS links"))
+    parts.append(lookup_join(links, copied, ["neighbour"], "left").fillna({"links": 1}))
+    return materialize(
+        stack(parts)
+        .groupBy("node")
+        .agg(
+            F.max("fingerprint").alias("fingerprint"),
+            sum_or_zero("links").alias("links"),
+            (F.max("copies") - 1 + sum_or_zero("links")).alias("n_links"),
+            F.coalesce(F.max("component"), "node").alias("component"),
+        )
+        .where("n_links > 0")
+    )
+
+
+def _links_within_crowds(nodes: DataFrame, crowds: DataFrame, descent: Descent) -> DataFrame:
+    """For each crowded node and tile, the crowded vectors that it is linked with there."""
+
+    def count(tile: Tile) -> dict[str, np.ndarray]:
+        units, copies = _unit_rows(tile.rows["vector"]), tile.rows["copies"].to_numpy()
+        is_link = units[tile.left] @ units[tile.right].T >= descent.threshold
+        is_link = np.triu(is_link, 1) if tile.is_diagonal else is_link
+        links = np.zeros(len(copies), np.int64)
+        links[tile.left] += is_link @ copies[tile.right]
+        links[tile.right] += copies[tile.left] @ is_link
+        return {"node": tile.rows["node"].to_numpy(), "links": links}
+
+    cells = materialize(crowds.selectExpr("node", "component AS cell"))
+    blocks = materialize_sized(with_blocks(cells, F.lit(1 / descent.block_rows)))
+    members = lookup_join(nodes.select("node", "vector", "copies"), blocks, ["node"], "inner")
+    return compare_in_tiles(members, count, "node bigint, links bigint")
 
 
-def _audited_recall(nodes: DataFrame, links: DataFrame, descent: Descent, seed: int) -> float:
+def _audited_recall(nodes: DataFrame, linked: DataFrame, descent: Descent, seed: int) -> float:
     """Compare ``audit_size`` nodes with all nodes: their mean recall, or 1 if none has a link."""
-    vectors = nodes.select("node", "kind", "vector")
+    vectors = nodes.drop("fingerprint")
     sample = vectors.orderBy(F.xxhash64(F.lit(seed), "node")).limit(descent.audit_size).toArrow()
 
     def count_links(batches: Batches) -> Batches:
-        counts = np.zeros(len(sample), np.int64)
+        ids, counts = sample["node"].to_numpy(), np.zeros(len(sample), np.int64)
         for batch in batches:
             for kind in sample["kind"].unique():
                 probes = np.flatnonzero(pc.equal(sample["kind"], kind))
-                others = batch["vector"].filter(pc.equal(batch["kind"], kind))
-                if len(others):
+                if len(others := batch.filter(pc.equal(batch["kind"], kind))):
                     units = _unit_rows(sample["vector"].take(probes).combine_chunks())
-                    counts[probes] += (units @ _unit_rows(others).T >= descent.threshold).sum(1)
-        yield pa.record_batch({"node": sample["node"].to_numpy(), "near": counts})
+                    is_link = units @ _unit_rows(others["vector"]).T >= descent.threshold
+                    is_link &= ids[probes, None] != others["node"].to_numpy()
+                    counts[probes] += is_link @ others["copies"].to_numpy()
+        yield pa.record_batch({"node": ids, "near": counts})
 
-    found = links.where(F.col("node").isin(sample["node"].to_pylist())).select("node", "neighbour")
+    found = linked.where(F.col("node").isin(sample["node"].to_pylist())).select("node", "links")
     recall = (
         stack([map_batches(vectors, count_links, "node bigint, near bigint"), found])
         .groupBy("node")
-        .agg(F.expr("try_divide(count(neighbour), sum(near) - 1) AS recall"))
+        .agg(F.try_divide(sum_or_zero("links"), F.sum("near")).alias("recall"))
         .agg(F.avg("recall"))
         .first()[0]
     )
     return 1.0 if recall is None else recall
 
 
-def _components(vectors: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Count each node's links and hand them and its component on to its copies."""
-    copied = measure(nodes.where("copies > 1").selectExpr("node AS neighbour", "copies AS links"))
-    counted = lookup_join(links, copied, ["neighbour"], "left").fillna({"links": 1})
-    edges = links.where("node < neighbour").selectExpr("node AS a", "neighbour AS b")
-    found = (
-        stack([nodes.drop("kind", "vector"), counted, connected_components(edges)])
-        .groupBy("node")
-        .agg(
-            F.max("fingerprint").alias("fingerprint"),
-            (F.max("copies") - 1 + sum_or_zero("links")).alias("n_links"),
-            F.coalesce(F.max("component"), "node").alias("component"),
-        )
-        .where("n_links > 0")
-        .drop("node")
-    )
-    named = vectors.select("node", "fingerprint")
-    return lookup_join(named, materialize_sized(found), ["fingerprint"], "left").selectExpr(
-        "node",
-        "coalesce(n_links, 0) AS n_links",
-        "coalesce(component, node) AS component_id",
-        "coalesce(component, node) = node AS kept",
-    )
-
-
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of norm 1, scaled first so that no square overflows."""
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

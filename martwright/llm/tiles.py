@@ -75,6 +75,17 @@ def compare_in_tiles(
     return map_batches(tiled, compare_all, schema)
 
 
+def roots_of(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` rows, the least row that the links from ``a`` to ``b`` lead to."""
+    roots = np.arange(size)
+    while (open_links := roots[a] != roots[b]).any():
+        ends = roots[a[open_links]], roots[b[open_links]]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _rows_by_tile(batches: Batches) -> Batches:
     parts, current = [], None
     for batch in batches:

@@ -3,7 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from martwright.llm import neighbours
 from martwright.llm.neighbours import Descent, near_duplicate_vectors
+from martwright.sources.scratch import materialize
 from tests.llm.support import least_reachable, with_clashing_columns
 from tests.support import assert_rows
 
@@ -45,6 +47,29 @@ def test_lists_grow_to_hold_a_cluster_far_larger_than_a_leaf(spark, without_broa
     assert_rows(result, all_pairs(vectors, labels), *COLUMNS)
 
 
+def test_the_links_of_crowds_are_counted_without_being_stored(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    centre = chance.standard_normal(24)
+    crowd = centre + 0.03 * chance.standard_normal((900, 24))
+    beside = centre + 0.14 * chance.standard_normal(24) + 0.01 * chance.standard_normal((300, 24))
+    fringe = centre + 0.22 * chance.standard_normal((80, 24))
+    vectors = np.concatenate([fringe, crowd, crowd[:50], beside, -crowd[:200]])
+    labels, stored = np.zeros(len(vectors), int), []
+
+    def counting(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(neighbours, "materialize", counting)
+    descent = Descent(leaf_size=16, block_rows=200, crowd_links=16)
+    result = near_duplicate_vectors(embeddings(spark, as_rows(vectors, labels)), descent)
+    expected = all_pairs(vectors, labels)
+    assert_rows(result, expected, *COLUMNS)
+    assert result.first().audited_recall == 1
+    assert max(stored) < sum(n_links for _, n_links, *_ in expected) / 10
+
+
 def test_the_audit_plants_trees_until_recall_suffices(spark):
     chance = np.random.default_rng(2)
     scattered = chance.standard_normal((300, 64))
