@@ -200,7 +200,10 @@ def _descend(nodes: DataFrame, proposed: DataFrame, descent: Descent) -> DataFra
         )
         vectors = nodes.select("node", "vector").join(bars.hint("merge"), "node", "left")
         vectors = vectors.fillna({"to_beat": -1.0, "is_crowded": False})
-        members = with_blocks(compared, F.lit(1 / descent.block_rows))
+        # A cell without a new member has no pair left to compare.
+        changed = materialize_sized(compared.where("is_new").select("cell").distinct())
+        members = lookup_join(compared, changed, ["cell"], "left_semi")
+        members = with_blocks(members, F.lit(1 / descent.block_rows))
         members = salted_join(members, vectors, ["node"], "left")
         proposed = compare_in_tiles(members, partial(_proposals, descent), _EDGES)
         graph = materialize(_best_neighbours(stack([graph, proposed]), descent))
