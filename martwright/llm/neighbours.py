@@ -105,7 +105,7 @@ def near_duplicate_vectors(
     graph = nodes.sparkSession.createDataFrame([], _EDGES).where(F.lit(False))
     for audit in range(descent.max_audits):
         forest = range(audit * trees, (audit + 1) * trees)
-        graph = _descend(nodes, stack([graph, _leaf_neighbours(nodes, forest, descent)]), descent)
+        graph = _descend(nodes, graph, _leaf_neighbours(nodes, forest, descent), descent)
         linked = _linked_nodes(nodes, graph.where(F.col("cosine") >= descent.threshold), descent)
         recall = _audited_recall(nodes, linked, descent, audit)
         if recall >= descent.min_recall:
@@ -183,14 +183,19 @@ def _leaf_neighbours(nodes: DataFrame, forest: range, descent: Descent) -> DataF
 
 
 @releases_scratch
-def _descend(nodes: DataFrame, proposed: DataFrame, descent: Descent) -> DataFrame:
-    """Refine the neighbour lists until a pass brings no new link."""
+def _descend(
+    nodes: DataFrame, graph: DataFrame, proposed: DataFrame, descent: Descent
+) -> DataFrame:
+    """Refine the neighbour lists until a pass brings no new link.
+
+    The first pass joins all lists. A list that has no link after it rests until it gains one, so
+    that one slow group of near copies does not keep all unrelated vectors moving.
+    """
     is_listed = F.col("cosine") != _TIE
     is_link = is_listed & (F.col("cosine") >= descent.threshold)
-    graph, compared = materialize(_best_neighbours(proposed, descent)), None
-    links = graph.where(is_link).count()
+    graph, compared = materialize(_best_neighbours(graph, proposed, descent)), None
+    listed = graph.where(is_listed)
     while True:
-        listed = graph.where(is_listed)
         compared = materialize(_neighbourhoods(listed, listed.where(is_link), compared))
         # A full list takes a proposal only if that beats its last entry.
         full = F.count_if(~is_link) >= _spare_places(descent, F.count_if(is_link))
@@ -198,29 +203,41 @@ def _descend(nodes: DataFrame, proposed: DataFrame, descent: Descent) -> DataFra
             F.when(full, F.min("cosine")).alias("to_beat"),
             (F.some(~is_listed) | (F.count_if(is_link) > descent.crowd_links)).alias("is_crowded"),
         )
-        vectors = nodes.select("node", "vector").join(bars.hint("merge"), "node", "left")
-        vectors = vectors.fillna({"to_beat": -1.0, "is_crowded": False})
-        # A cell without a new member has no pair left to compare.
-        changed = materialize_sized(compared.where("is_new").select("cell").distinct())
-        members = lookup_join(compared, changed, ["cell"], "left_semi")
-        members = with_blocks(members, F.lit(1 / descent.block_rows))
-        members = salted_join(members, vectors, ["node"], "left")
+        members = salted_join(_in_changed_cells(compared, descent), bars, ["node"], "left")
+        members = materialize_sized(members.fillna({"to_beat": -1.0, "is_crowded": False}))
+        if members.is_empty:
+            return graph
+        members = lookup_join(nodes.select("node", "vector"), members, ["node"], "inner")
         proposed = compare_in_tiles(members, partial(_proposals, descent), _EDGES)
-        graph = materialize(_best_neighbours(stack([graph, proposed]), descent))
-        before, links = links, graph.where(is_link).count()
-        if links == before:
+        graph = materialize(_best_neighbours(graph, proposed, descent))
+        if graph.where(is_link & F.col("is_fresh")).isEmpty():
             return graph
+        listed = graph.where(is_listed & F.col("has_links"))
 
 
-def _best_neighbours(edges: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's list: all its links and ties, and the nearest others in the spare places."""
+def _in_changed_cells(members: DataFrame, descent: Descent) -> DataFrame:
+    """The members of cells with a new member, and their ``blocks``. No other has a pair left."""
+    cells = members.groupBy("cell").agg(
+        F.ceil(F.count("*") / descent.block_rows).alias("blocks"), F.some("is_new").alias("changed")
+    )
+    changed = materialize_sized(cells.where("changed").drop("changed"))
+    return lookup_join(members, changed, ["cell"], "inner")
+
+
+def _best_neighbours(graph: DataFrame, proposed: DataFrame, descent: Descent) -> DataFrame:
+    """Each node's list: all its links and ties, and the nearest others in the spare places.
+
+    An entry says whether its list ``has_links``, and ``is_fresh`` unless ``graph`` had it.
+    """
     links = F.count_if(F.col("cosine") >= descent.threshold).over(Window.partitionBy("node"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbour"))
+    fits = rank <= links + _spare_places(descent, links)
     return (
-        edges.repartition("node")
+        stack([graph.withColumn("known", F.lit(True)), proposed])
+        .repartition("node")
         .groupBy("node", "neighbour")
-        .agg(F.max("cosine").alias("cosine"))
-        .withColumn("fits", rank <= links + _spare_places(descent, links))
+        .agg(F.max("cosine").alias("cosine"), (F.count("known") == 0).alias("is_fresh"))
+        .withColumns({"fits": fits, "has_links": links > 0})
         .where("fits")
         .drop("fits")
     )

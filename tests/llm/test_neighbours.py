@@ -70,6 +70,24 @@ def test_the_links_of_crowds_are_counted_without_being_stored(spark, monkeypatch
     assert max(stored) < sum(n_links for _, n_links, *_ in expected) / 10
 
 
+def test_lists_without_links_rest_while_a_chain_is_completed(spark, monkeypatch):
+    angles = np.arange(120)[:, None] * 0.021
+    chain = np.cos(angles) * np.eye(24)[0] + np.sin(angles) * np.eye(24)[1]
+    vectors = np.concatenate([chain, np.random.default_rng(4).standard_normal((400, 24))])
+    labels, lists, neighbourhoods = np.zeros(len(vectors), int), [], neighbours._neighbourhoods
+
+    def counting(graph, *others):
+        lists.append(graph.select("node").distinct().count())
+        return neighbourhoods(graph, *others)
+
+    monkeypatch.setattr(neighbours, "_neighbourhoods", counting)
+    rows = embeddings(spark, as_rows(vectors, labels))
+    result = near_duplicate_vectors(rows, Descent(leaf_size=8))
+    assert_rows(result, all_pairs(vectors, labels), *COLUMNS)
+    assert lists[0] == len(vectors)
+    assert set(lists[1:]) == {len(chain)}
+
+
 def test_the_audit_plants_trees_until_recall_suffices(spark):
     chance = np.random.default_rng(2)
     scattered = chance.standard_normal((300, 64))
