@@ -4,8 +4,12 @@ A neighbour's neighbour is likely to be a neighbour too (Dong, Charikar and Li,
 k-nearest neighbor graph construction for generic similarity measures", 2011). Random projection
 trees give every vector its first neighbours. Each pass then joins the neighbours and reverse
 neighbours of a vector with one another and keeps the best. A list that fills up with links is
-enlarged. When a pass finds no more links, a sample is checked against all vectors, and more trees
-are planted if its recall falls short.
+enlarged. Only the trees can find an isolated pair, and they split such pairs more often where the
+vectors cluster, so their number is measured on the table itself.
+
+When a pass finds no more links, *probes* are compared with all vectors until enough of them have
+links outside large groups. If their recall falls short, they get the links that they lack and more
+trees are planted. Where near copies are so few that every vector is probed, the result is exact.
 
 Lists would hold all pairs of a very large group of near copies. A vector with too many links is
 therefore *crowded*: in place of further links it notes a *tie* to the least vector that they lead
@@ -15,6 +19,7 @@ counted exactly, in tiles, and never become rows.
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -41,6 +46,12 @@ _TIE = 2.0
 # The levels of a projection tree: each gives one bit of a vector's place among the leaves.
 _TREE_DEPTH = 48
 
+# How many trees are tried out in one scan of the vectors.
+_TRIAL_TREES = 16
+
+# The probes of one scan go to every task, so together they have only about this many components.
+_PROBE_COMPONENTS = 1 << 21
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -52,7 +63,7 @@ class Descent:
     leaf_size: int = 64
     # Enough trees are planted to put a pair at the threshold in one leaf with this probability.
     seed_recall: float = 0.99
-    # How many vectors the audit compares with all others, and the recall that it asks for.
+    # How many vectors the audit compares with all others at first, and the recall that it asks for.
     audit_size: int = 512
     min_recall: float = 0.99
     max_audits: int = 4
@@ -60,6 +71,8 @@ class Descent:
     block_rows: int = 512
     # A vector with more links than this, in its list or in one such comparison, is crowded.
     crowd_links: int = 64
+    # The audit goes on until so many probes have links, but no more than fit a list.
+    audit_evidence: int = 300
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.seed_recall < 1):
@@ -68,7 +81,7 @@ class Descent:
             raise ValueError("lists and leaves need two places, and there must be an audit")
 
     def trees(self, vectors: int) -> int:
-        """How many trees reach ``seed_recall`` among so many comparable ``vectors``."""
+        """How many trees reach ``seed_recall`` among so many evenly scattered ``vectors``."""
         levels = max(math.log2(max(vectors, 1) / self.leaf_size), 0) + 1
         together = (1 - math.acos(self.threshold) / math.pi) ** levels
         return math.ceil(math.log1p(-self.seed_recall) / math.log1p(-together))
@@ -87,7 +100,8 @@ def near_duplicate_vectors(
     - ``n_links``: how many other vectors it is linked with directly;
     - ``component_id``: the least id that it reaches by links, its own included;
     - ``kept``: whether it is the vector after which its component is named;
-    - ``audited_recall``: the mean share of their true links that the audited vectors have.
+    - ``audited_recall``: the mean share of their true links that the audited vectors have, within
+      large groups or outside them, whichever is less. Null if none has a link but to exact copies.
 
     Cosines are exact, in double precision. A vector links with nothing if its label is null, or if
     it is null, empty, zero or has a null or non-finite component; vectors of different lengths are
@@ -101,17 +115,7 @@ def near_duplicate_vectors(
         .agg(F.expr("min(struct(node, kind, vector)) AS first"), F.count("*").alias("copies"))
         .select("fingerprint", "first.*", "copies")
     )
-    trees = descent.trees(nodes.groupBy("kind").count().agg(F.max("count")).first()[0] or 0)
-    graph = nodes.sparkSession.createDataFrame([], _EDGES).where(F.lit(False))
-    for audit in range(descent.max_audits):
-        forest = range(audit * trees, (audit + 1) * trees)
-        graph = _descend(nodes, graph, _leaf_neighbours(nodes, forest, descent), descent)
-        linked = _linked_nodes(nodes, graph.where(F.col("cosine") >= descent.threshold), descent)
-        recall = _audited_recall(nodes, linked, descent, audit)
-        if recall >= descent.min_recall:
-            break
-    else:
-        log.warning("the audited recall is only %.3f after %d audits", recall, descent.max_audits)
+    linked, recall = _search(nodes, descent)
     named, found = vectors.select("node", "fingerprint"), measure(linked.drop("node", "links"))
     component = F.coalesce("component", "node")
     return lookup_join(named, found, ["fingerprint"], "left").select(
@@ -144,6 +148,76 @@ def _vectors(rows: DataFrame, id_column: str, vector: str, label: str | None) ->
     )
 
 
+def _search(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
+    """Look for links until an audit is content: the linked nodes and their audited recall."""
+    kinds = nodes.groupBy("kind").count()
+    total, largest = kinds.agg(sum_or_zero("count"), F.zeroifnull(F.max("count"))).first()
+    trees = max(descent.trees(largest), _measured_trees(nodes, largest, descent))
+    graph = nodes.sparkSession.createDataFrame([], _EDGES).where(F.lit(False))
+    audited, all_probed = None, False
+    for audit in range(descent.max_audits):
+        proposed = [] if audited is None else [_missed_links(nodes, audited, descent)]
+        if not all_probed:
+            forest = range(audit * trees, (audit + 1) * trees)
+            proposed.append(_leaf_neighbours(nodes, forest, descent))
+            probed, all_probed = _probe(nodes, total, descent, audit)
+        graph = _descend(nodes, graph, stack(proposed), descent)
+        linked = _linked_nodes(nodes, graph.where(F.col("cosine") >= descent.threshold), descent)
+        audited = _with_found_links(probed, linked)
+        recall = _audited_recall(audited, descent)
+        if recall is None or recall >= (1 if all_probed else descent.min_recall):
+            break
+    else:
+        log.warning("the audited recall is only %.3f after %d audits", recall, descent.max_audits)
+    return linked, recall
+
+
+def _measured_trees(nodes: DataFrame, largest: int, descent: Descent) -> int:
+    """How many trees reach ``seed_recall`` for sampled nodes and imagined twins at the threshold.
+
+    Nodes of large groups do not count, as descent finds their links. Trials end where the leaves
+    would hold as many pairs as the ``largest`` kind has.
+    """
+    sample = nodes.orderBy(F.xxhash64("node")).limit(descent.audit_size).toArrow()
+    grouped = _count_links(nodes, sample, descent).where(_in_large_group(descent)).toArrow()
+    sample = sample.filter(~np.isin(sample["node"].to_numpy(), grouped["node"].to_numpy()))
+    trees, apart = 0, np.ones(len(sample))
+    while len(sample) and trees * descent.leaf_size < largest:
+        forest = range(trees, trees + _TRIAL_TREES)
+        for gaps in _twin_gaps(nodes, sample, forest, descent.threshold).T:
+            trees, apart = trees + 1, apart * np.minimum(gaps / descent.leaf_size, 1)
+            if 1 - apart.mean() >= descent.seed_recall:
+                return trees
+    return trees
+
+
+def _twin_gaps(nodes: DataFrame, sample: pa.Table, forest: range, cosine: float) -> np.ndarray:
+    """For each sampled node and tree, how far from it in the tree's order its twin would lie."""
+    spans = {}
+    for kind, (ids, units) in _by_kind(sample).items():
+        chance = np.random.default_rng(ids.view(np.uint64))
+        aside = chance.standard_normal(units.shape)
+        aside -= units * (aside * units).sum(axis=1, keepdims=True)
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(min=1e-30)
+        twins = cosine * units + math.sqrt(1 - cosine**2) * aside
+        spans[kind] = ids, np.sort([_places(units, forest).T, _places(twins, forest).T], axis=0)
+
+    def count_between(batches: Batches) -> Batches:
+        gaps = {}
+        for batch in batches:
+            for kind, (_, units) in _by_kind(batch).items():
+                if kind in spans:
+                    orders = zip(np.sort(_places(units, forest).T), *spans[kind][1])
+                    found = [o.searchsorted(b, "right") - o.searchsorted(a) for o, a, b in orders]
+                    gaps[kind] = gaps.get(kind, 0) + np.column_stack(found)
+        for kind, found in gaps.items():
+            yield pa.record_batch({"node": spans[kind][0], "gaps": list(found)})
+
+    parts = map_batches(nodes.drop("fingerprint"), count_between, "node bigint, gaps array<bigint>")
+    sums = parts.groupBy("node").agg(*(F.sum(F.col("gaps")[n]) for n in range(len(forest))))
+    return np.array(sorted(sums.collect()))[:, 1:]
+
+
 def _leaf_neighbours(nodes: DataFrame, forest: range, descent: Descent) -> DataFrame:
     """The best neighbours within each leaf.
 
@@ -156,9 +230,7 @@ def _leaf_neighbours(nodes: DataFrame, forest: range, descent: Descent) -> DataF
         found = np.zeros((len(vectors), len(forest)), np.int64)
         for length in np.unique(lengths).tolist():
             units = _unit_rows(vectors.filter(lengths == length))
-            for column, tree in enumerate(forest):
-                sides = units @ _hyperplanes(tree, length) > 0
-                found[lengths == length, column] = sides @ (1 << np.arange(_TREE_DEPTH))
+            found[lengths == length] = _places(units, forest)
         return pa.array(list(found))
 
     def compare_leaves(batches: Batches) -> Batches:
@@ -353,32 +425,123 @@ def _links_within_crowds(nodes: DataFrame, crowds: DataFrame, descent: Descent)
     return compare_in_tiles(members, count, "node bigint, links bigint")
 
 
-def _audited_recall(nodes: DataFrame, linked: DataFrame, descent: Descent, seed: int) -> float:
-    """Compare ``audit_size`` nodes with all nodes: their mean recall, or 1 if none has a link."""
+def _probe(nodes: DataFrame, total: int, descent: Descent, seed: int) -> tuple[DataFrame, bool]:
+    """The true link counts of probes enough for ``audit_evidence``, and whether those are all."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(max(total, 1)))
+    per_scan = math.ceil(total / _scans_for(nodes))
+    parts, drawn, evidence, wanted = [], 0, 0, descent.audit_size
+    while True:
+        stop = min(wanted, drawn + per_scan)
+        probes = nodes.where(draw.between(drawn, stop - 1)).drop("fingerprint").toArrow()
+        parts.append(materialize(_count_links(nodes, probes, descent)))
+        drawn, evidence = stop, evidence + parts[-1].where(~_in_large_group(descent)).count()
+        if drawn >= total or evidence >= descent.audit_evidence:
+            return stack(parts), drawn >= total
+        # A fifth more than the rate so far calls for, so that the next draw is likely the last.
+        wanted = math.ceil(1.2 * drawn * descent.audit_evidence / max(evidence, 1))
+
+
+def _scans_for(probes: DataFrame) -> int:
+    components = probes.select(F.array_size("vector").alias("size")).agg(sum_or_zero("size"))
+    return components.first()[0] // _PROBE_COMPONENTS + 1
+
+
+def _count_links(nodes: DataFrame, probes: pa.Table, descent: Descent) -> DataFrame:
+    """For each probe with links, how many nodes (``degree``) and vectors (``near``) they reach."""
+
+    def count(batches: Batches) -> Batches:
+        ids, counts = np.sort(probes["node"].to_numpy()), np.zeros((2, len(probes)), np.int64)
+        for links in _links_of(probes, batches, descent):
+            rows = ids.searchsorted(links["node"])
+            np.add.at(counts[0], rows, 1)
+            np.add.at(counts[1], rows, links["copies"])
+        counted = pa.record_batch({"node": ids, "degree": counts[0], "near": counts[1]})
+        yield counted.filter(counts[0] > 0)
+
+    parts = map_batches(nodes.drop("fingerprint"), count, "node bigint, degree bigint, near bigint")
+    return parts.groupBy("node").agg(F.sum("degree").alias("degree"), F.sum("near").alias("near"))
+
+
+def _links_of(
+    probes: pa.Table, batches: Batches, descent: Descent
+) -> Iterator[dict[str, np.ndarray]]:
+    """All links from ``probes`` to the nodes of ``batches``, with the ``copies`` of the latter."""
+    waiting, size = _by_kind(probes), descent.block_rows
+    for batch in batches:
+        for kind, (others, right, copies) in _by_kind(batch, "copies").items():
+            ids, left = waiting.get(kind, ((), ()))
+            for first in range(0, len(ids), size):
+                cosines = left[first : first + size] @ right.T
+                rows, columns = np.nonzero(cosines >= descent.threshold)
+                distinct = ids[first + rows] != others[columns]
+                rows, columns = rows[distinct], columns[distinct]
+                yield {
+                    "node": ids[first + rows],
+                    "neighbour": others[columns],
+                    "cosine": cosines[rows, columns],
+                    "copies": copies[columns],
+                }
+
+
+def _in_large_group(descent: Descent) -> Column:
+    return F.col("degree") > descent.neighbours
+
+
+def _with_found_links(probed: DataFrame, linked: DataFrame) -> DataFrame:
+    sums = (sum_or_zero(name).alias(name) for name in ("degree", "near", "links"))
+    both = stack([probed, linked.select("node", "links")])
+    return both.groupBy("node").agg(*sums).where("near > 0")
+
+
+def _audited_recall(audited: DataFrame, descent: Descent) -> float | None:
+    """The lesser mean recall of probes within and outside large groups; None without a probe."""
+    recalls = audited.groupBy(_in_large_group(descent)).agg(F.expr("avg(links / near) AS recall"))
+    return recalls.agg(F.min("recall")).first()[0]
+
+
+def _missed_links(nodes: DataFrame, audited: DataFrame, descent: Descent) -> DataFrame:
+    """All links of the probes that lack some, both ways; for a crowded one, ties of both ends."""
+
+    def propose(probes: pa.Table, batches: Batches) -> Batches:
+        crowded = probes["node"].to_numpy()[probes["degree"].to_numpy() > descent.crowd_links]
+        for links in _links_of(probes, batches, descent):
+            ends = np.stack([links["node"], links["neighbour"]])
+            is_tie = np.isin(links["node"], crowded)
+            tied, numbers = np.unique(ends[:, is_tie].ravel(), return_inverse=True)
+            roots = tied[roots_of(*numbers.reshape(2, -1), len(tied))]
+            (a, b), cosines = ends[:, ~is_tie], links["cosine"][~is_tie]
+            yield pa.record_batch(
+                {
+                    "node": np.concatenate([a, b, tied]),
+                    "neighbour": np.concatenate([b, a, roots]),
+                    "cosine": np.concatenate([cosines, cosines, np.full(len(tied), _TIE)]),
+                }
+            )
+
+    lacking = materialize_sized(audited.where("links < near").select("node", "degree"))
     vectors = nodes.drop("fingerprint")
-    sample = vectors.orderBy(F.xxhash64(F.lit(seed), "node")).limit(descent.audit_size).toArrow()
-
-    def count_links(batches: Batches) -> Batches:
-        ids, counts = sample["node"].to_numpy(), np.zeros(len(sample), np.int64)
-        for batch in batches:
-            for kind in sample["kind"].unique():
-                probes = np.flatnonzero(pc.equal(sample["kind"], kind))
-                if len(others := batch.filter(pc.equal(batch["kind"], kind))):
-                    units = _unit_rows(sample["vector"].take(probes).combine_chunks())
-                    is_link = units @ _unit_rows(others["vector"]).T >= descent.threshold
-                    is_link &= ids[probes, None] != others["node"].to_numpy()
-                    counts[probes] += is_link @ others["copies"].to_numpy()
-        yield pa.record_batch({"node": ids, "near": counts})
-
-    found = linked.where(F.col("node").isin(sample["node"].to_pylist())).select("node", "links")
-    recall = (
-        stack([map_batches(vectors, count_links, "node bigint, near bigint"), found])
-        .groupBy("node")
-        .agg(F.try_divide(sum_or_zero("links"), F.sum("near")).alias("recall"))
-        .agg(F.avg("recall"))
-        .first()[0]
-    )
-    return 1.0 if recall is None else recall
+    lacking = materialize(lookup_join(vectors, lacking, ["node"], "inner"))
+    scans, parts = _scans_for(lacking), []
+    for scan in range(scans):
+        probes = lacking.where(F.pmod(F.xxhash64("node"), F.lit(scans)) == scan).toArrow()
+        parts.append(materialize(map_batches(vectors, partial(propose, probes), _EDGES)))
+    return stack(parts)
+
+
+def _by_kind(rows: pa.Table | pa.RecordBatch, *columns: str) -> dict[str, tuple[np.ndarray, ...]]:
+    """For each kind, the ids of its nodes, their unit vectors and any further ``columns``."""
+    rows, found = pa.table(rows).sort_by("kind"), {}
+    for run in pc.value_counts(rows["kind"]).to_pylist():
+        part, rows = rows[: run["counts"]], rows[run["counts"] :]
+        ids, *others = (part[name].to_numpy() for name in ("node", *columns))
+        found[run["values"]] = ids, _unit_rows(part["vector"].combine_chunks()), *others
+    return found
+
+
+def _places(units: np.ndarray, forest: range) -> np.ndarray:
+    """For each vector and tree, the sides that it takes of the hyperplanes, as one number."""
+    sides = (units @ _hyperplanes(tree, units.shape[1]) > 0 for tree in forest)
+    return np.column_stack([taken @ (1 << np.arange(_TREE_DEPTH)) for taken in sides])
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:

@@ -1,6 +1,7 @@
 """NN-descent against all pairs."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import neighbours
@@ -104,6 +105,52 @@ def test_the_audit_plants_trees_until_recall_suffices(spark):
     assert true_once < true_twice
 
 
+def clustered_with_pairs(size, pairs, seed):
+    """Unit vectors at cosines near 0.9 to one another; the last are at 0.981 to the first."""
+    chance = np.random.default_rng(seed)
+    units = 24 * np.eye(64)[0] + chance.standard_normal((size, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    aside = chance.standard_normal((pairs, 64))
+    aside -= units[:pairs] * (aside * units[:pairs]).sum(axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.concatenate([units, 0.981 * units[:pairs] + np.sqrt(1 - 0.981**2) * aside])
+
+
+def test_the_first_forest_is_sized_for_clustered_vectors(spark):
+    vectors = clustered_with_pairs(6000, 400, seed=5)
+    rows = embeddings(spark, as_rows(vectors, np.zeros(len(vectors), int)))
+    assert near_duplicate_vectors(rows, Descent(max_audits=1)).where("NOT kept").count() >= 390
+
+
+@pytest.mark.parametrize("group_size", [0, 500])
+def test_rare_pairs_that_the_trees_miss_are_found(spark, monkeypatch, group_size):
+    monkeypatch.setattr(neighbours, "_PROBE_COMPONENTS", 1 << 16)
+    group = np.eye(64)[1] + 0.003 * np.random.default_rng(6).standard_normal((group_size, 64))
+    vectors = np.concatenate([clustered_with_pairs(2000, 6, seed=7), group])
+    labels = np.zeros(len(vectors), int)
+    descent = Descent(leaf_size=8, seed_recall=0.1, audit_size=32)
+    result = near_duplicate_vectors(embeddings(spark, as_rows(vectors, labels)), descent)
+    assert_rows(result, all_pairs(vectors, labels), *COLUMNS)
+    assert result.first().audited_recall == 1
+
+
+def test_probing_all_vectors_restores_crowds_and_their_fringe(spark, monkeypatch):
+    leaves = neighbours._leaf_neighbours
+    monkeypatch.setattr(neighbours, "_leaf_neighbours", lambda *args: leaves(*args).limit(0))
+    chance = np.random.default_rng(8)
+    spread = np.repeat([0.03, 0.2, 9], 80)[:, None]
+    vectors = chance.standard_normal(24) + spread * chance.standard_normal((240, 24))
+    vectors = np.concatenate([vectors, vectors[60:100]])
+    labels, descent = np.arange(len(vectors)) % 2, Descent(block_rows=30, crowd_links=16)
+    result = near_duplicate_vectors(embeddings(spark, as_rows(vectors, labels)), descent)
+    assert_rows(result, all_pairs(vectors, labels), *COLUMNS)
+
+
+def test_recall_is_unknown_without_any_link(spark):
+    result = near_duplicate_vectors(embeddings(spark, as_rows(np.eye(3), np.zeros(3, int))))
+    assert_rows(result, [(0, None)] * 3, "n_links", "audited_recall")
+
+
 def test_unusable_vectors_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
