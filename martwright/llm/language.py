@@ -38,19 +38,25 @@ _IDF_SMOOTHING = 0.03
 _LENGTH_CLASSES = 14
 _MIN_TEXTS_PER_CLASS = 5
 
-_CENTROIDS = "lang string, buckets array<int>, weights array<float>, usual array<double>"
+# The share of a language's own texts that may be junk or mislabelled without lowering its bar.
+_LOW_QUANTILE = 0.1
+
+# A few texts fit their own centroid almost perfectly, which says nothing about shorter ones.
+_MIN_NOISE = 0.1
+
+_CENTROIDS = "lang string, buckets array<int>, weights array<float>, low array<double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Each centroid has a language, a column of weights and a row of usual cosines."""
+    """Each centroid has a language, a column of weights and a row of low cosines."""
 
     grams: CharacterGrams
     idf: np.ndarray
     languages: list[str]
     centroids: np.ndarray
-    # For each length class, the median cosine of the language's own training texts.
-    usual_cosines: np.ndarray
+    # For each length class, a low quantile of the cosines of the language's own training texts.
+    low_cosines: np.ndarray
 
 
 def train_language_model(
@@ -92,20 +98,23 @@ def train_language_model(
     centroids = np.zeros((grams.size, len(fitted)), np.float32)
     for column, (buckets, weights) in enumerate(zip(fitted["buckets"], fitted["weights"])):
         centroids[buckets.values.to_numpy(), column] = weights.values.to_numpy()
-    usual = np.array(fitted["usual"].to_pylist()).reshape(-1, _LENGTH_CLASSES)
-    return LanguageModel(grams, idf, fitted["lang"].to_pylist(), centroids, usual)
+    low = np.array(fitted["low"].to_pylist()).reshape(-1, _LENGTH_CLASSES)
+    return LanguageModel(grams, idf, fitted["lang"].to_pylist(), centroids, low)
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.4, text_column: str = "text"
+    docs: DataFrame, model: LanguageModel, min_closeness: float = 0.7, text_column: str = "text"
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected`` to each row, in place of columns so named.
 
     ``score`` is the whole text's cosine with the nearest centroid, and ``lang_pred`` that one's
-    language. A text is ``rejected`` if its score is below ``min_closeness`` times the usual one
-    for its language and length. A null text, or one without letters, is 'und' with score 0 and is
-    rejected. A model that knows no language gives 'und' too, but rejects no text that has letters.
-    Of equally near languages the first by name wins.
+    language. A text is ``rejected`` if its score is below ``min_closeness`` times the one that
+    nine in ten training texts of its language and length reach. The default leaves room for a text
+    that is half names or code, which keeps about the root of a half of its cosine.
+
+    A null text, or one without letters, is 'und' with score 0 and is rejected. A model that knows
+    no language gives 'und' too, but rejects no text that has letters. Of equally near languages
+    the first by name wins.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 
@@ -117,7 +126,7 @@ def identify_language(
         if model.languages:
             cosines = _cosines(bags.buckets, weights, bags.bounds, model.centroids)
             best, scores = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)
-            rejected |= scores < min_closeness * model.usual_cosines[best, classes]
+            rejected |= scores < min_closeness * model.low_cosines[best, classes]
             nearest[has_letter] = best[has_letter]
         return structs(lang_pred=names.take(nearest), score=scores * has_letter, rejected=rejected)
 
@@ -164,24 +173,26 @@ def _fit_language(texts: pa.Table, clusters: int) -> pa.Table:
         centroids = (sums / np.linalg.norm(sums, axis=0).clip(min=1e-30)).astype(np.float32)
         cosines = _cosines(codes, weights, bounds_of(sizes), centroids)
         nearest = cosines.argmax(axis=1)
-    usual = _usual_cosines(cosines.max(axis=1), texts["size"].to_numpy())
+    low = _low_cosines(cosines.max(axis=1), texts["size"].to_numpy())
     found = centroids.shape[1]
     return pa.table(
         {
             "lang": pa.repeat(texts["lang"][0], found),
             "buckets": [numbered.dictionary.to_numpy()] * found,
             "weights": list(centroids.T.copy()),
-            "usual": [usual] * found,
+            "low": [low] * found,
         }
     )
 
 
-def _usual_cosines(cosines: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The median cosine of each length class, interpolated where a class has too few texts.
+def _low_cosines(cosines: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The low quantile of each length class, interpolated where a class has too few texts.
 
-    Below the shortest known class it falls with the root of the length, as that of a sample does.
+    Below the shortest known class it falls as that of a sample does: half the length has twice the
+    noise, which is the squared tangent of the angle to the centroid.
     """
     counts, every = np.bincount(classes), np.arange(_LENGTH_CLASSES)
     known = np.flatnonzero(counts >= min(_MIN_TEXTS_PER_CLASS, counts.max()))
-    medians = [np.median(cosines[classes == one]) for one in known]
-    return np.interp(every, known, medians) * np.sqrt(0.5) ** (known[0] - every).clip(min=0)
+    lows = [np.quantile(cosines[classes == one], _LOW_QUANTILE) for one in known]
+    noise = max(np.tan(np.arccos(min(lows[0], 1))) ** 2, _MIN_NOISE) * 2.0 ** (known[0] - every)
+    return np.where(every < known[0], 1 / np.sqrt(1 + noise), np.interp(every, known, lows))

@@ -91,6 +91,20 @@ def test_held_out_languages(spark, sample):
     assert np.mean([found[row["doc_id"]]["lang_pred"] == row["lang"] for row in held_out]) > 0.98
 
 
+@pytest.mark.parametrize("unlearned", ["en", "de"])
+def test_an_unlearned_language_of_the_same_script_is_rejected(spark, sample, unlearned):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    model = train_language_model(docs.where(f"lang != '{unlearned}' AND doc_id % 3 > 0"))
+    found = identify_language(docs.where("doc_id % 3 = 0 AND text IS NOT NULL"), model).collect()
+    assert np.mean([row.rejected for row in found if row.lang == unlearned]) > 0.95
+
+    def is_prose(text):
+        return len(set(text.split())) > max(20, len(text.split()) / 4)
+
+    clean = [row.rejected for row in found if row.lang != unlearned and is_prose(row.text)]
+    assert len(clean) > 50 and not any(clean)
+
+
 def test_unseen_misspellings_are_caught(spark, toxicity):
     misspelt = ["GROBBLEWARTS", "grobb1ewart", "snarkfizle", "snaarkfizzle"]
     texts = [f"{prose(20, word)} {word}!" for word in misspelt] + [prose(20, w) for w in misspelt]
