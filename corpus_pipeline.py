@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import contamination
 from martwright.llm.jaccard import jaccard_join
-from martwright.llm.jobs import learn_toxicity, sequence_layout
+from martwright.llm.jobs import learn_toxicity, sequence_pieces
 from martwright.llm.language import identify_language, train_language_model
 from martwright.llm.phrase_index import build_index
 from martwright.llm.toxicity import score_toxicity
@@ -63,8 +63,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row out in training sequences, null text as empty: one row for each piece."""
-    return sequence_layout(docs)
+    """Pack every row into training sequences, null text as empty: each piece's place and ids."""
+    return sequence_pieces(docs)
 
 
 STAGES = [

@@ -101,10 +101,12 @@ def document_token_matrices(
 
 def sequence_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in which sequence, with a checksum in place of its ids."""
-    vocabulary = Vocabulary.load(tokenizer_file("word_bpe_49k.json", tokenizers))
-    pieces = token_pieces(docs, vocabulary, PACKING_END_ID, SEQUENCE_TOKENS)
-    columns = "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
-    return pack_pieces(pieces.selectExpr(*columns), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs, tokenizers).drop("ids"), SEQUENCE_TOKENS)
+
+
+def sequence_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The rows of ``sequence_layout`` with their token ``ids``, ready for ``packed_sequences``."""
+    return pack_pieces(_pieces(docs, tokenizers), SEQUENCE_TOKENS)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -114,5 +116,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train_toxicity_model(labelled)
 
 
+def _pieces(docs: DataFrame, tokenizers: str | None) -> DataFrame:
+    vocabulary = Vocabulary.load(tokenizer_file("word_bpe_49k.json", tokenizers))
+    pieces = token_pieces(docs, vocabulary, PACKING_END_ID, SEQUENCE_TOKENS)
+    columns = "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids"
+    return pieces.selectExpr(*columns)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -5,8 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from martwright.llm.jobs import PACKING_END_ID, SEQUENCE_TOKENS, sequence_layout
+from martwright.llm.slack_packing import packed_sequences
+from martwright.llm.tokens import Vocabulary, token_pieces, tokenizer_file
 from martwright.sources.scratch import materialize
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import by_key, prose, with_clashing_columns
 from tests.support import bag
 
 CLEAN = set(range(120))
@@ -56,6 +59,20 @@ def test_the_run_packs_the_clean_documents(spark, corpus):
     assert set(bag(corpus_pipeline.run(spark, corpus), "doc_id")) == {(n,) for n in CLEAN}
 
 
+def test_the_packed_pieces_hold_the_tokens_of_their_sequences(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 9")
+    packed = materialize(corpus_pipeline.pack(spark, docs, corpus))
+    vocabulary = Vocabulary.load(tokenizer_file("word_bpe_49k.json", None))
+    pieces = token_pieces(docs, vocabulary, PACKING_END_ID, SEQUENCE_TOKENS)
+    expected = {(row.doc_id, row.start): row.ids for row in pieces.collect()}
+    sequences, found = by_key(packed_sequences(packed), "sequence_id"), {}
+    for row in packed.collect():
+        first = row.offset * len(row.ids) // row.length
+        found[row.doc_id, row.start] = sequences[row.sequence_id]["ids"][first:][: len(row.ids)]
+    assert found == expected
+    assert bag(packed.drop("ids")) == bag(sequence_layout(docs))
+
+
 def test_no_documents(spark, corpus):
     nothing = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 0")
     for _, stage in corpus_pipeline.STAGES:
