@@ -233,16 +233,25 @@ def _leaf_neighbours(nodes: DataFrame, forest: range, descent: Descent) -> DataF
             found[lengths == length] = _places(units, forest)
         return pa.array(list(found))
 
+    def compare(leaf: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(_proposals(descent, Tile.of_one_block(leaf)))
+
     def compare_leaves(batches: Batches) -> Batches:
-        for batch in batches:
+        # A batch's last leaf may go on in the next one.
+        last = None
+        for arrived in batches:
+            batch = pa.concat_batches([last, arrived]) if last else arrived
             kinds = batch["kind"].dictionary_encode().indices.to_numpy()
             edges = np.flatnonzero(np.diff(kinds) | np.diff(batch["tree"].to_numpy())) + 1
-            found = []
-            for start, stop in zip([0, *edges], [*edges, len(batch)]):
-                for first in range(start, stop, descent.leaf_size):
-                    leaf = batch[first : min(first + descent.leaf_size, stop)]
-                    found.append(pa.record_batch(_proposals(descent, Tile.of_one_block(leaf))))
-            yield pa.concat_batches(found)
+            *leaves, last = (
+                batch[first : min(first + descent.leaf_size, stop)]
+                for start, stop in zip([0, *edges], [*edges, len(batch)])
+                for first in range(start, stop, descent.leaf_size)
+            )
+            if leaves:
+                yield pa.concat_batches([compare(leaf) for leaf in leaves])
+        if last:
+            yield compare(last)
 
     placed = map_column(F.col("vector"), places, "array<bigint>")
     ordered = (

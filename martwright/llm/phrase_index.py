@@ -29,7 +29,7 @@ from martwright.llm.tasks import (
     map_groups,
     raw_bytes,
     structs,
-    text_batches,
+    united_text_batches,
 )
 from martwright.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from martwright.operators.aggregates import stack, sum_or_zero
@@ -60,7 +60,7 @@ def build_index(
 
     def index(batches: Batches) -> Batches:
         first = TaskContext.get().partitionId() << 32
-        for segment, batch in enumerate(text_batches(batches, segment_bytes), first):
+        for segment, batch in enumerate(united_text_batches(batches, segment_bytes), first):
             yield _invert(segment, batch["doc_id"], _words(batch["text"]))
 
     spark = docs.sparkSession

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import martwright
+from martwright.llm.worker_memory import release_memory
 from martwright.sources.files import child, write_new_file
 from martwright.sources.scratch import scratch_folder
 
@@ -25,28 +26,47 @@ SLICE_BYTES = 1 << 19
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
+# A batch lies in the worker and, several times over, outside the JVM's heap, where freed memory is
+# not given back. Spark's default is 64 MiB. This size applies unless the session names its own.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2_000_000
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``function`` to the Arrow batches of each partition."""
-    _ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply ``function`` to all rows of each ``key``. The caller must have bounded those."""
-    _ship_library(rows.sparkSession.sparkContext)
-    return rows.groupBy(key).applyInArrow(lambda group: function(group), schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = function(group)
+        release_memory()
+        return result
+
+    _prepare(rows.sparkSession)
+    return rows.groupBy(key).applyInArrow(apply, schema)
 
 
 def map_column(column: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type ``kind``, computed by ``function`` from batches of ``column``."""
 
     def apply(values: pa.Array) -> pa.Array:
-        return function(values)
+        result = function(values)
+        release_memory()
+        return result
 
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     return F.arrow_udf(apply, kind)(column)
 
 
@@ -67,6 +87,20 @@ def text_batches(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
             yield batch[rows].set_column(place, "text", batch["text"][rows].fill_null(""))
 
 
+def united_text_batches(batches: Batches, max_bytes: int) -> Batches:
+    """Like ``text_batches``, but consecutive batches are united as far as ``max_bytes`` allows."""
+    parts, size = [], 0
+    for batch in text_batches(batches, max_bytes):
+        added = pc.sum(pc.binary_length(batch["text"])).as_py() + len(batch) * ROW_BYTES
+        if parts and size + added > max_bytes:
+            united, parts, size = pa.concat_batches(parts), [], 0
+            yield united
+        parts.append(batch)
+        size += added
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Ranges of ``texts`` that hold at most ``max_bytes``, or else one text."""
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, max_bytes)
@@ -118,6 +152,12 @@ def with_fields(rows: DataFrame, record: Column, *names: str) -> DataFrame:
     return rows.withColumns({name: record[name] for name in names})
 
 
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let the executors import this library, whether or not it is installed there."""

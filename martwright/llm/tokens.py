@@ -3,7 +3,6 @@
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -22,6 +21,7 @@ from martwright.llm.tasks import (
     raw_bytes,
     text_batches,
 )
+from martwright.llm.worker_memory import cached_for_stage
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -167,7 +167,7 @@ class _Encoder:
         return encoded
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
+_encoder = cached_for_stage(_Encoder)
 
 
 def _word_starts(data: bytes) -> np.ndarray:
