@@ -10,10 +10,11 @@ from martwright.loans.deviations import approver
 from martwright.loans.document_reports import DOCUMENT_STATUSES
 from martwright.loans.masters import code_list
 from martwright.loans.models import SNAPSHOTS
-from martwright.loans.prospects import FLOWS, prospects
-from martwright.loans.snapshots import RefreshRun
+from martwright.loans.prospects import FLOWS, LIST_STAGE
+from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.loans.sources import DEFAULT_RUN_TIME, PROPOSAL_COLUMNS, LoanSources
 from martwright.operators.aggregates import aggregate_to_rows, stack, sum_or_zero
+from martwright.operators.joins import counted_lookup
 from martwright.operators.sketches import frequent_values
 from martwright.quality.columns import column_profile
 from martwright.quality.data_tests import DataTest, DataTestRun, run_tests
@@ -67,53 +68,57 @@ def carry_forward_counts(
     source: Source,
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    *,
+    run: RefreshRun | None = None,
 ) -> DataFrame:
     """A dry run: how many rows of each snapshot each stage replaces, and how many stay.
 
-    Like the refresh, it reads a snapshot from ``target`` once it has been published there.
+    Like the refresh, it reads a snapshot from ``target`` once it has been published there. A
+    ``run`` with the same arguments lends its key lists.
     """
-    run = RefreshRun(spark, source, target, run_time)
-    key_lists = {"listed": run.sources.feed("list")}
-    key_lists.update((flow, prospects(run.sources, flow, run_time)) for flow in FLOWS)
-    proposals = _stored_rows_by_proposal(run, key_lists)
-
-    lines = []
-    for snapshot in SNAPSHOTS:
-        rows = F.col(snapshot.name)
-        is_prospect = F.col(snapshot.flow) if snapshot.flow else F.lit(False)
+    run = run or RefreshRun(spark, source, target, run_time)
+    staged = []
+    for flow in (None, *FLOWS):
+        stored = stack(_proposals(run.current(s), s) for s in SNAPSHOTS if s.flow == flow)
+        staged.append(counted_lookup(stored, run.keys_of_flow(flow), ["propno"], "left"))
+    classes = stack(staged).groupBy("snapshot", "stage", F.isnull("propno").alias("null_key"))
+
+    stage, lines = F.col("stage"), []
+    for number, snapshot in enumerate(SNAPSHOTS):
+        rows = F.when(F.col("snapshot") == number, F.col("rows"))
         lines.append(
             {
                 "snapshot_name": F.lit(snapshot.name),
                 "prior_rows": sum_or_zero(rows),
-                "prospect_rows": sum_or_zero(F.when(is_prospect, rows)),
-                "listed_rows": sum_or_zero(F.when(~is_prospect & F.col("listed"), rows)),
-                "carried_rows": sum_or_zero(F.when(~is_prospect & ~F.col("listed"), rows)),
-                "null_key_rows": sum_or_zero(F.when(F.isnull("propno"), rows)),
+                "prospect_rows": sum_or_zero(F.when(stage > LIST_STAGE, rows)),
+                "listed_rows": sum_or_zero(F.when(stage == LIST_STAGE, rows)),
+                "carried_rows": sum_or_zero(F.when(stage.isNull(), rows)),
+                "null_key_rows": sum_or_zero(F.when(F.col("null_key"), rows)),
             }
         )
-    return aggregate_to_rows(proposals, lines)
+    return aggregate_to_rows(classes.agg(F.sum("count").alias("rows")), lines)
 
 
 def vanishing_proposals(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, *, run: RefreshRun | None = None
 ) -> DataFrame:
     """Listed proposals that a refresh would erase from a snapshot, as its source lacks them.
 
-    Like the refresh, it reads a snapshot from ``target`` once it has been published there.
+    Like the refresh, it reads a snapshot from ``target`` once it has been published there. A
+    ``run`` with the same arguments lends its key list.
     """
-    run = RefreshRun(spark, source, target, DEFAULT_RUN_TIME)
-    key_lists = {"listed": run.sources.feed("list")}
-    key_lists.update((table, run.sources.transactions(table)) for table in PROPOSAL_COLUMNS)
-    losses = [
-        F.struct(
-            F.lit(snapshot.name).alias("snapshot_name"),
-            "propno",
-            F.when(~F.col(snapshot.source_table), F.col(snapshot.name)).alias("lost_rows"),
-        )
-        for snapshot in SNAPSHOTS
-    ]
-    listed = _stored_rows_by_proposal(run, key_lists).where("listed")
-    return listed.select(F.inline(F.array(*losses))).where("lost_rows > 0")
+    run = run or RefreshRun(spark, source, target, DEFAULT_RUN_TIME)
+    stored = stack(_proposals(run.current(s), s) for s in SNAPSHOTS)
+    in_source = stack(_proposals(run.sources.transactions(s.source_table), s) for s in SNAPSHOTS)
+    both = stack([stored, in_source.withColumn("in_source", F.lit(True))])
+    name = F.lit([snapshot.name for snapshot in SNAPSHOTS])[F.col("snapshot")]
+    return (
+        counted_lookup(both, run.keys_of_flow(None), ["propno"], "inner")
+        .groupBy("snapshot", "propno")
+        .agg(F.sum("count").alias("lost_rows"), F.count("in_source").alias("saved_by"))
+        .where("saved_by = 0")
+        .select(name.alias("snapshot_name"), "propno", "lost_rows")
+    )
 
 
 def lookup_match_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -177,24 +182,9 @@ def approx_scan_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return column_profile(LoanSources(spark, source).table("document_scans"))
 
 
-def _stored_rows_by_proposal(run: RefreshRun, key_lists: dict[str, DataFrame]) -> DataFrame:
-    """Each propno with its rows in each snapshot, and a flag per key list that it is in."""
-    entries = [
-        keys.where("propno IS NOT NULL").select("propno", F.lit(name).alias("found_in"))
-        for name, keys in key_lists.items()
-    ]
-    stored = [
-        run.current(snapshot).select("propno", F.lit(snapshot.name).alias("snapshot_name"))
-        for snapshot in SNAPSHOTS
-    ]
-    return (
-        stack([*stored, *entries])
-        .groupBy("propno")
-        .agg(
-            *(F.count_if(F.col("snapshot_name") == s.name).alias(s.name) for s in SNAPSHOTS),
-            *(F.bool_or(F.col("found_in").eqNullSafe(name)).alias(name) for name in key_lists),
-        )
-    )
+def _proposals(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The ``propno`` of each row, beside the place of ``snapshot`` among the five."""
+    return rows.select(F.lit(SNAPSHOTS.index(snapshot)).alias("snapshot"), "propno")
 
 
 def _lookup_keys(rows: DataFrame, **keys: Column) -> DataFrame:

@@ -15,6 +15,7 @@ from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.loans.sources import DEFAULT_RUN_TIME, LoanSources
 from martwright.operators.aggregates import greatest_per_key, stack, sum_or_zero
 from martwright.operators.joins import Sized, lookup_join, materialize_sized, salted_join
+from martwright.operators.refresh import rows_of_keys
 from martwright.operators.sequences import number_rows, repeat_rows, running_totals
 
 ADDRESS_NO = "i_address_sr_no"
@@ -57,8 +58,8 @@ def referee_rows(due: DataFrame, sources: LoanSources, run_time: datetime) -> Da
     are made last, when a running total has given each row its range of numbers. For prospects, the
     people in a slot are those of the applicants' own references, where the source has them.
     """
-    addresses = sources.table("address_details")
-    located = lookup_join(addresses, _with_copies(due, sources), [ADDRESS_NO], "inner")
+    people = _with_copies(due, sources)
+    located = lookup_join(_addresses_for(people, sources), people, [ADDRESS_NO], "inner")
     placed = with_place_names(located, sources.masters, town_in_any_state=True)
     details = placed.withColumn("pincode", pincode()).selectExpr("stage", "copies", *_DETAILS)
     order = _by_all_columns(details.drop("stage", "copies"))
@@ -184,6 +185,15 @@ def _with_copies(due: DataFrame, sources: LoanSources) -> Sized:
     )
 
 
+def _addresses_for(people: Sized, sources: LoanSources) -> DataFrame:
+    """At least the addresses of ``people``. Others are dropped where that spares them a shuffle."""
+    addresses = sources.table("address_details")
+    if people.can_be_broadcast:
+        return addresses
+    numbers = materialize_sized(people.rows.select(ADDRESS_NO))
+    return rows_of_keys(addresses, numbers, ADDRESS_NO) if numbers.can_be_broadcast else addresses
+
+
 def _people_by_slot(people: DataFrame, applicants: DataFrame | None) -> DataFrame:
     """How many rows are ``in_slot``; null for a slot that only the ``applicants`` have."""
     if applicants is None:

@@ -61,11 +61,15 @@ class RefreshRun:
 
     def keys(self, snapshot: Snapshot) -> Sized:
         """The proposals that this run refreshes in ``snapshot``."""
-        with self._key_locks[snapshot.flow]:
-            if snapshot.flow not in self._keys:
-                keys = refresh_keys(self.sources, snapshot.flow, self.run_time)
-                self._keys[snapshot.flow] = materialize_sized(keys)
-            return self._keys[snapshot.flow]
+        return self.keys_of_flow(snapshot.flow)
+
+    def keys_of_flow(self, flow: str | None) -> Sized:
+        """The listed proposals and the prospects of ``flow``; for None, the listed ones alone."""
+        with self._key_locks[flow]:
+            if flow not in self._keys:
+                keys = refresh_keys(self.sources, flow, self.run_time)
+                self._keys[flow] = materialize_sized(keys)
+            return self._keys[flow]
 
     def table(self, snapshot: Snapshot) -> PublishedTable:
         """Where ``snapshot`` is published."""
@@ -89,8 +93,7 @@ class RefreshRun:
 
     def fresh(self, snapshot: Snapshot, keys: Sized) -> DataFrame:
         """The snapshot's distinct rows for ``keys``, built anew from the source."""
-        rows = snapshot.build(self.due(snapshot, keys), self.sources, self.run_time)
-        return _as_published(snapshot, rows)
+        return _as_published(snapshot, self._built(snapshot, keys))
 
     def adopt(self, snapshot: Snapshot) -> PublishedTable:
         """The snapshot's table, ready for merges: stored, and without repeated rows."""
@@ -121,7 +124,12 @@ class RefreshRun:
     ) -> PublishedTable:
         """Publish the next version of ``snapshot``, for ``keys`` or else this run's proposals."""
         keys = keys or self.keys(snapshot)
-        table, fresh = self.table(snapshot), self.fresh(snapshot, keys)
+        table = self.table(snapshot)
+        if snapshot.key_width:
+            # These rows are made distinct together with the carried ones that they may repeat.
+            fresh = self._built(snapshot, keys).selectExpr(*snapshot_columns(snapshot.name))
+        else:
+            fresh = self.fresh(snapshot, keys)
         notes = {**self._notes(), **self._counts(snapshot, keys), **(notes or {})}
         if table.notes().get("distinct"):
             touched = touched_keys(snapshot, keys)
@@ -136,6 +144,9 @@ class RefreshRun:
         log.info("refreshed snapshot %s: %s", snapshot.name, notes)
         return table
 
+    def _built(self, snapshot: Snapshot, keys: Sized) -> DataFrame:
+        return snapshot.build(self.due(snapshot, keys), self.sources, self.run_time)
+
     def _source_rows(self, snapshot: Snapshot) -> DataFrame:
         return self.sources.transactions(snapshot.source_table)
 

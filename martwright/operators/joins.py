@@ -90,6 +90,16 @@ def lookup_join(rows: DataFrame, side: Sized, on: Sequence[str], how: str) -> Da
     return salted_join(rows, side.rows, on, how)
 
 
+def counted_lookup(rows: DataFrame, keys: Sized, on: Sequence[str], how: str) -> DataFrame:
+    """Join narrow rows to distinct ``keys``, to count them: a result row stands for ``count`` rows.
+
+    If the keys cannot be broadcast, equal rows are united before the shuffle, so no key is hot.
+    """
+    if keys.can_be_broadcast:
+        return lookup_join(rows, keys, on, how).withColumn("count", F.lit(1).cast("bigint"))
+    return rows.groupBy(*rows.columns).count().join(keys.rows.hint("merge"), list(on), how)
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its share of rows calls for.
 

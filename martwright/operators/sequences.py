@@ -19,6 +19,9 @@ Order = Sequence[Column | str]
 # The most copies of one row that a task writes in one go.
 _COPIES_PER_BATCH = 100_000
 
+# So few copies of each row leave the tasks balanced.
+_FEW_COPIES = 16
+
 
 def number_rows(
     rows: DataFrame, order_by: Order, name: str, restart_on: str | None = None
@@ -93,8 +96,12 @@ def running_totals(
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each of ``rows`` as often as its positive column ``copies`` says, as ``copy`` 1, 2 and so on.
 
-    The copies are dealt out in batches, so a row with very many is written by many tasks.
+    The copies are dealt out in batches, so a row with very many is written by many tasks. Where
+    nearly all rows have few copies, none is moved. ``copies`` is read once more to find that out.
     """
+    excess = rows.agg(F.sum(F.greatest(F.col(copies) - _FEW_COPIES, F.lit(0)))).first()[0]
+    if (excess or 0) <= _COPIES_PER_BATCH:
+        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
     starts = F.sequence(F.lit(1), F.col(copies), F.lit(_COPIES_PER_BATCH))
     batches = rows.withColumn("_origin", F.spark_partition_id())
     batches = batches.withColumn("_start", F.explode(starts))

@@ -5,12 +5,15 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from graphlib import TopologicalSorter
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+_Result = TypeVar("_Result")
+
 
 @dataclass(frozen=True)
 class Model:
@@ -62,3 +65,13 @@ def build_models(spark: SparkSession, models: Sequence[Model], threads: int = 4)
         for model in [by_name[name] for name in order]:
             started[model.name] = pool.submit(inheritable_thread_target(spark)(build), model)
     return result
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) -> list[_Result]:
+    """The results of independent ``steps``, run so that each uses the cores the others leave idle.
+
+    All steps run to their end before the error of the first failed one is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

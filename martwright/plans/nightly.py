@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import as_utc
 from martwright.loans.audits import carry_forward_counts, vanishing_proposals
 from martwright.loans.models import SNAPSHOTS
-from martwright.loans.snapshots import RefreshRun
+from martwright.loans.snapshots import RefreshRun, Snapshot
 from martwright.loans.sources import LoanSources
 from martwright.operators.aggregates import stack, sum_or_zero
+from martwright.plans.builds import side_by_side
 from martwright.sources.catalog import folder_of
 from martwright.sources.files import Journal, child
 from martwright.sources.published import PublishedTable
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import Source
 
 log = logging.getLogger(__name__)
@@ -47,10 +49,8 @@ def start_refresh(
     audit: SnapshotAudit | None = None,
 ) -> None:
     """Begin a new run, and refresh and publish the snapshots one after the other."""
-    attempts = _attempts(spark, target)
-    number = attempts.last_number() + 1
-    attempts.write(number, {"run": number, "attempt": 1, "run_time": as_utc(run_time).isoformat()})
-    _refresh_unfinished(spark, source, target, attempts.read(number), audit)
+    run = RefreshRun(spark, source, target, run_time)
+    _refresh_unfinished(run, _first_attempt(run), audit)
 
 
 def restart_refresh(
@@ -64,7 +64,8 @@ def restart_refresh(
     last = attempts.read(number)
     attempt = {**last, "attempt": last["attempt"] + 1}
     attempts.write(number + 1, attempt)
-    _refresh_unfinished(spark, source, target, attempt, audit)
+    run = RefreshRun(spark, source, target, datetime.fromisoformat(attempt["run_time"]))
+    _refresh_unfinished(run, attempt, audit)
 
 
 def run_night(spark: SparkSession, source: Source, target: str, run_time: datetime) -> DataFrame:
@@ -73,14 +74,23 @@ def run_night(spark: SparkSession, source: Source, target: str, run_time: dateti
     The listed proposals that the night erases are published first, as ``erased_proposals``. The
     result, also published as ``night_report``, has for each snapshot its rows before, those carried
     forward, the proposals and rows erased, and its rows afterwards.
+
+    Audits and refreshes share one set of key lists. The snapshots are refreshed side by side; if
+    one fails, the others are still published, and ``restart_refresh`` finishes the run.
     """
     notes = {"run_time": as_utc(run_time).isoformat()}
-    counts = carry_forward_counts(spark, source, target, run_time)
+    run = RefreshRun(spark, source, target, run_time)
+    side_by_side(spark, [partial(run.keys, snapshot) for snapshot in SNAPSHOTS])
     erased = PublishedTable(spark, target, "erased_proposals")
-    lost = erased.publish(vanishing_proposals(spark, source, target), notes)
+    audits = [
+        lambda: materialize(carry_forward_counts(spark, source, target, run_time, run=run)),
+        lambda: erased.publish(vanishing_proposals(spark, source, target, run=run), notes),
+    ]
+    counts, lost = side_by_side(spark, audits)
     if not lost.isEmpty():
         log.warning("this refresh erases listed proposals; they are named in %s", erased.path)
-    start_refresh(spark, source, target, run_time)
+    attempt = _first_attempt(run)
+    side_by_side(spark, [partial(_refresh, run, snapshot, attempt) for snapshot in SNAPSHOTS])
     report = (
         stack([counts, lost, snapshot_status(spark, target)])
         .groupBy("snapshot_name")
@@ -126,11 +136,22 @@ def _attempts(spark: SparkSession, target: str) -> Journal:
     return Journal(spark.sparkContext, child(folder_of(spark, target), "refresh_attempts"))
 
 
-def _refresh_unfinished(
-    spark: SparkSession, source: Source, target: str, attempt: dict, audit: SnapshotAudit | None
-) -> None:
-    run = RefreshRun(spark, source, target, datetime.fromisoformat(attempt["run_time"]))
+def _first_attempt(run: RefreshRun) -> dict:
+    """Record the start of ``run`` in its target, and return that record."""
+    attempts = _attempts(run.sources.spark, run.target)
+    number = attempts.last_number() + 1
+    attempts.write(number, {"run": number, "attempt": 1, "run_time": run.run_time.isoformat()})
+    return attempts.read(number)
+
+
+def _refresh_unfinished(run: RefreshRun, attempt: dict, audit: SnapshotAudit | None) -> None:
     for snapshot in SNAPSHOTS:
         if run.table(snapshot).notes().get("run") != attempt["run"]:
-            run.require_sources(snapshot)
-            run.refresh(snapshot, notes=attempt, audit=audit and partial(audit, snapshot.name))
+            _refresh(run, snapshot, attempt, audit)
+
+
+def _refresh(
+    run: RefreshRun, snapshot: Snapshot, attempt: dict, audit: SnapshotAudit | None = None
+) -> None:
+    run.require_sources(snapshot)
+    run.refresh(snapshot, notes=attempt, audit=audit and partial(audit, snapshot.name))

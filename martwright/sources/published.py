@@ -39,6 +39,9 @@ _DEFAULT_BUCKET_BYTES = 128 << 20
 # Appended folders, and the files of a bucket, are united when they become more than this.
 MAX_PARTS = 12
 
+# Files of this mean size are read well as they are, so they are not worth a shuffle of their rows.
+_LARGE_FILE_BYTES = 1 << 20
+
 _BUCKET = "_bucket"
 
 
@@ -134,10 +137,12 @@ class PublishedTable:
 
         stored = self._scan(version, touched)
         parts = _fitted(lookup_join(stored, keys, key, "left_anti"), stored), _fitted(rows, stored)
-        scattered = len(stored.inputFiles()) > MAX_PARTS * len(touched) * max(needed / buckets, 1)
+        files, touched_bytes = len(stored.inputFiles()), self._bytes(touched)
+        allowed_files = MAX_PARTS * len(touched) * max(needed / buckets, 1)
+        scattered = files > max(allowed_files, touched_bytes / _LARGE_FILE_BYTES)
         written = self._write(_laid_out(version, *parts, deal_all=outgrown or scattered))
         if buckets > 1:
-            version = replace(version, size=size - self._bytes(touched) + self._bytes(written))
+            version = replace(version, size=size - touched_bytes + self._bytes(written))
         untouched = sorted(set(version.folders).difference(touched))
         return self._commit(replace(version, folders=[*untouched, *written]), audit)
 

@@ -2,11 +2,14 @@
 
 from datetime import datetime
 from graphlib import CycleError
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 
+from martwright.loans import prospects
 from martwright.loans.scans import document_scan_refresh
+from martwright.loans.snapshots import RefreshRun
 from martwright.plain_sql import plain_sql
 from martwright.plans.backfill import FIRST_HALF_OF_2024, deferral_monthly_backfill
 from martwright.plans.builds import Model, build_models
@@ -121,3 +124,27 @@ def test_second_night_warns_of_what_it_erases(spark, make_source, target, caplog
     assert_rows(report, [("scan", 3, 1, 1, 2, 1), *others])
     assert_rows(PublishedTable(spark, target, "erased_proposals").read(), [("scan", "P", 2)])
     assert "erases listed proposals" in caplog.text
+
+
+def test_night_finds_prospects_once_and_refreshes_side_by_side(spark, awkward, target, monkeypatch):
+    flows, all_begun = [], Barrier(len(UNBROKEN_RUN), timeout=120)
+    count_not_in, refresh = prospects.count_not_in, RefreshRun.refresh
+
+    def refresh_but_for_deferrals(run, snapshot, **options):
+        all_begun.wait()
+        if snapshot.name == "deferral":
+            raise InterruptedError
+        return refresh(run, snapshot, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(prospects, "count_not_in", lambda *a: flows.append(a) or count_not_in(*a))
+        patch.setattr(RefreshRun, "refresh", refresh_but_for_deferrals)
+        run_night(spark, awkward, target, datetime(2024, 6, 15, 10))
+    assert len(flows) == len(prospects.FLOWS)
+
+    restart_refresh(spark, awkward, target)
+    expected = [(name, 1, 2 if name == "deferral" else 1) for name in UNBROKEN_RUN]
+    assert_rows(snapshot_status(spark, target), expected, "snapshot_name", "version", "attempt")
+    for name, statement in UNBROKEN_RUN.items():
+        snapshot = PublishedTable(spark, target, name).read()
+        assert_matches_sql(snapshot, awkward, plain_sql(statement))

@@ -136,3 +136,13 @@ def test_superseded_folders_are_listed_and_left_in_place(table, pairs):
     assert len(superseded) == 2
     assert all(Path(folder).is_dir() for folder in superseded)
     assert table.superseded_folders(versions_to_keep=3) == []
+
+
+@pytest.mark.parametrize(("large_file_bytes", "united"), [(100, False), (1 << 20, True)])
+def test_merge_unites_only_small_files(spark, target, monkeypatch, pairs, large_file_bytes, united):
+    monkeypatch.setattr(published, "_LARGE_FILE_BYTES", large_file_bytes)
+    table = PublishedTable(spark, target, "pairs")
+    table.publish(spark.range(0, 160, 1, 16).selectExpr("string(id) AS k", "id AS v"))
+    merged = table.upsert(pairs([("0", 0)]), ["k"])
+    assert (len(merged.inputFiles()) == 1) == united
+    assert_rows(merged, [(str(number), number) for number in range(160)])

@@ -2,16 +2,21 @@
 
 import re
 
+import pytest
+
+from martwright.loans.audits import carry_forward_counts, vanishing_proposals
 from martwright.loans.deviations import DEVIATIONS
 from martwright.loans.proposal_reports import enquiry_conversion_by_month
 from martwright.loans.prospects import current_month_prospects
-from martwright.loans.referees import REFEREES
+from martwright.loans.referees import REFEREES, customer_reference_refresh
 from martwright.loans.snapshots import RefreshRun
 from martwright.loans.sources import DEFAULT_RUN_TIME, LoanSources
+from martwright.operators.joins import BROADCAST_SETTING
+from martwright.plain_sql import plain_sql
 from martwright.quality import data_tests
 from martwright.shop.marts import read_customers, read_orders
 from martwright.shop.quality import run_shop_tests
-from tests.support import final_plan, settings
+from tests.support import assert_matches_sql, final_plan, settings
 
 
 def shuffle_keys(rows):
@@ -71,3 +76,23 @@ def test_referees_are_multiplied_after_they_are_sorted(spark, sample):
     run = RefreshRun(spark, sample, None, DEFAULT_RUN_TIME)
     plan = final_plan(run.fresh(REFEREES, run.keys(REFEREES)))
     assert plan.rindex("Generate") < plan.index("Sort")
+
+
+def test_dry_run_does_not_shuffle_the_proposals(spark, awkward):
+    assert not any("propno" in keys for keys in shuffle_keys(carry_forward_counts(spark, awkward)))
+
+
+@pytest.mark.parametrize("audit", [carry_forward_counts, vanishing_proposals])
+def test_audits_hold_with_lists_too_long_to_broadcast(spark, awkward, without_broadcasts, audit):
+    assert_matches_sql(audit(spark, awkward), awkward, plain_sql(audit.__name__))
+
+
+def test_referees_hold_where_only_their_address_numbers_can_be_broadcast(spark, make_source):
+    source = make_source(
+        proposal_feeds=[("list", "P")],
+        bureau_references=[("P", "TRADE", n, "Ivo", None, "Tav", None, n % 7) for n in range(20)],
+        address_details=[(number,) for number in (None, 1, 1, 2, 6, 99)],
+    )
+    with settings(spark, {BROADCAST_SETTING: "2000"}):
+        refreshed = customer_reference_refresh(spark, source)
+    assert_matches_sql(refreshed, source, plain_sql("customer_reference_refresh"))

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martwright.operators.sequences import number_rows, repeat_rows, running_totals
-from tests.support import assert_rows, bag, frame, largest_task_share
+from tests.support import assert_rows, bag, final_plan, frame, largest_task_share
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
@@ -59,3 +59,9 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     repeated = repeat_rows(frame(spark, "k string, n bigint", [("a", 1), ("b", 3_000_001)]), "n")
     assert_rows(repeated.groupBy("k").count(), [("a", 1), ("b", 3_000_001)])
     assert largest_task_share(repeated) < 0.3
+
+
+def test_few_copies_are_made_without_a_shuffle(spark):
+    repeated = repeat_rows(frame(spark, "k string, n bigint", [("a", 1), ("b", 2)]), "n")
+    assert_rows(repeated, [("a", 1, 1), ("b", 2, 1), ("b", 2, 2)])
+    assert "Exchange" not in final_plan(repeated)
